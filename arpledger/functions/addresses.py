@@ -134,3 +134,15 @@ def ip_is_link_local(canonical: Column) -> Column:
 def mac_is_private(mac: Column) -> Column:
     """Locally administered unicast MAC: second hex digit 2, 6, a or e."""
     return F.lower(F.substring(mac, 2, 1)).isin("2", "6", "a", "e")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's Python UDFs by value so executors need not install this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_by_value(__name__)

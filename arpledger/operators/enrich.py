@@ -55,10 +55,12 @@ def with_hostname(df: DataFrame, hostnames: DataFrame, addr_col: str = "ipaddr",
     """
     dim = hostname_dimension(hostnames)
     if canonical:
-        key = F.col(addr_col)
+        df = df.withColumn("_hn_key", F.col(addr_col))
     else:
-        key = canonical_ip_from_hex(ip_hex(F.col(addr_col)))
-    df = df.withColumn("_hn_key", key)
+        # Parse each distinct address once, not once per row.
+        parsed = df.select(F.col(addr_col).alias("_hn_text")).distinct().withColumn(
+            "_hn_key", canonical_ip_from_hex(ip_hex(F.col("_hn_text"))))
+        df = df.join(parsed, F.col(addr_col).eqNullSafe(F.col("_hn_text")), "left").drop("_hn_text")
     joined = df.join(dim, F.col("_hn_key") == F.col("_hn_addr"), "left")
     name = (
         F.when(F.col("_hn_key").isNull(), F.lit(NONE))
