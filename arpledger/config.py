@@ -27,7 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, stream checkpoints and published
-    snapshots below it, so they survive the loss of any executor.
+    snapshots below it, so they survive the loss of any executor.  When the
+    session names none, a folder below the SQL warehouse (shared storage on a
+    cluster) is used and registered as the checkpoint folder.
     """
     path = None
     try:
@@ -37,9 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/arpledger-checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -246,7 +246,8 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     break_kind, _ord and survives (null when ``expiry`` is None).
     """
     o = ordered(obs, seeds, bucket_seconds=bucket_seconds)
-    sec = o.where("first_in_second")
+    # Read three times below (heartbeats, changes, retention candidates): write it once.
+    sec = o.where("first_in_second").checkpoint()
     hb = run_heartbeats(sec)
 
     breaks = sec.where("change").select(

@@ -12,6 +12,7 @@ from arpledger.operators import decode as dec
 from arpledger.operators import filters
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import build_registry
+from arpledger.plans.tracking import sightings
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
 
@@ -96,7 +97,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Apply the landed frames' sightings to stored history as a new snapshot."""
-    obs = dec.observations_with_duplicates(landed_frames(spark, data_dir))
+    obs = sightings(spark, data_dir)
     merged = hist.merge_history(read_table(spark, data_dir, "ipmap"), obs)
     root = out_root or job_dir(spark, "history")
     path = snapshots.publish(merged, root, ["ifname"])
@@ -113,7 +114,7 @@ def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFR
     from arpledger.operators import tracking as trk
     frames = filters.scope_filter(filters.discovery_filter(landed_frames(spark, data_dir)),
                                   read_table(spark, data_dir, "scope_rules"))
-    obs = dec.observations_with_duplicates(frames)
+    obs = sightings(spark, data_dir, frames)
     merged = hist.merge_history(read_table(spark, data_dir, "ipmap"), obs)
     kept = trk.with_days(merged, read_table(spark, data_dir, "monitors"))
     kept = kept.where(F.col("utime") > F.lit(as_of) - F.col("days") * 86400).drop("days")

@@ -12,9 +12,15 @@ from arpledger.plans.frames import landed_frames
 from arpledger.sources.tables import read_table
 
 
-def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted sightings of all landed frames, repeated deliveries not yet removed."""
-    return dec.observations_with_duplicates(landed_frames(spark, data_dir))
+def sightings(spark: SparkSession, data_dir: str, frames: DataFrame | None = None) -> DataFrame:
+    """Accepted sightings of the landed frames, repeated deliveries not yet removed.
+
+    The narrow sighting rows are checkpointed to the shared checkpoint folder:
+    the tracking jobs read them several times, and decoding the frames again
+    for every read would cost more than writing them once.
+    """
+    frames = frames if frames is not None else landed_frames(spark, data_dir)
+    return dec.observations_with_duplicates(frames).checkpoint()
 
 
 def sweep_triggers(frames: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def sweep_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = landed_frames(spark, data_dir)
-    return trk.build_history(dec.observations_with_duplicates(frames), sweep_triggers(frames),
+    return trk.build_history(sightings(spark, data_dir, frames), sweep_triggers(frames),
                              read_table(spark, data_dir, "monitors"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpledger.config import shared_dir
 from arpledger.schemas import TABLES
 
 
@@ -24,7 +25,12 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema (no inference)."""
+    """Read table ``name`` from ``data_dir`` with its declared schema (no inference).
+
+    Also makes sure the session has its shared checkpoint folder, which the
+    jobs use to cut lineage.
+    """
+    shared_dir(spark)
     df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     if name in ("frames", "capture_files"):
         df = spread(df, spark)
