@@ -242,6 +242,13 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     ).dropDuplicates(["ifname", "seq"])
 
 
+def rejected_frames_stream(frames: DataFrame) -> DataFrame:
+    """Refused and warned frames of a stream, without the cross-batch deduplication."""
+    df = decode(frames)
+    return df.where(F.col("reason").isNotNull() | F.col("missing_bytes").isNotNull()).select(
+        "ifname", "seq", "ts", "eth_src", "reason", "missing_bytes")
+
+
 def rejected_with_claims(frames: DataFrame) -> DataFrame:
     """Refused frames with the MAC each spoofing refusal claimed (ARP sender or ND option)."""
     df = decode(frames)

@@ -1,0 +1,38 @@
+"""Running counts of refused frames that count each (ifname, seq) once.
+
+Refused frames are grouped by (interface, reason); the state holds the
+count and the highest seq counted.  Within an interface seq is the arrival
+order, so a seq at or below the highest one counted is a repeated delivery
+or a replay after a restart and is not counted again.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from arpledger.functions.addresses import ship_by_value
+
+STATE_SCHEMA = "frames bigint, max_seq bigint"
+OUTPUT_SCHEMA = "ifname string, reason string, frames bigint"
+
+
+def _count(key, pdfs, state):
+    frames, max_seq = state.get if state.exists else (0, -1)
+    for pdf in pdfs:
+        for seq in sorted(set(int(x) for x in pdf["seq"])):
+            if seq > max_seq:
+                frames += 1
+                max_seq = seq
+    state.update((frames, max_seq))
+    yield pd.DataFrame([(key[0], key[1], frames)], columns=["ifname", "reason", "frames"])
+
+
+def count_rejects(rejected: DataFrame) -> DataFrame:
+    """``rejected`` has ifname, seq, reason; emits the running count of each touched group per batch."""
+    return rejected.groupBy("ifname", "reason").applyInPandasWithState(
+        _count, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+ship_by_value(__name__)
