@@ -85,3 +85,27 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spoofing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.spoofing_suspects(dec.rejected_with_claims(landed_frames(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+DUPLICATE_FRAMES_SQL = """
+WITH s AS (
+  SELECT ifname, seq, count(*) AS n,
+         count(DISTINCT CAST(ts AS VARCHAR) || '|' || CAST(wire_len AS VARCHAR) || '|' || hex(frame)) AS k
+  FROM frames GROUP BY ifname, seq)
+SELECT ifname, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_seqs,
+       count(*) FILTER (WHERE n > 1) AS repeated_seqs, CAST(sum(n) - count(*) AS BIGINT) AS extra_rows,
+       count(*) FILTER (WHERE k > 1) AS conflicting
+FROM s GROUP BY ifname
+"""
+
+LATE_FRAMES_SQL = """
+WITH f AS (SELECT DISTINCT ifname, seq, ts FROM frames),
+w AS (
+  SELECT ifname, seq, ts,
+         max(ts) OVER (PARTITION BY ifname ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM f)
+SELECT ifname, count(*) AS frames, count(*) FILTER (WHERE prev_max > ts) AS late,
+       CAST(coalesce(max(CASE WHEN prev_max > ts THEN epoch_us(prev_max) - epoch_us(ts) END), 0) AS BIGINT) AS max_lateness_us
+FROM w GROUP BY ifname
+"""

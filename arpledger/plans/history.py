@@ -125,3 +125,22 @@ def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFR
 
 def device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.device_groups(read_table(spark, data_dir, "ipmap"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+READ_HISTORY_SQL = """
+SELECT ifname, iptype, ipaddr, hwaddr, make_timestamp(sec * 1000000 + usec) AS first_seen, utime FROM ipmap
+"""
+
+CURRENT_BINDINGS_SQL = """
+SELECT ifname, iptype, ipaddr, hwaddr, make_timestamp(sec * 1000000 + usec) AS first_seen, utime
+FROM (SELECT *, row_number() OVER (PARTITION BY ifname, iptype, ipaddr
+                                   ORDER BY sec DESC, usec DESC, hwaddr DESC, utime DESC) AS rn FROM ipmap)
+WHERE rn = 1
+"""
+
+EXPIRE_HISTORY_SQL = """
+SELECT i.ifname, i.iptype, i.ipaddr, i.hwaddr, i.sec, i.usec, i.utime
+FROM ipmap i LEFT JOIN monitors m ON i.ifname = m.ifname
+WHERE i.utime > 1772409600 - coalesce(m.delete_days, 30) * 86400
+"""

@@ -88,3 +88,38 @@ def vendor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     per_mac = obs.groupBy("ifname", "hwaddr").agg(F.count(F.lit(1)).alias("n"))
     named = reg.with_vendor(per_mac, build_registry(spark, data_dir), "hwaddr", "org")
     return named.groupBy("ifname", "org").agg(F.count(F.lit(1)).alias("macs"), F.sum("n").alias("observations"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+LOAD_REGISTRY_SQL = """
+WITH m AS (
+  SELECT source, line_no,
+         regexp_matches(line, '^MA-[LMS][^,]*,[^,]*,("[^"]*"|([^",][^,]*)?,)') AS counted,
+         lower(regexp_extract(line, '^MA-[LMS][^,]*,([^,]*),', 1)) AS a,
+         CASE WHEN regexp_matches(line, '^MA-[LMS][^,]*,[^,]*,"')
+              THEN regexp_extract(line, '^MA-[LMS][^,]*,[^,]*,"([^"]*)"', 1)
+              ELSE regexp_extract(line, '^MA-[LMS][^,]*,[^,]*,([^,]*),', 1) END AS org
+  FROM oui_lines)
+SELECT source, line_no,
+       CASE source WHEN 'ma_l.csv' THEN 'ma_l' WHEN 'ma_m.csv' THEN 'ma_m' ELSE 'ma_s' END AS tier,
+       CASE length(a)
+         WHEN 6 THEN substr(a, 1, 2) || ':' || substr(a, 3, 2) || ':' || substr(a, 5, 2)
+         WHEN 7 THEN substr(a, 1, 2) || ':' || substr(a, 3, 2) || ':' || substr(a, 5, 2) || ':' || substr(a, 7, 1)
+         WHEN 9 THEN substr(a, 1, 2) || ':' || substr(a, 3, 2) || ':' || substr(a, 5, 2) || ':' || substr(a, 7, 2)
+                     || ':' || substr(a, 9, 1)
+       END AS prefix,
+       substr(replace(org, '''', '`'), 1, 128) AS org
+FROM m WHERE counted AND source IN ('ma_l.csv', 'ma_m.csv', 'ma_s.csv')
+"""
+
+DEDUPE_REGISTRY_SQL = f"""
+SELECT tier, prefix, arg_max(org, line_no) AS org FROM ({LOAD_REGISTRY_SQL}) GROUP BY tier, prefix
+"""
+
+BUILD_REGISTRY_SQL = f"""
+{DEDUPE_REGISTRY_SQL}
+UNION ALL SELECT 'ma_u', '2', '(private)'
+UNION ALL SELECT 'ma_u', '6', '(private)'
+UNION ALL SELECT 'ma_u', 'a', '(private)'
+UNION ALL SELECT 'ma_u', 'e', '(private)'
+"""
