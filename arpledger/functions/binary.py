@@ -29,7 +29,7 @@ def uint(hx: Column, pos, count: int = 1) -> Column:
 
 def mac_text(hx: Column, pos: int) -> Column:
     """Six bytes at ``pos`` as 17-character lower-case colon-separated hex."""
-    return F.regexp_replace(hex_bytes(hx, pos, 6), r"(..)(?!$)", "$1:")
+    return F.concat_ws(":", *[hex_bytes(hx, pos + i, 1) for i in range(6)])
 
 
 def ipv4_text(hx: Column, pos: int) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpledger.config import DEFAULT_SNAPLEN
-from arpledger.functions.addresses import ipv6_text, ipv6_text_dotted
+from arpledger.functions.addresses import with_ipv6_text
 from arpledger.functions.binary import hex_bytes, hex_of, ipv4_text, is_zero, mac_text, uint
 
 ETHERTYPE_ARP = 0x0806
@@ -168,14 +168,41 @@ def decode(frames: DataFrame) -> DataFrame:
     df = _nd(_arp(_ethernet(frames)))
     hx = F.col("_hx")
     reason = F.coalesce("eth_reason", "arp_reason", "nd_reason")
-    accepted = reason.isNull() & F.col("route").isNotNull()
-    return df.withColumn("reason", reason).select(
-        "*",
+    accepted = F.col("reason").isNull() & F.col("route").isNotNull()
+    df = df.withColumn("reason", reason)
+    df = with_ipv6_text(df, F.when(accepted & (F.col("route") == "nd"), hex_bytes(hx, 23, 16)), "_v6src")
+    return _barrier(df.select(
+        *[c for c in df.columns if c != "_v6src"],
         F.when(accepted, F.when(F.col("route") == "arp", F.lit(4)).otherwise(F.lit(6))).alias("iptype"),
-        F.when(accepted & (F.col("route") == "arp"), ipv4_text(hx, 29))
-        .when(accepted, ipv6_text(hx, 23)).alias("ipaddr"),
+        F.when(accepted & (F.col("route") == "arp"), ipv4_text(hx, 29)).otherwise(F.col("_v6src")).alias("ipaddr"),
         F.when(accepted, mac_text(hx, 7)).alias("hwaddr"),
-    )
+    ))
+
+
+def _barrier(df: DataFrame) -> DataFrame:
+    """End a decoding stage with a non-deterministic column, ``_task``.
+
+    Spark moves a filter below deterministic projections by copying the
+    projected expressions into it; for the decoder that would evaluate every
+    check twice per frame (once in the filter, once in the projection) and do
+    so before the scan is spread.  Filters written with :func:`keep` reference
+    ``_task``, so the column stays and the filter stays above the decoding.
+    """
+    return df.withColumn("_task", F.spark_partition_id())
+
+
+def keep(decoded: DataFrame, condition) -> DataFrame:
+    """Rows of decoded frames where ``condition`` holds, tested on the decoder's outputs."""
+    return decoded.where(condition & (F.col("_task") >= 0))
+
+
+def accepted_only(decoded: DataFrame) -> DataFrame:
+    """Decoded rows of accepted frames; filters on the decoder's outputs, not its inputs."""
+    return keep(decoded, F.col("iptype").isNotNull())
+
+
+def refused_or_warned(decoded: DataFrame) -> DataFrame:
+    return keep(decoded, F.col("reason").isNotNull() | F.col("missing_bytes").isNotNull())
 
 
 def decode_ethernet(frames: DataFrame) -> DataFrame:
@@ -185,7 +212,7 @@ def decode_ethernet(frames: DataFrame) -> DataFrame:
 
 
 def decode_arp(frames: DataFrame) -> DataFrame:
-    df = _arp(_ethernet(frames)).where(F.col("route") == "arp")
+    df = keep(_barrier(_arp(_ethernet(frames))), F.col("route") == "arp")
     hx = F.col("_hx")
     ok = F.col("arp_reason").isNull()
     return df.select(
@@ -197,12 +224,13 @@ def decode_arp(frames: DataFrame) -> DataFrame:
 
 
 def decode_nd(frames: DataFrame) -> DataFrame:
-    df = _nd(_ethernet(frames)).where(F.col("route") == "nd")
+    df = keep(_barrier(_nd(_ethernet(frames))), F.col("route") == "nd")
     hx = F.col("_hx")
     ok = F.col("nd_reason").isNull()
+    df = with_ipv6_text(df, F.when(ok, hex_bytes(hx, 23, 16)), "_v6src")
     return df.select(
         "ifname", "seq", "ts", "icmp6_type",
-        F.when(ok, ipv6_text(hx, 23)).alias("ipaddr"),
+        F.col("_v6src").alias("ipaddr"),
         F.when(ok, mac_text(hx, 7)).alias("hwaddr"),
         F.col("nd_reason").alias("reason"), "missing_bytes",
     ).dropDuplicates(["ifname", "seq"])
@@ -210,7 +238,7 @@ def decode_nd(frames: DataFrame) -> DataFrame:
 
 def check_nd_options(frames: DataFrame) -> DataFrame:
     """First bad ND option of each solicitation or advertisement that reaches the option walk."""
-    df = _nd(_ethernet(frames)).where(F.col("_walk").isNotNull())
+    df = keep(_barrier(_nd(_ethernet(frames))), F.col("_walk").isNotNull())
     return df.select("ifname", "seq", F.col("_walk.options").alias("options"),
                      F.col("_walk.reason").alias("reason")).dropDuplicates(["ifname", "seq"])
 
@@ -218,7 +246,7 @@ def check_nd_options(frames: DataFrame) -> DataFrame:
 def observations(frames: DataFrame) -> DataFrame:
     """Accepted ARP and ND frames as address sightings, one per ``(ifname, seq)``."""
     return (
-        decode(frames).where(F.col("iptype").isNotNull())
+        accepted_only(decode(frames))
         .select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr")
         .dropDuplicates(["ifname", "seq"])
     )
@@ -230,22 +258,19 @@ def observations_with_duplicates(frames: DataFrame) -> DataFrame:
     Repeated deliveries are identical rows; the tracking jobs drop them while
     they sort each address's sightings, which saves a shuffle.
     """
-    return decode(frames).where(F.col("iptype").isNotNull()).select(
-        "ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr")
+    return accepted_only(decode(frames)).select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr")
 
 
 def rejected_frames(frames: DataFrame) -> DataFrame:
     """Every refused frame with its first failing reason, plus truncation warnings."""
-    df = decode(frames)
-    return df.where(F.col("reason").isNotNull() | F.col("missing_bytes").isNotNull()).select(
+    return refused_or_warned(decode(frames)).select(
         "ifname", "seq", "ts", "eth_src", "reason", "missing_bytes"
     ).dropDuplicates(["ifname", "seq"])
 
 
 def rejected_frames_stream(frames: DataFrame) -> DataFrame:
     """Refused and warned frames of a stream, without the cross-batch deduplication."""
-    df = decode(frames)
-    return df.where(F.col("reason").isNotNull() | F.col("missing_bytes").isNotNull()).select(
+    return refused_or_warned(decode(frames)).select(
         "ifname", "seq", "ts", "eth_src", "reason", "missing_bytes")
 
 
@@ -256,21 +281,24 @@ def rejected_with_claims(frames: DataFrame) -> DataFrame:
         F.when(F.col("reason") == "arp_mac_mismatch", hex_bytes(F.col("_hx"), 23, 6))
         .when(F.col("reason") == "nd_opt_mac_mismatch", F.col("nd_claimed"))
     )
-    return df.where(F.col("reason").isNotNull()).select(
+    return keep(df, F.col("reason").isNotNull()).select(
         "ifname", "seq", "ts", "eth_src", "reason", "missing_bytes", claimed.alias("claimed")
     ).dropDuplicates(["ifname", "seq"])
 
 
 def frame_addresses(frames: DataFrame) -> DataFrame:
     """Canonical text of every address field of each accepted discovery frame."""
-    df = decode(frames).where(F.col("iptype").isNotNull())
+    df = accepted_only(decode(frames))
     hx = F.col("_hx")
-    v4 = F.col("iptype") == 4
+    v6 = F.col("iptype") == 6
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 23, 16)), "_s6", dotted=True)
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 39, 16)), "_d6", dotted=True)
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 63, 16)), "_t6", dotted=True)
     return df.select(
         "ifname", "seq", "iptype",
         mac_text(hx, 7).alias("src_mac"),
         mac_text(hx, 1).alias("dst_mac"),
-        F.when(v4, ipv4_text(hx, 29)).otherwise(ipv6_text_dotted(hx, 23)).alias("src_ip"),
-        F.when(~v4, ipv6_text_dotted(hx, 39)).alias("dst_ip"),
-        F.when(v4, ipv4_text(hx, 39)).otherwise(ipv6_text_dotted(hx, 63)).alias("target_ip"),
+        F.when(v6, F.col("_s6")).otherwise(ipv4_text(hx, 29)).alias("src_ip"),
+        F.col("_d6").alias("dst_ip"),
+        F.when(v6, F.col("_t6")).otherwise(ipv4_text(hx, 39)).alias("target_ip"),
     ).dropDuplicates(["ifname", "seq"])

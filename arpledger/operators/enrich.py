@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpledger.functions.addresses import canonical_ip_from_hex, ip_hex, ip_is_link_local
+from arpledger.functions.addresses import ip_is_link_local, with_parsed_ip
 from arpledger.functions.timeutil import utc_text
 from arpledger.operators.registry import with_vendor
 
@@ -32,9 +32,11 @@ def hostname_dimension(hostnames: DataFrame) -> DataFrame:
     Two export rows can spell the same address differently; the named one
     wins, then the one already in canonical form, then the smaller name.
     """
-    parsed = hostnames.select(
-        "ipaddr", "hostname", canonical_ip_from_hex(ip_hex(F.trim("ipaddr"))).alias("_canon")
-    ).where(F.col("_canon").isNotNull())
+    parsed = with_parsed_ip(hostnames.select("ipaddr", "hostname"),
+                            F.regexp_replace("ipaddr", r"^\s+|\s+$", ""), "_hex", "_canon")
+    # Parsed dimension rows are written once: later filters and joins cannot
+    # then be pushed into (and duplicate) the parsing steps.
+    parsed = parsed.checkpoint().where(F.col("_canon").isNotNull())
     rank = F.struct(
         F.col("hostname").isNotNull().alias("named"),
         (F.col("ipaddr") == F.col("_canon")).alias("exact"),
@@ -58,8 +60,8 @@ def with_hostname(df: DataFrame, hostnames: DataFrame, addr_col: str = "ipaddr",
         df = df.withColumn("_hn_key", F.col(addr_col))
     else:
         # Parse each distinct address once, not once per row.
-        parsed = df.select(F.col(addr_col).alias("_hn_text")).distinct().withColumn(
-            "_hn_key", canonical_ip_from_hex(ip_hex(F.col("_hn_text"))))
+        parsed = with_parsed_ip(df.select(F.col(addr_col).alias("_hn_text")).distinct(),
+                                F.col("_hn_text"), "_hn_hex", "_hn_key").drop("_hn_hex").checkpoint()
         df = df.join(parsed, F.col(addr_col).eqNullSafe(F.col("_hn_text")), "left").drop("_hn_text")
     joined = df.join(dim, F.col("_hn_key") == F.col("_hn_addr"), "left")
     name = (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpledger.functions.addresses import is_mac_text, network_bounds
+from arpledger.functions.addresses import is_mac_text, with_network_bounds
 from arpledger.functions.binary import hex_bytes, hex_of, is_zero, uint
 
 
@@ -40,16 +40,17 @@ def discovery_filter(frames: DataFrame) -> DataFrame:
 def parse_scope_rules(rules: DataFrame) -> DataFrame:
     """Normalise rules: lower-case action/direction, and a MAC or an IP range as hex bounds."""
     target = F.trim(F.col("target"))
-    bounds = network_bounds(F.when(~is_mac_text(target), target))
     mac = F.when(is_mac_text(target), F.lower(F.regexp_replace(target, ":", "")))
-    return rules.select(
-        "ifname", "rule_id",
+    df = rules.select(
+        "ifname", "rule_id", "target",
         F.lower(F.trim("action")).alias("action"),
         F.lower(F.trim("direction")).alias("direction"),
         mac.alias("mac"),
-        F.split(bounds, "/").getItem(0).alias("lo"),
-        F.split(bounds, "/").getItem(1).alias("hi"),
     )
+    parsed = with_network_bounds(df, F.when(F.col("mac").isNull(), F.col("target")), "lo", "hi").drop("target")
+    # The rule table is tiny; writing it once keeps the joins and filters
+    # that use it from being pushed into the parsing steps.
+    return parsed.checkpoint()
 
 
 def scope_filter(frames: DataFrame, rules: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpledger.config import SECONDS_PER_DAY
-from arpledger.functions.addresses import (MAC_PATTERN, MAX_ADDRESS_CHARS, CANONICAL_MAC_PATTERN,
-                                           canonical_ip_from_hex, ip_hex, ip_is_link_local)
+from arpledger.functions.addresses import (CANONICAL_MAC_PATTERN, MAC_PATTERN, MAX_ADDRESS_CHARS,
+                                           ip_is_link_local, with_parsed_ip)
 from arpledger.functions.timeutil import epoch_seconds, timestamp_from_parts
 from arpledger.operators import tracking as trk
 
@@ -53,7 +53,7 @@ def expire_history(ipmap: DataFrame, monitors: DataFrame | None, as_of: int) ->
 def validate_history(ipmap: DataFrame) -> DataFrame:
     """Distinct stored rows that break an invariant, with their copy count and the first reason."""
     rows = ipmap.groupBy(*ipmap.columns).agg(F.count(F.lit(1)).alias("copies"))
-    v6_canon = canonical_ip_from_hex(ip_hex(F.when(F.col("iptype") == 6, F.col("ipaddr"))))
+    rows = with_parsed_ip(rows, F.when(F.col("iptype") == 6, F.col("ipaddr")), "_v6h", "_v6").drop("_v6h").checkpoint()
     good_ip = (
         F.when(F.col("iptype") == 4, F.coalesce(F.col("ipaddr").rlike(IPV4_PATTERN), F.lit(False)))
         .otherwise(F.coalesce((F.length(F.col("_v6")) > 0) & F.col("ipaddr").contains(":")
@@ -67,7 +67,7 @@ def validate_history(ipmap: DataFrame) -> DataFrame:
         .when(F.col("utime") < F.col("sec"), F.lit("utime_before_start"))
         .when(F.col("copies") > 1, F.lit("repeated"))
     )
-    return rows.withColumn("_v6", v6_canon).withColumn("reason", reason).drop("_v6")
+    return rows.withColumn("reason", reason).drop("_v6")
 
 
 def classify_addresses(lookups: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def classify_addresses(lookups: DataFrame) -> DataFrame:
     a = strip_blanks(F.col("addr"))
     df = lookups.select("lookup_id", a.alias("_a"))
     is_mac = (F.length("_a") == 17) & F.col("_a").rlike(MAC_PATTERN)
-    df = df.withColumn("_iph", F.when(~is_mac & (F.length("_a") > 0), ip_hex(F.col("_a"))))
+    df = with_parsed_ip(df, F.when(~is_mac & (F.length("_a") > 0), F.col("_a")), "_iph", "_ipc")
     kind = (
         F.when(F.col("_a").isNull(), F.lit(None).cast("string"))
         .when(is_mac, F.lit("mac"))
@@ -85,11 +85,13 @@ def classify_addresses(lookups: DataFrame) -> DataFrame:
     )
     canon = (
         F.when(is_mac, F.lower("_a"))
-        .when(F.col("_iph").isNotNull(), canonical_ip_from_hex(F.col("_iph")))
+        .when(F.col("_iph").isNotNull(), F.col("_ipc"))
     )
     raw = F.when(is_mac, F.unhex(F.regexp_replace("_a", ":", ""))).when(F.col("_iph").isNotNull(), F.unhex("_iph"))
     df = df.select("lookup_id", kind.alias("kind"), canon.alias("canonical"), raw.alias("bytes"))
-    return df.withColumn("link_local", F.when(F.col("kind").isin("ipv4", "ipv6"), ip_is_link_local(F.col("canonical"))))
+    df = df.withColumn("link_local", F.when(F.col("kind").isin("ipv4", "ipv6"), ip_is_link_local(F.col("canonical"))))
+    # Written once, so later filters and joins are not pushed into the parsing steps.
+    return df.checkpoint()
 
 
 def lookup_current(lookups: DataFrame, ipmap: DataFrame) -> DataFrame:
@@ -107,8 +109,9 @@ def lookup_requests(lookups: DataFrame) -> DataFrame:
     """Classify each lookup for selection: by MAC, by IP, by family, or nothing / error."""
     a = strip_blanks(F.col("addr"))
     is_mac = (F.length(a) == 17) & a.rlike(MAC_PATTERN)
-    df = lookups.withColumn("_a", a).withColumn(
-        "_iph", F.when(F.col("_a").isNotNull() & ~is_mac & (F.length("_a") <= MAX_ADDRESS_CHARS), ip_hex(F.col("_a"))))
+    df = with_parsed_ip(lookups.withColumn("_a", a),
+                        F.when(F.col("_a").isNotNull() & ~is_mac & (F.length("_a") <= MAX_ADDRESS_CHARS), F.col("_a")),
+                        "_iph", "_ipc")
     mode = (
         F.when(F.col("_a").isNull(), F.lit("family"))
         .when(F.length("_a") > MAX_ADDRESS_CHARS, F.lit("error"))
@@ -116,8 +119,10 @@ def lookup_requests(lookups: DataFrame) -> DataFrame:
         .when(F.col("_iph").isNotNull(), F.lit("ip"))
         .otherwise(F.lit("none"))
     )
-    return df.withColumn("mode", mode).withColumn(
-        "want", F.when(F.col("mode") == "mac", F.lower("_a")).when(F.col("mode") == "ip", canonical_ip_from_hex(F.col("_iph"))))
+    df = df.withColumn("mode", mode).withColumn(
+        "want", F.when(F.col("mode") == "mac", F.lower("_a")).when(F.col("mode") == "ip", F.col("_ipc")))
+    # Written once, so the per-kind filters and joins are not pushed into the parsing steps.
+    return df.checkpoint()
 
 
 def select_history(lookups: DataFrame, ipmap: DataFrame) -> DataFrame:

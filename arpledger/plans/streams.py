@@ -106,7 +106,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str, run_root: str | Non
     from arpledger.streaming.counts import count_rejects
     root = run_root or job_dir(spark, "rejects")
     frames = _frames(spark, data_dir, source, max_files_per_trigger)
-    rejected = dec.decode(frames).where(F.col("reason").isNotNull()).select("ifname", "seq", "reason")
+    rejected = dec.keep(dec.decode(frames), F.col("reason").isNotNull()).select("ifname", "seq", "reason")
     counts = count_rejects(rejected)
     q = (counts.writeStream.outputMode("update").foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{root}/counts/batch={i}"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

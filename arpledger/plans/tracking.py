@@ -26,7 +26,7 @@ def sightings(spark: SparkSession, data_dir: str, frames: DataFrame | None = Non
 def sweep_triggers(frames: DataFrame) -> DataFrame:
     """Frames that can run a retention sweep: past the discovery filter and the Ethernet checks."""
     df = dec.decode(filters.discovery_filter(frames))
-    return df.where(F.col("eth_reason").isNull()).select("ifname", "seq", "ts")
+    return dec.keep(df, F.col("eth_reason").isNull()).select("ifname", "seq", "ts")
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpledger.functions.addresses import ship_by_value
+from arpledger.functions.pyudf import ship_by_value
 
 # Magic numbers of classic pcap: microsecond and nanosecond timestamps.
 MAGIC_MICRO = 0xA1B2C3D4

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arpledger.functions.addresses import ship_by_value
+from arpledger.functions.pyudf import ship_by_value
 
 STATE_SCHEMA = "frames bigint, max_seq bigint"
 OUTPUT_SCHEMA = "ifname string, reason string, frames bigint"

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arpledger.functions.addresses import ship_by_value
+from arpledger.functions.pyudf import ship_by_value
 
 # Seconds of the write throttle and of a retention day (kept local so the
 # state function ships without the rest of the package).
