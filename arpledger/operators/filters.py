@@ -20,21 +20,26 @@ from arpledger.functions.addresses import is_mac_text, with_network_bounds
 from arpledger.functions.binary import hex_bytes, hex_of, is_zero, uint
 
 
-def discovery_filter(frames: DataFrame) -> DataFrame:
-    """Keep ARP with a nonzero sender, and NS/NA with a specified IPv6 source.
-
-    A test on a byte the frame does not have fails.  Works on frames with a
-    ``caplen`` column and returns them unchanged.
-    """
-    hx = hex_of(F.col("frame"))
-    n = F.col("caplen")
+def discovery_predicate(frame, caplen):
+    """True for ARP with a nonzero sender and NS/NA with a specified IPv6 source."""
+    hx = hex_of(frame)
+    n = caplen
     etype = hex_bytes(hx, 13, 2)
     arp = (etype == "0806") & (n >= 32) & ~is_zero(hx, 29, 4)
     nd = (
         (etype == "86dd") & (n >= 55) & (uint(hx, 21) == 58) & uint(hx, 55).isin(135, 136)
         & (n >= 38) & ~is_zero(hx, 23, 16)
     )
-    return frames.where(F.coalesce(arp | nd, F.lit(False)))
+    return F.coalesce(arp | nd, F.lit(False))
+
+
+def discovery_filter(frames: DataFrame) -> DataFrame:
+    """Keep ARP with a nonzero sender, and NS/NA with a specified IPv6 source.
+
+    A test on a byte the frame does not have fails.  Works on frames with a
+    ``caplen`` column and returns them unchanged.
+    """
+    return frames.where(discovery_predicate(F.col("frame"), F.col("caplen")))
 
 
 def parse_scope_rules(rules: DataFrame) -> DataFrame:

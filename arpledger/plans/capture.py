@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpledger.config import DEFAULT_SNAPLEN, MICROS_PER_SECOND, SECONDS_PER_DAY, job_dir
 from arpledger.operators import decode as dec
 from arpledger.operators import tracking as trk
-from arpledger.plans.tracking import sightings, sweep_triggers
+from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
 from arpledger.sources import capture as cap
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
@@ -54,6 +54,6 @@ def capture_history(spark: SparkSession, data_dir: str, out_root: str | None = N
     frames = dec.cut_frames(recs.select("ifname", "seq", "ts", "wire_len", "frame"), DEFAULT_SNAPLEN)
     path = snapshots.publish(frames, f"{root}/frames", ["ifname"])
     frames = spark.read.parquet(path)
-    runs = trk.build_history(sightings(spark, data_dir, frames), sweep_triggers(frames),
-                             read_table(spark, data_dir, "monitors"))
+    decoded = decoded_frames(frames)
+    runs = trk.build_history(sightings_of(decoded), triggers_of(decoded), read_table(spark, data_dir, "monitors"))
     return runs

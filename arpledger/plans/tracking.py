@@ -23,6 +23,27 @@ def sightings(spark: SparkSession, data_dir: str, frames: DataFrame | None = Non
     return dec.observations_with_duplicates(frames).checkpoint()
 
 
+def decoded_frames(frames: DataFrame) -> DataFrame:
+    """Decode the frames once into narrow rows, written to the shared checkpoint folder.
+
+    Carries what the tracking jobs need from each frame: the sighting (if
+    accepted), the refusal reason, and whether the frame can run a retention
+    sweep (it passes the discovery filter and the Ethernet checks).
+    """
+    df = frames.withColumn("_disc", filters.discovery_predicate(F.col("frame"), F.col("caplen")))
+    d = dec.decode(df)
+    return d.select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr", "reason", "eth_src", "missing_bytes",
+                    (F.col("_disc") & F.col("eth_reason").isNull()).alias("sweeps"), "_task").checkpoint()
+
+
+def sightings_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("iptype").isNotNull()).select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr")
+
+
+def triggers_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where("sweeps").select("ifname", "seq", "ts")
+
+
 def sweep_triggers(frames: DataFrame) -> DataFrame:
     """Frames that can run a retention sweep: past the discovery filter and the Ethernet checks."""
     df = dec.decode(filters.discovery_filter(frames))
@@ -42,9 +63,8 @@ def sweep_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = landed_frames(spark, data_dir)
-    return trk.build_history(sightings(spark, data_dir, frames), sweep_triggers(frames),
-                             read_table(spark, data_dir, "monitors"))
+    decoded = decoded_frames(landed_frames(spark, data_dir))
+    return trk.build_history(sightings_of(decoded), triggers_of(decoded), read_table(spark, data_dir, "monitors"))
 
 
 def build_history_eager(spark: SparkSession, data_dir: str) -> DataFrame:

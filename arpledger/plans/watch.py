@@ -18,7 +18,7 @@ from arpledger.operators import filters
 from arpledger.operators import tracking as trk
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import publish_registry, read_registry
-from arpledger.plans.tracking import sightings, sweep_triggers
+from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
 from arpledger.functions.timeutil import utc_date
@@ -33,10 +33,10 @@ def watched_frames(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "scope_rules"))
 
 
-def watch_runs(spark: SparkSession, data_dir: str, frames: DataFrame | None = None) -> DataFrame:
-    frames = frames if frames is not None else watched_frames(spark, data_dir)
-    obs = sightings(spark, data_dir, frames)
-    return trk.history_runs(obs, read_table(spark, data_dir, "monitors"), trk.sweep_schedule(sweep_triggers(frames)), "sweep")
+def watch_runs(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
+    decoded = decoded if decoded is not None else decoded_frames(watched_frames(spark, data_dir))
+    return trk.history_runs(sightings_of(decoded), read_table(spark, data_dir, "monitors"),
+                            trk.sweep_schedule(triggers_of(decoded)), "sweep")
 
 
 def alerts_from_runs(runs: DataFrame, registry: DataFrame, hostnames: DataFrame) -> DataFrame:
@@ -68,11 +68,12 @@ def watch_batch(spark: SparkSession, data_dir: str, out_root: str | None = None,
         registry_root = f"{root}/registry"
         publish_registry(spark, read_table(spark, data_dir, "oui_lines"), registry_root)
     registry = read_registry(spark, registry_root)
-    frames = watched_frames(spark, data_dir)
-    runs = watch_runs(spark, data_dir, frames).checkpoint()
+    decoded = decoded_frames(watched_frames(spark, data_dir))
+    runs = watch_runs(spark, data_dir, decoded).checkpoint()
     snapshots.publish(runs.where("survives").select(*trk.KEY, "hwaddr", "first_seen", "seq", "utime"),
                       f"{root}/history", ["ifname"])
-    snapshots.publish(dec.rejected_frames(frames), f"{root}/rejects", ["ifname"])
+    rejects = dec.refused_or_warned(decoded).select("ifname", "seq", "ts", "eth_src", "reason", "missing_bytes")
+    snapshots.publish(rejects.dropDuplicates(["ifname", "seq"]), f"{root}/rejects", ["ifname"])
     alerts = alerts_from_runs(runs, registry, read_table(spark, data_dir, "hostnames")).checkpoint()
     notify_on = read_table(spark, data_dir, "monitors").where("notify").select("ifname")
     deliver_outbox(enrich.alert_messages(alerts.join(notify_on, "ifname", "left_semi")), f"{root}/outbox")
