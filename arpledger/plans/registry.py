@@ -123,3 +123,41 @@ UNION ALL SELECT 'ma_u', '6', '(private)'
 UNION ALL SELECT 'ma_u', 'a', '(private)'
 UNION ALL SELECT 'ma_u', 'e', '(private)'
 """
+
+REGISTRY_REJECTS_SQL = """
+WITH m AS (
+  SELECT source, line_no,
+         regexp_matches(line, '^MA-[LMS]') AS starts,
+         regexp_matches(line, '^MA-[LMS][^,]*,[^,]*,("[^"]*"|([^",][^,]*)?,)') AS counted,
+         lower(regexp_extract(line, '^MA-[LMS][^,]*,([^,]*),', 1)) AS a
+  FROM oui_lines),
+p AS (SELECT *, CASE WHEN counted AND length(a) IN (6, 7, 9) THEN a END AS pa FROM m),
+last AS (SELECT source, pa, max(line_no) AS last_line FROM p WHERE pa IS NOT NULL GROUP BY source, pa),
+r AS (
+  SELECT p.source, p.line_no,
+         CASE WHEN NOT p.starts THEN 'not_assignment' WHEN NOT p.counted THEN 'unparsed'
+              WHEN p.pa IS NULL THEN 'bad_length' WHEN p.line_no < last.last_line THEN 'replaced' END AS reason
+  FROM p LEFT JOIN last ON p.source = last.source AND p.pa = last.pa)
+SELECT source, line_no, reason FROM r WHERE reason IS NOT NULL
+"""
+
+WITH_VENDOR_SQL = f"""
+WITH reg AS ({BUILD_REGISTRY_SQL}), m AS (SELECT DISTINCT hwaddr, lower(hwaddr) AS h FROM ipmap)
+SELECT m.hwaddr, coalesce(s.org, mm.org, l.org, u.org, '(unknown)') AS org
+FROM m
+LEFT JOIN reg s ON s.tier = 'ma_s' AND s.prefix = substr(m.h, 1, 13)
+LEFT JOIN reg mm ON mm.tier = 'ma_m' AND mm.prefix = substr(m.h, 1, 10)
+LEFT JOIN reg l ON l.tier = 'ma_l' AND l.prefix = substr(m.h, 1, 8)
+LEFT JOIN reg u ON u.tier = 'ma_u' AND u.prefix = substr(m.h, 2, 1)
+"""
+
+VENDOR_LOOKUP_SQL = f"""
+WITH reg AS ({BUILD_REGISTRY_SQL}),
+k AS (SELECT lookup_id, addr, lower(regexp_replace(addr, '^\\s+|\\s+$', '', 'g')) AS t FROM lookups WHERE addr IS NOT NULL)
+SELECT k.lookup_id, k.addr, coalesce(s.org, mm.org, l.org, u.org, '(unknown)') AS org
+FROM k
+LEFT JOIN reg s ON s.tier = 'ma_s' AND s.prefix = substr(k.t, 1, 13)
+LEFT JOIN reg mm ON mm.tier = 'ma_m' AND mm.prefix = substr(k.t, 1, 10)
+LEFT JOIN reg l ON l.tier = 'ma_l' AND l.prefix = substr(k.t, 1, 8)
+LEFT JOIN reg u ON u.tier = 'ma_u' AND u.prefix = substr(k.t, 2, 1)
+"""

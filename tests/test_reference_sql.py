@@ -16,6 +16,9 @@ CASES = [
     (registry.load_registry, registry.LOAD_REGISTRY_SQL),
     (registry.dedupe_registry, registry.DEDUPE_REGISTRY_SQL),
     (registry.build_registry, registry.BUILD_REGISTRY_SQL),
+    (registry.registry_rejects, registry.REGISTRY_REJECTS_SQL),
+    (registry.with_vendor, registry.WITH_VENDOR_SQL),
+    (registry.vendor_lookup, registry.VENDOR_LOOKUP_SQL),
 ]
 
 
@@ -31,7 +34,7 @@ def test_matches_reference(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["frames", "ipmap", "monitors", "oui_lines"]:
+    for t in ["frames", "ipmap", "monitors", "oui_lines", "lookups"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     got = sorted(tuple(_norm(x) for x in r) for r in job(spark, data_dir).collect())
     expected = sorted(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
