@@ -78,10 +78,10 @@ def backfill_history(spark: SparkSession, data_dir: str, run_root: str | None =
     Each UTC day of frames is one slice.  A slice reads the frames of its day
     only, continues the open run of every address (its MAC and last-update
     time) and the interface's last sweep, and writes three tables under the
-    run folder: the runs it closed, the open runs it hands on, and the last
-    sweeps.  A slice is complete once its marker is written; a rerun with the
-    same ``run_root`` skips complete slices and resumes from the first
-    incomplete one.  ``stop_after`` ends the job after that many new slices
+    run folder: its runs (closed or still open), and the carried state (open
+    runs and last sweeps).  A slice is complete once the carried state is
+    committed; a rerun with the same ``run_root`` skips complete slices and
+    resumes from the first incomplete one.  ``stop_after`` ends the job after that many new slices
     (to stop a long backfill early and resume it later).
     """
     import datetime as dt
@@ -109,11 +109,19 @@ def backfill_history(spark: SparkSession, data_dir: str, run_root: str | None =
     state = spark.createDataFrame([], state_schema)
     last_sweeps = spark.createDataFrame([], sweep_schema)
     done_new = 0
+    carry_schema = ("kind string, ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, "
+                    "seq bigint, utime bigint, sweep_sec bigint")
+
+    def read_carry(tag):
+        carry = spark.read.schema(carry_schema).parquet(f"{root}/carry/day={tag}")
+        return (carry.where(F.col("kind") == "open").select(*state.columns),
+                carry.where(F.col("kind") == "sweep").select("ifname", "sweep_sec", F.col("first_seen").alias("ts"), "seq"))
+
     for day in days:
         tag = day.isoformat()
-        if snapshots.path_exists(spark, f"{root}/completed/day={tag}/_SUCCESS"):
-            state = spark.read.schema(state_schema).parquet(f"{root}/open/day={tag}")
-            last_sweeps = spark.read.schema(sweep_schema).parquet(f"{root}/sweeps/day={tag}")
+        # The carried state's commit marker also marks the slice complete.
+        if snapshots.path_exists(spark, f"{root}/carry/day={tag}/_SUCCESS"):
+            state, last_sweeps = read_carry(tag)
             continue
         if stop_after is not None and done_new >= stop_after:
             break
@@ -142,11 +150,13 @@ def backfill_history(spark: SparkSession, data_dir: str, run_root: str | None =
         newest = new_sweeps.withColumn("_r", F.row_number().over(
             Window.partitionBy("ifname").orderBy(F.col("sweep_sec").desc()))).where("_r = 1").drop("_r")
         last_sweeps = keep.unionByName(newest)
-        state.write.mode("overwrite").parquet(f"{root}/open/day={tag}")
-        last_sweeps.write.mode("overwrite").parquet(f"{root}/sweeps/day={tag}")
-        state = spark.read.schema(state_schema).parquet(f"{root}/open/day={tag}")
-        last_sweeps = spark.read.schema(sweep_schema).parquet(f"{root}/sweeps/day={tag}")
-        spark.createDataFrame([(tag,)], "day string").write.mode("overwrite").parquet(f"{root}/completed/day={tag}")
+        carry = state.select(F.lit("open").alias("kind"), *state.columns, F.lit(None).cast("long").alias("sweep_sec")) \
+            .unionByName(last_sweeps.select(
+                F.lit("sweep").alias("kind"), "ifname", F.lit(None).cast("int").alias("iptype"),
+                F.lit(None).cast("string").alias("ipaddr"), F.lit(None).cast("string").alias("hwaddr"),
+                F.col("ts").alias("first_seen"), "seq", F.lit(None).cast("long").alias("utime"), "sweep_sec"))
+        carry.write.mode("overwrite").parquet(f"{root}/carry/day={tag}")
+        state, last_sweeps = read_carry(tag)
         done_new += 1
     rows = state
     if days:
