@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpledger.functions.binary import hex_bytes, ipv4_text
+from arpledger.functions.binary import hex_bytes
 
 MAC_PATTERN = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
 CANONICAL_MAC_PATTERN = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arpledger.config import DEFAULT_SNAPLEN
 from arpledger.operators import decode as dec

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from arpledger.config import job_dir
 from arpledger.operators import history as hist
 from arpledger.operators import reports as rep
-from arpledger.operators import decode as dec
 from arpledger.operators import filters
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import build_registry

@@ -10,7 +10,6 @@ from arpledger.operators import decode as dec
 from arpledger.operators import registry as reg
 from arpledger.operators.enrich import with_hostname as _with_hostname
 from arpledger.plans.frames import landed_frames
-from arpledger.schemas import TABLES
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
 

@@ -21,7 +21,6 @@ from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
-from arpledger.functions.timeutil import utc_date
 
 ALERT_COLUMNS = ["date_time", "ifname", "hostname", "ipaddr", "new_hwaddr", "new_hwaddr_org",
                  "old_hwaddr", "old_hwaddr_org", "seq"]

@@ -12,7 +12,6 @@ gives frames.
 from __future__ import annotations
 
 import struct
-import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
