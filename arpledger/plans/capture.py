@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpledger.config import DEFAULT_SNAPLEN, MICROS_PER_SECOND, SECONDS_PER_DAY, job_dir
 from arpledger.operators import decode as dec
+from arpledger.operators.numbering import number_rows
 from arpledger.operators import tracking as trk
 from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
 from arpledger.sources import capture as cap
@@ -29,14 +30,8 @@ def number_records(records: DataFrame) -> DataFrame:
     interface's earlier days, so one busy interface is spread over many tasks.
     """
     day = F.floor(F.unix_micros("ts") / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("long")
-    df = records.withColumn("_d", day)
-    w = Window.partitionBy("ifname", "_d").orderBy("ts", "path", "record_no")
-    df = df.withColumn("_rn", F.row_number().over(w))
-    counts = df.groupBy("ifname", "_d").agg(F.count(F.lit(1)).alias("_c"))
-    wd = Window.partitionBy("ifname").orderBy("_d")
-    counts = counts.withColumn("_off", F.coalesce(F.sum("_c").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return df.join(counts.select("ifname", "_d", "_off"), ["ifname", "_d"]).withColumn(
-        "seq", (F.col("_off") + F.col("_rn")).cast("long")).drop("_d", "_rn", "_off")
+    return number_rows(records, ["ifname"], ["ts", "path", "record_no"], day, "seq").withColumn(
+        "seq", F.col("seq").cast("long"))
 
 
 def capture_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
