@@ -248,7 +248,8 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     o = ordered(obs, seeds, bucket_seconds=bucket_seconds)
     # Read three times below (heartbeats, changes, retention candidates): write it once.
     sec = o.where("first_in_second").checkpoint()
-    hb = run_heartbeats(sec)
+    # One row per run, read by the candidates and by the final runs.
+    hb = run_heartbeats(sec).checkpoint()
 
     breaks = sec.where("change").select(
         *KEY, "run_start", "hwaddr", "ts", "seq", "_ord", "s",
