@@ -31,3 +31,12 @@ def test_tracking_windows_are_partitioned(spark):
     assert windows
     for line in windows:
         assert "windowspecdefinition(ifname" in line, line
+
+
+def test_scan_reads_only_needed_columns(spark, data_root):
+    import os
+
+    from arpledger.plans import registry
+    plan = _plan(registry.with_vendor(spark, os.path.join(data_root, "sf0.01")))
+    scans = [line for line in plan.splitlines() if "ipmap.parquet" in line or "ReadSchema" in line]
+    assert any("ReadSchema: struct<hwaddr:string>" in line for line in scans), scans
