@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A binding's last-update time moves only when a sighting comes at least this
 # many seconds after it (the 8-hour write throttle).
@@ -27,25 +27,28 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, stream checkpoints and published
-    snapshots below it, so they survive the loss of any executor.  When the
-    session names none, a folder below the SQL warehouse (shared storage on a
-    cluster) is used and registered as the checkpoint folder.
+    snapshots below it, so they survive the loss of any executor.  A session on
+    one machine that names none gets a folder below its SQL warehouse; on a
+    cluster a missing setting is an error, since a local folder would be lost
+    with its machine.
     """
-    path = None
-    try:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        path = None
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = f"{warehouse.rstrip('/')}/arpledger-checkpoints"
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/arpledger-checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/arpledger/{job}/{run_id or uuid.uuid4().hex}"
