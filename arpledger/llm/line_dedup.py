@@ -84,7 +84,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lower = F.translate(F.col("line"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     lines = (docs.filter("doc_id is not null")
-             .select("doc_id", F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
+             # The text's hash first, so that no line carries its whole text along.
+             .select("doc_id", F.xxhash64(text).alias("version"), F.split(text, "\n", -1).alias("lines"))
+             .select("doc_id", "version", F.posexplode("lines").alias("at", "line"))
              .select("doc_id", "version", "at", F.btrim(lower, F.lit(SPACES)).alias("key"))
              .filter(F.char_length("key") >= min_length)
              .withColumn("h", F.xxhash64("key")))
