@@ -3,7 +3,8 @@
 Each job runs its stream with an ``availableNow`` trigger over whatever has
 landed, checkpointing state and progress below the run folder, and returns
 the resulting table.  Running the same job again with the same run folder
-resumes from its checkpoint without losing or repeating events.
+resumes from its checkpoint without losing or repeating events.  The results
+do not depend on the order in which files land or on how they are batched.
 """
 
 from __future__ import annotations
@@ -13,106 +14,111 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpledger.config import job_dir
+from arpledger.config import job_dir, shared_dir
 from arpledger.operators import decode as dec
 from arpledger.operators import enrich
 from arpledger.operators import filters
+from arpledger.operators.history import current_bindings
 from arpledger.operators.tracking import retention_days
 from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.sources import snapshots
+from arpledger.sources.snapshots import path_exists
 from arpledger.sources.streams import read_frame_stream, run_to_end
 from arpledger.sources.tables import read_table, table_path
 from arpledger.streaming import tracker
 
-# How far event time may trail the newest frame before a frame counts as late.
-DEFAULT_DELAY_SECONDS = 7 * 86400
-EVENT_KINDS = ("new", "changed", "refreshed")
 
 
 def _frames(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
     return dec.cut_frames(read_frame_stream(spark, source or table_path(data_dir, "frames"), max_files))
 
 
-def _sightings(frames: DataFrame) -> DataFrame:
-    return dec.observations_with_duplicates(frames)
+def _run(stream: DataFrame, root: str, each: Callable[[DataFrame, int], None]) -> None:
+    """Hand every micro-batch to ``each`` until all that has landed is processed."""
+    run_to_end(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
+               .trigger(availableNow=True).start())
 
 
-def _events_sink(events: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None] | None = None):
-    """Write each micro-batch's events to its own folder (a replayed batch overwrites itself)."""
+def _track(frames: DataFrame, root: str, days: DataFrame | None = None, seeds: DataFrame | None = None,
+           on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    shared_dir(frames.sparkSession)
+    if seeds is not None:
+        tracker.seed_log(seeds, root)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/events/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        events = tracker.apply_batch(batch, batch_id, root, days)
         if on_batch is not None:
-            on_batch(batch.sparkSession.read.parquet(path), batch_id)
+            on_batch(events, batch_id)
 
-    return (events.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint/events")
-            .trigger(availableNow=True).start())
+    _run(dec.observations_with_duplicates(frames), root, each)
 
 
-def _read_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(tracker.OUTPUT_SCHEMA).parquet(f"{root}/events")
+def _stored_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_bindings(read_table(spark, data_dir, "ipmap"))
 
 
 def track_bindings(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
                    max_files_per_trigger: int | None = None, seed_from_history: bool = False) -> DataFrame:
     """Binding events of the frame stream in arrival order, no retention."""
     root = run_root or job_dir(spark, "track")
-    seeds = None
-    if seed_from_history:
-        from arpledger.operators.history import current_bindings
-        seeds = current_bindings(read_table(spark, data_dir, "ipmap"))
-    events = tracker.track(_sightings(_frames(spark, data_dir, source, max_files_per_trigger)), seeds)
-    run_to_end(_events_sink(events, root))
-    return _read_events(spark, root).where(F.col("kind").isin(*EVENT_KINDS))
+    _track(_frames(spark, data_dir, source, max_files_per_trigger), root,
+           seeds=_stored_bindings(spark, data_dir) if seed_from_history else None)
+    return tracker.valid_events(spark, root)
 
 
 def expire_bindings(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
-                    max_files_per_trigger: int | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS,
-                    frames: DataFrame | None = None, on_batch=None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, frames: DataFrame | None = None, on_batch=None,
+                    seed_from_history: bool = False) -> DataFrame:
     """Binding events with eager retention (days from the monitor table)."""
     root = run_root or job_dir(spark, "expire")
     frames = frames if frames is not None else _frames(spark, data_dir, source, max_files_per_trigger)
-    days = retention_days(read_table(spark, data_dir, "monitors"))
-    events = tracker.track_expiring(_sightings(frames), days, delay_seconds)
-    run_to_end(_events_sink(events, root, on_batch))
-    return _read_events(spark, root).where(F.col("kind").isin(*EVENT_KINDS))
-
-
-def upsert_current(batch: DataFrame, root: str) -> None:
-    """Publish a new version of the live bindings table with this batch's keys replaced."""
-    spark = batch.sparkSession
-    cur = batch.where(F.col("kind") == "current").select(
-        "ifname", "iptype", "ipaddr", "hwaddr", F.col("ts").alias("first_seen"), "seq", "utime")
-    try:
-        prev = spark.read.parquet(snapshots.latest_version(spark, root))
-        cur = prev.join(cur.select("ifname", "iptype", "ipaddr"), ["ifname", "iptype", "ipaddr"], "left_anti").unionByName(cur)
-    except FileNotFoundError:
-        pass
-    snapshots.publish(cur, root)
+    _track(frames, root, retention_days(read_table(spark, data_dir, "monitors")),
+           _stored_bindings(spark, data_dir) if seed_from_history else None, on_batch)
+    return tracker.valid_events(spark, root)
 
 
 def stream_current_bindings(spark: SparkSession, data_dir: str, run_root: str | None = None,
                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live table of which MAC holds each address now, upserted per micro-batch."""
+    """Live table of which MAC holds each address now; each micro-batch adds the addresses it touched."""
     root = run_root or job_dir(spark, "current")
-    events = tracker.track(_sightings(_frames(spark, data_dir, source, max_files_per_trigger)))
-    run_to_end(_events_sink(events, root, lambda b, _: upsert_current(b, f"{root}/bindings")))
-    return spark.read.parquet(snapshots.latest_version(spark, f"{root}/bindings"))
+    _track(_frames(spark, data_dir, source, max_files_per_trigger), root)
+    return tracker.latest_states(spark, root).select(*tracker.KEY, "hwaddr", F.col("ts").alias("first_seen"), "seq", "utime")
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str, run_root: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running counts of refused frames per interface and reason, each frame counted once."""
-    from arpledger.streaming.counts import count_rejects
+    """Running counts of refused frames per interface and reason, each frame counted once.
+
+    A batch adds the counts of frames that no earlier batch has refused.
+    """
     root = run_root or job_dir(spark, "rejects")
+    seen, counts = "ifname string, seq bigint, reason string, batch bigint", "ifname string, reason string, frames bigint, batch bigint"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["ifname", "seq"])
+        if path_exists(spark, f"{root}/seen"):
+            earlier = spark.read.schema(seen).parquet(f"{root}/seen").where(F.col("batch") < batch_id)
+            fresh = fresh.join(earlier, ["ifname", "seq"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
+        fresh = spark.read.schema(seen).parquet(f"{root}/seen/batch={batch_id}")
+        fresh.groupBy("ifname", "reason").agg(F.count(F.lit(1)).alias("frames")).write.mode("overwrite").parquet(
+            f"{root}/counts/batch={batch_id}")
+
     frames = _frames(spark, data_dir, source, max_files_per_trigger)
-    rejected = dec.keep(dec.decode(frames), F.col("reason").isNotNull()).select("ifname", "seq", "reason")
-    counts = count_rejects(rejected)
-    q = (counts.writeStream.outputMode("update").foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{root}/counts/batch={i}"))
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    all_counts = spark.read.schema("ifname string, reason string, frames bigint").parquet(f"{root}/counts")
-    return all_counts.groupBy("ifname", "reason").agg(F.max("frames").alias("frames"))
+    _run(dec.keep(dec.decode(frames), F.col("reason").isNotNull()).select("ifname", "seq", "reason"), root, each)
+    return spark.read.schema(counts).parquet(f"{root}/counts").groupBy("ifname", "reason").agg(F.sum("frames").alias("frames"))
+
+
+ALERT_COLUMNS = ["date_time", "ifname", "hostname", "ipaddr", "new_hwaddr", "new_hwaddr_org", "old_hwaddr", "old_hwaddr_org", "seq"]
+ALERT = "ifname string, seq bigint, new_hwaddr string, old_hwaddr string"
+
+
+def delivered_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts in the outbox that still hold after late frames were worked in."""
+    holding = tracker.valid_events(spark, root).where(F.col("kind").isin("new", "changed")).select(
+        "ifname", "seq", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr")
+    alerts = spark.read.parquet(f"{root}/outbox/alerts").drop("batch")
+    return alerts.join(holding, ["ifname", "seq", "new_hwaddr", "old_hwaddr"], "left_semi")
 
 
 def alert_batches(registry_root: str, hostnames: DataFrame, outbox: str,
@@ -130,6 +136,9 @@ def alert_batches(registry_root: str, hostnames: DataFrame, outbox: str,
         changes = events.where(F.col("kind").isin("new", "changed")).select(
             "ifname", "seq", "ts", "ipaddr", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr")
         alerts = enrich.enrich_changes(changes, registry, hostnames)
+        if path_exists(spark, f"{outbox}/alerts"):  # an address worked through again repeats what was delivered
+            sent = spark.read.schema(f"{ALERT}, batch bigint").parquet(f"{outbox}/alerts").where(F.col("batch") < batch_id)
+            alerts = alerts.join(sent, ["ifname", "seq", "new_hwaddr", "old_hwaddr"], "left_anti")
         alerts.write.mode("overwrite").parquet(f"{outbox}/alerts/batch={batch_id}")
         alerts = spark.read.parquet(f"{outbox}/alerts/batch={batch_id}")
         if notify is not None:
@@ -142,19 +151,25 @@ def alert_batches(registry_root: str, hostnames: DataFrame, outbox: str,
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
-                  max_files_per_trigger: int | None = None, handler=None) -> DataFrame:
-    """Enriched alerts of the eager-retention tracker, delivered per micro-batch exactly once."""
+                  max_files_per_trigger: int | None = None, handler=None, registry_root: str | None = None,
+                  seed_from_history: bool = False) -> DataFrame:
+    """Enriched alerts of the eager-retention tracker, delivered per micro-batch exactly once.
+
+    ``registry_root`` names a registry that ``update_vendor_db`` publishes to; each
+    batch reads its newest version.  Without it, one is built for this run.
+    """
     root = run_root or job_dir(spark, "alerts")
-    registry_root = f"{root}/registry"
+    registry_root = registry_root or f"{root}/registry"
     if not snapshots.complete_versions(spark, registry_root):
         publish_registry(spark, read_table(spark, data_dir, "oui_lines"), registry_root)
     each = alert_batches(registry_root, read_table(spark, data_dir, "hostnames"), f"{root}/outbox", handler)
-    expire_bindings(spark, data_dir, root, source, max_files_per_trigger, on_batch=each)
-    return spark.read.parquet(f"{root}/outbox/alerts").drop("batch")
+    expire_bindings(spark, data_dir, root, source, max_files_per_trigger, on_batch=each, seed_from_history=seed_from_history)
+    return delivered_alerts(spark, root).select(*ALERT_COLUMNS)
 
 
 def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
-                 max_files_per_trigger: int | None = None, handler=None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, handler=None, registry_root: str | None = None,
+                 seed_from_history: bool = False) -> DataFrame:
     """The watch as one streaming job over all interfaces.
 
     Frames pass the discovery filter and scope rules; the rejects of kept
@@ -163,13 +178,13 @@ def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None
     notification messages of interfaces with notification on.
     """
     root = run_root or job_dir(spark, "watch_stream")
-    registry_root = f"{root}/registry"
+    registry_root = registry_root or f"{root}/registry"
     if not snapshots.complete_versions(spark, registry_root):
         publish_registry(spark, read_table(spark, data_dir, "oui_lines"), registry_root)
     kept = filters.scope_filter(filters.discovery_filter(_frames(spark, data_dir, source, max_files_per_trigger)),
                                 read_table(spark, data_dir, "scope_rules"))
     rejects = dec.rejected_frames_stream(kept)
-    rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint/rejects")
+    rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/rejects_checkpoint")
           .trigger(availableNow=True).start(f"{root}/rejects"))
     notify = read_table(spark, data_dir, "monitors").where("notify").select("ifname")
     alert_each = alert_batches(registry_root, read_table(spark, data_dir, "hostnames"), f"{root}/outbox", handler, notify)
@@ -182,6 +197,6 @@ def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None
         refreshes = events.where(F.col("kind") == "refreshed").select("ifname", "iptype", "ipaddr", "hwaddr", "seq", "utime")
         refreshes.write.mode("overwrite").parquet(f"{root}/history/refreshes/batch={batch_id}")
 
-    expire_bindings(spark, data_dir, root, frames=kept, on_batch=each)
+    expire_bindings(spark, data_dir, root, frames=kept, on_batch=each, seed_from_history=seed_from_history)
     run_to_end(rq)
-    return spark.read.parquet(f"{root}/outbox/alerts").drop("batch")
+    return delivered_alerts(spark, root).select(*ALERT_COLUMNS)

@@ -1,20 +1,23 @@
-"""Per-address binding state for the frame stream.
+"""Binding tracking over micro-batches of sightings, in arrival order per interface.
 
-Sightings are grouped by address key and handed to ``applyInPandasWithState``.
-Each key keeps one state row: its current binding (MAC, first-seen time, seq
-and last-update time) and the highest seq already applied.  Within an
-interface, sightings take effect in seq (arrival) order; a seq at or below
-the highest one applied is a repeated delivery or a replay after a restart
-and is skipped, so restarts neither lose nor repeat events.
+Files may land late, in any order and more than once.  Every batch's new
+sightings are therefore kept in a log, which is the truth; the state of an
+address after its last sighting is only a shortcut.  An address whose new
+sightings all follow its state goes on from there.  An address with a sighting
+that belongs before its state, or whose state was freed, is worked through again from the log,
+and its earlier events are replaced.  The result is the same however the
+frames were cut into files and batches.
 
 Events: ``new`` (no binding), ``changed`` (another MAC; the new row becomes
 current only if it is newer by (first_seen, seq), so a late frame does not
 displace the current binding) and ``refreshed`` (same MAC, 8 hours or more
-after the last update).  With retention, a binding idle past the
-interface's retention is forgotten before the sighting takes effect; with
-an event-time timeout the state of such keys is freed once the watermark
-passes their expiry.  Every call also emits one ``current`` row per key,
-the binding after the call, for tables that keep the latest bindings.
+after the last update).  With retention, a binding idle past the interface's
+retention is forgotten before the sighting takes effect.
+
+Folder layout below ``root``, one subfolder per batch so that a replayed batch
+overwrites its own: ``log`` (sightings, and stored bindings to start from as batch
+-1), ``events`` (``redone`` marks those that replace all earlier ones of the
+address) and ``state`` (the binding of each touched address after the batch).
 """
 
 from __future__ import annotations
@@ -22,111 +25,148 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arpledger.functions.pyudf import ship_by_value
+from arpledger.config import DEFAULT_RETENTION_DAYS, REFRESH_SECONDS, SECONDS_PER_DAY
+from arpledger.functions.timeutil import epoch_seconds
+from arpledger.sources.snapshots import path_exists
 
-# Seconds of the write throttle and of a retention day (kept local so the
-# state function ships without the rest of the package).
-THROTTLE = 28800
-DAY = 86400
+KEY = ["ifname", "iptype", "ipaddr"]
 NONE = "(none)"
+EVENT_COLUMNS = ["ifname", "seq", "ts", "iptype", "ipaddr", "kind", "hwaddr", "old_hwaddr", "utime"]
+# One row of the log, or the state of an address: ``ord`` 0 is a binding held before the sightings.
+ROW = "ifname string, iptype int, ipaddr string, ord int, seq bigint, hwaddr string, ts timestamp, utime bigint, max_seq bigint"
+OUTPUT = ("ifname string, seq bigint, ts timestamp, iptype int, ipaddr string, kind string, hwaddr string, "
+          "old_hwaddr string, utime bigint, max_seq bigint, redone boolean")
+# Width of the seq ranges that are thinned apart, so that a busy address is spread over tasks.
+THIN_SEQS = 100_000
 
-STATE_SCHEMA = "hwaddr string, first_us bigint, seq bigint, utime bigint, max_seq bigint"
-OUTPUT_SCHEMA = ("ifname string, seq bigint, ts timestamp, iptype int, ipaddr string, kind string, "
-                 "hwaddr string, old_hwaddr string, utime bigint")
-OUT_COLUMNS = ["ifname", "seq", "ts", "iptype", "ipaddr", "kind", "hwaddr", "old_hwaddr", "utime"]
-
-
-def _advance(key, pdfs, state, retention: bool):
-    ifname, iptype, ipaddr = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    cur = None
-    max_seq = -1
-    if state.exists:
-        hw, first_us, seq, utime, max_seq = state.get
-        cur = [hw, first_us, seq, utime]
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    seeded = "seed_hwaddr" in rows.columns
-    days_col = rows["days"].to_numpy() if retention else None
-    ts = pd.to_datetime(rows["ts"], utc=True)
-    ts_us = ((ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).to_numpy()
-    for i, (seq, hw) in enumerate(zip(rows["seq"].to_numpy(), rows["hwaddr"].to_numpy())):
-        seq = int(seq)
-        if seq <= max_seq:
-            continue
-        max_seq = seq
-        t_us = int(ts_us[i])
-        s = t_us // 1_000_000
-        if cur is None and seeded and not state.exists and rows["seed_hwaddr"].iat[i] is not None and not out:
-            cur = [rows["seed_hwaddr"].iat[i], int(rows["seed_first_us"].iat[i]), None, int(rows["seed_utime"].iat[i])]
-        if retention and cur is not None and cur[3] <= s - int(days_col[i]) * DAY:
-            cur = None
-        if cur is None:
-            cur = [hw, t_us, seq, s]
-            out.append((seq, t_us, "new", hw, NONE, s))
-        elif hw == cur[0]:
-            if s >= cur[3] + THROTTLE:
-                cur[3] = s
-                out.append((seq, t_us, "refreshed", hw, hw, s))
-        else:
-            out.append((seq, t_us, "changed", hw, cur[0], s))
-            if (t_us, seq) > (cur[1], cur[2] if cur[2] is not None else -1):
-                cur = [hw, t_us, seq, s]
-    if cur is None:
-        return
-    state.update((cur[0], cur[1], cur[2], cur[3], max_seq))
-    if retention:
-        expiry_ms = (cur[3] + int(days_col[-1]) * DAY) * 1000
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-    out.append((cur[2], cur[1], "current", cur[0], None, cur[3]))
-    df = pd.DataFrame(out, columns=["seq", "t_us", "kind", "hwaddr", "old_hwaddr", "utime"])
-    df["ts"] = pd.to_datetime(df["t_us"], unit="us", utc=True)
-    df["ifname"], df["iptype"], df["ipaddr"] = ifname, iptype, ipaddr
-    yield df[OUT_COLUMNS]
-
-
-def _track(key, pdfs, state) -> Iterator[pd.DataFrame]:
-    yield from _advance(key, pdfs, state, retention=False)
 
+def _read(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    return rows if before is None else rows.where(F.col("batch") < before)
 
-def _track_expiring(key, pdfs, state) -> Iterator[pd.DataFrame]:
-    yield from _advance(key, pdfs, state, retention=True)
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop sightings that cannot matter: same MAC as the one before and not later in time.
 
-def track(sightings: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Binding events of a sighting stream (ifname, seq, ts, iptype, ipaddr, hwaddr), no retention.
-
-    ``seeds`` (ifname, iptype, ipaddr, hwaddr, first_seen, utime), a static
-    table of stored current bindings, seeds the state of keys seen for the
-    first time.
+    The last sighting of each range stays, so that the state knows how far it reaches.
     """
-    df = sightings
-    if seeds is not None:
-        df = df.join(seeds.select("ifname", "iptype", "ipaddr", F.col("hwaddr").alias("seed_hwaddr"),
-                                  F.unix_micros("first_seen").alias("seed_first_us"),
-                                  F.col("utime").alias("seed_utime")), ["ifname", "iptype", "ipaddr"], "left")
-    return df.groupBy("ifname", "iptype", "ipaddr").applyInPandasWithState(
-        _track, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def track_expiring(sightings: DataFrame, days: DataFrame, delay_seconds: int) -> DataFrame:
-    """Binding events with eager retention; ``days`` is (ifname, days) per interface.
-
-    The watermark trails the newest event time by ``delay_seconds``; it frees
-    the state of keys whose binding has expired.  Event-time operators drop
-    rows older than the watermark, so the delay must exceed the lateness the
-    capture points can produce.
+    w = Window.partitionBy(*KEY, "ord", F.floor(F.col("seq") / THIN_SEQS)).orderBy("seq")
+    s = epoch_seconds(F.col("ts"))
+    idle = (F.lag("hwaddr").over(w) == F.col("hwaddr")) & (F.lag(s).over(w) >= s) & F.lead("seq").over(w).isNotNull()
+    return rows.withColumn("_idle", F.coalesce(idle, F.lit(False))).where("ord = 0 or not _idle").drop("_idle")
+
+
+def _fold(batches: Iterator[pd.DataFrame], retention: bool) -> Iterator[pd.DataFrame]:
+    """Apply sightings sorted by address and seq; holds the state of one address at a time."""
+    key = cur = last = None
+    redone, reach = False, -1
+
+    def state():
+        hw, first, seq, utime = cur
+        return (key[0], seq, first, key[1], key[2], "current", hw, None, utime, reach, redone)
+
+    for rows in batches:
+        out = []
+        for ifname, iptype, ipaddr, order, seq, hw, ts, utime, max_seq, days, redo in zip(*(rows[c].tolist() for c in (
+                *KEY, "ord", "seq", "hwaddr", "ts", "utime", "max_seq", "days", "redone"))):
+            if (ifname, iptype, ipaddr) != key:
+                if cur:
+                    out.append(state())
+                key, cur, reach, redone = (ifname, iptype, ipaddr), None, -1, redo
+            if order == 0:
+                cur, reach = [hw, ts, None if pd.isna(seq) or seq < 0 else int(seq), int(utime)], int(max_seq)
+                continue
+            s, seq, reach = ts.value // 1_000_000_000 if hasattr(ts, "value") else int(ts.timestamp()), int(seq), int(seq)
+            if retention and cur and cur[3] <= s - days * SECONDS_PER_DAY:
+                cur = None
+            event = None
+            if cur is None:
+                cur, event = [hw, ts, seq, s], ("new", NONE)
+            elif hw == cur[0]:
+                if s >= cur[3] + REFRESH_SECONDS:
+                    cur[3], event = s, ("refreshed", hw)
+            else:
+                event = "changed", cur[0]
+                if (ts, seq) > (cur[1], -1 if cur[2] is None else cur[2]):
+                    cur = [hw, ts, seq, s]
+            if event:
+                out.append((ifname, seq, ts, iptype, ipaddr, event[0], hw, event[1], s, reach, redone))
+        if out:
+            yield _frame(out)
+    if cur:
+        yield _frame([state()])
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    df = pd.DataFrame(rows, columns=[c.split()[0] for c in OUTPUT.split(", ")])
+    return df.astype({"seq": "Int64", "utime": "int64", "max_seq": "int64"})
+
+
+def seed_log(bindings: DataFrame, root: str) -> None:
+    """Start from stored current bindings (KEY, hwaddr, first_seen, utime); a restart keeps what is there."""
+    if not path_exists(bindings.sparkSession, f"{root}/log/batch=-1/_SUCCESS"):
+        bindings.select(*KEY, F.lit(0).alias("ord"), F.lit(-1).cast("long").alias("seq"), "hwaddr", F.col("first_seen").alias("ts"), "utime",
+                        F.lit(-1).cast("long").alias("max_seq")).write.mode("overwrite").parquet(f"{root}/log/batch=-1")
+
+
+def apply_batch(sightings: DataFrame, batch_id: int, root: str, days: DataFrame | None = None) -> DataFrame:
+    """Take in one batch of sightings (ifname, seq, ts, iptype, ipaddr, hwaddr) and return its events.
+
+    ``days`` (ifname, days) turns retention on.  Sightings already in the log are ignored.
     """
-    df = sightings.join(F.broadcast(days), "ifname", "left").withColumn(
-        "days", F.coalesce(F.col("days"), F.lit(30))).withWatermark("ts", f"{delay_seconds} seconds")
-    return df.groupBy("ifname", "iptype", "ipaddr").applyInPandasWithState(
-        _track_expiring, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-ship_by_value(__name__)
+    spark = sightings.sparkSession
+    earlier = _read(spark, f"{root}/log", ROW, batch_id)
+    fresh = sightings.dropDuplicates(["ifname", "seq"])
+    if earlier is not None:
+        fresh = fresh.join(earlier.where("ord = 1").select("ifname", "seq"), ["ifname", "seq"], "left_anti")
+    nothing = F.lit(None).cast("long")
+    fresh.select(*KEY, F.lit(1).alias("ord"), "seq", "hwaddr", "ts", nothing.alias("utime"), nothing.alias("max_seq")).write.mode(
+        "overwrite").parquet(f"{root}/log/batch={batch_id}")
+    new = spark.read.schema(ROW).parquet(f"{root}/log/batch={batch_id}")
+    rows = new.withColumn("redone", F.lit(False))
+    if earlier is not None:
+        touched = new.groupBy(*KEY).agg(F.min("seq").alias("_from"))
+        states = latest_states(spark, root, batch_id)
+        known = earlier.join(touched, KEY, "left_semi").select(*KEY).distinct().withColumn("_known", F.lit(True))
+        plan = touched.join(known, KEY, "left")
+        if states is not None:
+            plan = plan.join(states.select(*KEY, F.col("max_seq").alias("_reach")), KEY, "left")
+        else:
+            plan = plan.withColumn("_reach", nothing)
+        go_on = F.coalesce(F.col("_from") > F.col("_reach"), F.lit(False))
+        plan = plan.select(*KEY, (F.col("_known").isNotNull() & ~go_on).alias("redone"), go_on.alias("_go_on")).checkpoint()
+        rows = new.join(plan.drop("_go_on"), KEY)
+        rows = rows.unionByName(earlier.drop("batch").join(plan.where("redone").drop("_go_on"), KEY))
+        if states is not None:
+            rows = rows.unionByName(states.join(plan.where("_go_on").drop("_go_on"), KEY))
+    rows = thinned(rows)
+    rows = rows.join(days, "ifname", "left") if days is not None else rows.withColumn("days", F.lit(None).cast("int"))
+    rows = rows.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)))
+    retention = days is not None
+    found = rows.repartition(*KEY).sortWithinPartitions(*KEY, "ord", "seq").mapInPandas(lambda it: _fold(it, retention), OUTPUT)
+    found.write.mode("overwrite").parquet(f"{root}/events/batch={batch_id}")
+    found = spark.read.schema(OUTPUT).parquet(f"{root}/events/batch={batch_id}")
+    return found.where("kind != 'current'").select(*EVENT_COLUMNS)
+
+
+def latest_states(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The state of each address after its last batch, as rows of the log's form with ``ord`` 0."""
+    found = _read(spark, f"{root}/events", OUTPUT, before)
+    if found is None:
+        return None
+    value = F.struct("seq", "hwaddr", "ts", "utime", "max_seq")
+    return found.where("kind = 'current'").groupBy(*KEY).agg(F.max_by(value, "batch").alias("_s")).select(
+        *KEY, F.lit(0).alias("ord"), "_s.*")
+
+
+def valid_events(spark: SparkSession, root: str) -> DataFrame:
+    """All events, without those that a later batch worked through again."""
+    found = _read(spark, f"{root}/events", OUTPUT)
+    redone = found.where("redone").groupBy(*KEY).agg(F.max("batch").alias("_since"))
+    kept = found.join(redone, KEY, "left").where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
+    return kept.where("kind != 'current'").select(*EVENT_COLUMNS)
