@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from arpledger.functions.binary import hex_bytes
 
-MAC_PATTERN = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
-CANONICAL_MAC_PATTERN = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
+MAC_PATTERN = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"
+CANONICAL_MAC_PATTERN = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}\z"
 # Longest text the history query accepts as an address.
 MAX_ADDRESS_CHARS = 46
 
@@ -93,8 +93,8 @@ def canonical_ip_from_hex(hexcol: Column) -> Column:
 
 
 # A dotted quad of decimal octets 0-255 without leading zeros.
-IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}$"
-_GROUPS = r"^([0-9a-f]{1,4}(:[0-9a-f]{1,4})*)?$"
+IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}\z"
+_GROUPS = r"^([0-9a-f]{1,4}(:[0-9a-f]{1,4})*)?\z"
 
 
 def _ipv4_hex(t: Column) -> Column:
@@ -128,7 +128,7 @@ def with_ip_hex(df: DataFrame, text: Column, out: str) -> DataFrame:
         "_ip_rg", F.when(c("_ip_r") == "", empty).otherwise(F.split(c("_ip_r"), ":")))
     nl, nr = F.size(c("_ip_lg")), F.size(c("_ip_rg"))
     valid = (
-        c("_ip_body").rlike(r"^[0-9a-f:]+$") & (F.size(c("_ip_parts")) <= 2)
+        c("_ip_body").rlike(r"^[0-9a-f:]+\z") & (F.size(c("_ip_parts")) <= 2)
         & c("_ip_l").rlike(_GROUPS) & c("_ip_r").rlike(_GROUPS)
         & F.when(two, nl + nr <= 7).otherwise(nl == 8)
         & (~has_tail | c("_ip_th").isNotNull())
@@ -169,7 +169,7 @@ def with_network_bounds(df: DataFrame, text: Column, lo_out: str, hi_out: str) -
     df = with_ip_hex(df, c("_nb_addr"), "_nb_h")
     nbits = F.length(c("_nb_h")) * 4
     df = df.withColumn("_nb_p", F.when(c("_nb_len").isNull(), nbits).otherwise(
-        F.when(c("_nb_len").rlike(r"^[0-9]{1,3}$"), c("_nb_len").cast("int"))))
+        F.when(c("_nb_len").rlike(r"^[0-9]{1,3}\z"), c("_nb_len").cast("int"))))
     df = df.withColumn("_nb_ok", c("_nb_h").isNotNull() & c("_nb_p").isNotNull() & (c("_nb_p") <= nbits) & (c("_nb_n") <= 2))
     df = df.withColumn("_nb_chunks", F.length(c("_nb_h")) / 8)
     for name, fill in ((lo_out, "0"), (hi_out, "1")):

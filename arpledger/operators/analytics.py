@@ -105,7 +105,7 @@ def late_frames(frames: DataFrame, seq_bucket: int = LATENESS_SEQ_BUCKET) -> Dat
 
 def duplicate_frames(frames: DataFrame) -> DataFrame:
     """Landing quality per interface: rows, distinct seqs, repeats and conflicting copies."""
-    row = F.struct("ts", "wire_len", "frame")
+    row = F.struct("ts", "wire_len", F.sha2("frame", 256))  # instead of two copies of the frame
     per_seq = frames.groupBy("ifname", "seq").agg(
         F.count(F.lit(1)).alias("_n"), (F.min(row) != F.max(row)).alias("_conflict"))
     return per_seq.groupBy("ifname").agg(

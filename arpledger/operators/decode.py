@@ -46,7 +46,7 @@ def cut_frames(frames: DataFrame, snaplen: int = DEFAULT_SNAPLEN) -> DataFrame:
 
 def read_frames(frames: DataFrame, snaplen: int = DEFAULT_SNAPLEN) -> DataFrame:
     """Landed frames, one row per ``(ifname, seq)``, each cut to ``snaplen`` bytes."""
-    return cut_frames(frames.dropDuplicates(["ifname", "seq"]), snaplen).select(
+    return cut_frames(frames, snaplen).dropDuplicates(["ifname", "seq"]).select(
         "ifname", "seq", "ts", "wire_len", "caplen", "frame")
 
 

@@ -75,7 +75,7 @@ def scope_filter(frames: DataFrame, rules: DataFrame) -> DataFrame:
     dst_ip = F.when(is_arp, hex_bytes(hx, 39, 4)).otherwise(hex_bytes(hx, 39, 16))
     src_mac = hex_bytes(hx, 7, 6)
     dst_mac = hex_bytes(hx, 1, 6)
-    df = frames.join(F.broadcast(per_if), "ifname", "left").select(
+    df = frames.join(per_if, "ifname", "left").select(
         "*", src_ip.alias("_sip"), dst_ip.alias("_dip"), src_mac.alias("_smac"), dst_mac.alias("_dmac"))
 
     def end_matches(r, ip, mac):

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpledger.config import SECONDS_PER_DAY
-from arpledger.functions.addresses import (CANONICAL_MAC_PATTERN, MAC_PATTERN, MAX_ADDRESS_CHARS,
+from arpledger.functions.addresses import (CANONICAL_MAC_PATTERN, IPV4_PATTERN, MAC_PATTERN, MAX_ADDRESS_CHARS,
                                            ip_is_link_local, with_parsed_ip)
 from arpledger.functions.timeutil import epoch_seconds, timestamp_from_parts
 from arpledger.operators import tracking as trk
+from arpledger.operators.components import connected_components
 
 KEY = ["ifname", "iptype", "ipaddr"]
-IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}$"
 
 
 def strip_blanks(c: Column) -> Column:
@@ -174,36 +174,20 @@ def merge_history(ipmap: DataFrame, obs: DataFrame) -> DataFrame:
     return stored_out.unionByName(new_out)
 
 
-def device_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of the address-MAC graph of each interface.
+def device_groups(ipmap: DataFrame) -> DataFrame:
+    """Per interface, group MACs linked through shared addresses; one row per (ifname, hwaddr).
 
-    ``edges`` has ifname, ipaddr, hwaddr.  Labels start as each MAC and move to
-    the smallest label reachable, alternating MAC -> address -> MAC with
-    min-aggregations (partially aggregated, so hub nodes are combined map-side)
-    until no label changes.  Each round's labels are checkpointed to the
-    shared checkpoint folder, which cuts the lineage and survives lost
-    executors.  Returns ifname, hwaddr, label (the smallest MAC of its component).
+    Every MAC of an address is linked to the smallest one there, and the groups are
+    the connected components of these links.
     """
-    e = edges.select("ifname", "ipaddr", "hwaddr").distinct().checkpoint()
-    mac_label = e.select("ifname", "hwaddr").distinct().withColumn("label", F.col("hwaddr")).checkpoint()
-    for _ in range(max_rounds):
-        ip_label = e.join(mac_label, ["ifname", "hwaddr"]).groupBy("ifname", "ipaddr").agg(F.min("label").alias("label"))
-        new = e.join(ip_label, ["ifname", "ipaddr"]).groupBy("ifname", "hwaddr").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(mac_label.withColumnRenamed("label", "_old"), ["ifname", "hwaddr"]).where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        mac_label = new
-        if changed == 0:
-            break
-    return mac_label
-
-
-def device_groups(ipmap: DataFrame) -> DataFrame:
-    """Per interface, group MACs linked through shared addresses; one row per (ifname, hwaddr)."""
-    e = ipmap.select("ifname", "ipaddr", "hwaddr").distinct()
-    labels = device_components(e)
-    comp = e.join(labels, ["ifname", "hwaddr"])
-    sizes = comp.groupBy("ifname", "label").agg(
+    held = ipmap.select("ifname", "ipaddr", "hwaddr").distinct()
+    # Within one interface these names sort as their MACs do, so a group is named by its smallest MAC.
+    name = F.concat_ws("|", "ifname", "hwaddr")
+    smallest = held.groupBy("ifname", "ipaddr").agg(F.min(name).alias("b"))
+    groups = connected_components(held.select("ifname", "ipaddr", name.alias("a")).join(smallest, ["ifname", "ipaddr"]))
+    labelled = held.withColumn("node", name).join(groups, "node", "left").select(
+        "ifname", "hwaddr", "ipaddr", F.substring_index(F.coalesce("component", "node"), "|", -1).alias("group_mac")).checkpoint()
+    sizes = labelled.groupBy("ifname", "group_mac").agg(
         F.countDistinct("hwaddr").alias("macs"), F.countDistinct("ipaddr").alias("addresses"))
-    return labels.join(sizes, ["ifname", "label"]).select(
-        "ifname", "hwaddr", F.col("label").alias("group_mac"), "macs", "addresses")
+    return labelled.select("ifname", "hwaddr", "group_mac").distinct().join(sizes, ["ifname", "group_mac"]).select(
+        "ifname", "hwaddr", "group_mac", "macs", "addresses")

@@ -55,10 +55,11 @@ def load_registry(lines: DataFrame) -> DataFrame:
     whole job: the error is raised inside the scan, so nothing is produced.
     """
     df = _parsed(lines).where("_counted")
-    prefix = F.when(F.col("prefix").isNotNull(), F.col("prefix")).otherwise(
+    # In a filter, so that the check also runs when nobody reads the prefix.
+    good = F.when(F.col("prefix").isNotNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("registry line with an assignment of bad length: "),
-                               F.col("source"), F.lit(":"), F.col("line_no").cast("string"))).cast("string"))
-    return df.select("source", "line_no", "tier", prefix.alias("prefix"), "org").where(F.col("tier").isNotNull())
+                               F.col("source"), F.lit(":"), F.col("line_no").cast("string"))).cast("boolean"))
+    return df.where(good).where(F.col("tier").isNotNull()).select("source", "line_no", "tier", "prefix", "org")
 
 
 def registry_rejects(lines: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def with_days(df: DataFrame, monitors: DataFrame | None) -> DataFrame:
     """Attach each row's retention in days (the monitor table is one row per interface)."""
     if monitors is None:
         return df.withColumn("days", F.lit(DEFAULT_RETENTION_DAYS))
-    return df.join(F.broadcast(retention_days(monitors)), "ifname", "left").withColumn(
+    return df.join(retention_days(monitors), "ifname", "left").withColumn(
         "days", F.coalesce(F.col("days"), F.lit(DEFAULT_RETENTION_DAYS)))
 
 
@@ -228,6 +228,25 @@ def last_sweep_before(df: DataFrame, sweeps: DataFrame) -> DataFrame:
     return hit.withColumn("sweep_s", sweep_s).drop("_sb", "_rk", "_closed_s", "_last_s", "_last_from")
 
 
+def _forget_expired(changes: DataFrame, runs: DataFrame, monitors: DataFrame | None, sweeps: DataFrame | None,
+                    min_gap: int) -> DataFrame:
+    """Changes of MAC, naming no old MAC where retention had removed the address before.
+
+    ``runs`` has the final last-update time of each run; without ``sweeps`` the retention
+    counts to the change itself.
+    """
+    w = Window.partitionBy(*KEY).orderBy("_ord", "ts", "seq")
+    ended = changes.withColumn("_before", F.lag("run_start").over(w)).where(
+        F.col("_before").isNotNull() & (F.col("s") - F.col("prev_s") > min_gap)).select(*KEY, "run_start", "_before", "ts", "seq", "s")
+    ended = with_days(ended.join(runs.select(*KEY, F.col("run_start").alias("_before"), "final_u"), [*KEY, "_before"]), monitors)
+    if sweeps is not None:
+        ended = last_sweep_before(ended, sweeps)
+    ref = F.col("s" if sweeps is None else "sweep_s")
+    gone = ended.where(F.col("final_u") <= ref - F.col("days") * SECONDS_PER_DAY).select(*KEY, "run_start", F.lit(True).alias("_gone"))
+    return changes.join(gone, [*KEY, "run_start"], "left").withColumn(
+        "old_hwaddr", F.when(F.col("_gone"), F.lit(NONE)).otherwise(F.col("old_hwaddr"))).drop("_gone", "prev_s")
+
+
 def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: DataFrame | None = None,
                  expiry: str | None = "sweep", seeds: DataFrame | None = None,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, last_times: DataFrame | None = None) -> DataFrame:
@@ -254,7 +273,7 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     breaks = sec.where("change").select(
         *KEY, "run_start", "hwaddr", "ts", "seq", "_ord", "s",
         F.coalesce(F.col("prev_hw"), F.lit(NONE)).alias("old_hwaddr"),
-        F.lit("change").alias("break_kind"), F.lit(None).cast("long").alias("u_prev"))
+        F.lit("change").alias("break_kind"), F.lit(None).cast("long").alias("u_prev"), "prev_s")
 
     if expiry is not None:
         min_gap = MIN_RETENTION_DAYS * SECONDS_PER_DAY - REFRESH_SECONDS
@@ -270,11 +289,15 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
             ref = F.col("s")
         else:
             raise ValueError(f"unknown expiry {expiry!r}")
+        breaks = _forget_expired(breaks, hb, monitors, sweeps, min_gap)
         ret = cand.where(ref.isNotNull() & (F.col("u_prev") <= ref - F.col("days") * SECONDS_PER_DAY))
         breaks = breaks.unionByName(ret.select(
             *KEY, "run_start", "hwaddr", "ts", "seq", "_ord", "s", F.lit(NONE).alias("old_hwaddr"),
             F.lit("retention").alias("break_kind"), "u_prev"))
 
+    else:
+        breaks = breaks.drop("prev_s")
+
     w = Window.partitionBy(*KEY).orderBy("_ord", "ts", "seq")
     runs = (
         breaks.withColumn("_next_run", F.lead("run_start").over(w))

@@ -23,6 +23,11 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.observations(landed_frames(spark, data_dir))
 
 
+def _obs_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For answers that repeated deliveries cannot change: spares the shuffle that removes them."""
+    return dec.observations_with_duplicates(landed_frames(spark, data_dir))
+
+
 def flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.flip_flops(ptrk.detect_changes(spark, data_dir))
 
@@ -46,15 +51,15 @@ def bindings_at(spark: SparkSession, data_dir: str, at: dt.datetime = BINDINGS_A
 
 
 def private_mac_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.private_mac_share(_obs(spark, data_dir))
+    return ana.private_mac_share(_obs_with_copies(spark, data_dir))
 
 
 def mac_roaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.mac_roaming(_obs(spark, data_dir))
+    return ana.mac_roaming(_obs_with_copies(spark, data_dir))
 
 
 def approx_daily_macs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.approx_daily_macs(_obs(spark, data_dir))
+    return ana.approx_daily_macs(_obs_with_copies(spark, data_dir))
 
 
 def frequent_talkers(spark: SparkSession, data_dir: str) -> DataFrame:

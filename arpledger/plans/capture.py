@@ -48,7 +48,7 @@ def capture_history(spark: SparkSession, data_dir: str, out_root: str | None = N
     recs = number_records(cap.capture_records(files))
     frames = dec.cut_frames(recs.select("ifname", "seq", "ts", "wire_len", "frame"), DEFAULT_SNAPLEN)
     path = snapshots.publish(frames, f"{root}/frames", ["ifname"])
-    frames = spark.read.parquet(path)
+    frames = spark.read.schema(frames.schema).parquet(path)
     decoded = decoded_frames(frames)
     runs = trk.build_history(sightings_of(decoded), triggers_of(decoded), read_table(spark, data_dir, "monitors"))
     return runs

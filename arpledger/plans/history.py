@@ -33,7 +33,7 @@ def expire_history(spark: SparkSession, data_dir: str, as_of: int = EXPIRE_AS_OF
     kept = hist.expire_history(read_table(spark, data_dir, "ipmap"), read_table(spark, data_dir, "monitors"), as_of)
     root = out_root or job_dir(spark, "history")
     path = snapshots.publish(kept, root, ["ifname"])
-    return spark.read.parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "sec", "usec", "utime")
+    return spark.read.schema(kept.schema).parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "sec", "usec", "utime")
 
 
 def validate_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def merge_history(spark: SparkSession, data_dir: str, out_root: str | None = Non
     merged = hist.merge_history(read_table(spark, data_dir, "ipmap"), obs)
     root = out_root or job_dir(spark, "history")
     path = snapshots.publish(merged, root, ["ifname"])
-    return spark.read.parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "first_seen", "seq", "utime", "stored")
+    return spark.read.schema(merged.schema).parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "first_seen", "seq", "utime", "stored")
 
 
 def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFRESH_AS_OF,
@@ -119,7 +119,7 @@ def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFR
     kept = kept.where(F.col("utime") > F.lit(as_of) - F.col("days") * 86400).drop("days")
     root = out_root or job_dir(spark, "history")
     path = snapshots.publish(kept, root, ["ifname"])
-    return spark.read.parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "first_seen", "seq", "utime", "stored")
+    return spark.read.schema(kept.schema).parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "first_seen", "seq", "utime", "stored")
 
 
 def device_groups(spark: SparkSession, data_dir: str) -> DataFrame:

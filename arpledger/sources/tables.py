@@ -12,18 +12,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Large inputs already arrive in many splits and are left alone; a landed
-    file written as one row group would otherwise be decoded by one task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema (no inference).
 
@@ -31,7 +19,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     jobs use to cut lineage.
     """
     shared_dir(spark)
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    if name in ("frames", "capture_files"):
-        df = spread(df, spark)
-    return df
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

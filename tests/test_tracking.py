@@ -88,3 +88,14 @@ def test_current_row_is_newest_start_not_newest_update(spark):
         "ifname string, iptype int, ipaddr string, hwaddr string, sec bigint, usec int, utime bigint")
     cur = hist.current_bindings(ipmap).collect()
     assert [(r.hwaddr, r.utime) for r in cur] == [(B, 300)]
+
+
+def test_expired_address_returns_without_naming_its_old_mac(spark):
+    day = 86400
+    obs = obs_df(spark, [(1, 0, A), (2, 3 * day, B), (3, 3 * day + 600, A)])
+    # Another address keeps the interface busy, so that a sweep runs before the return.
+    triggers = obs.select("ifname", "seq", "ts").union(spark.createDataFrame([("eth0", 9, ts(2 * day + 100))], "ifname string, seq bigint, ts timestamp"))
+    runs = trk.history_runs(obs, monitors(spark, 1), trk.sweep_schedule(triggers), "sweep", bucket_seconds=600)
+    assert sorted((r.seq, r.old_hwaddr) for r in runs.collect()) == [(1, "(none)"), (2, "(none)"), (3, B)]
+    runs = trk.history_runs(obs, monitors(spark, 30), trk.sweep_schedule(triggers), "sweep", bucket_seconds=600)
+    assert sorted((r.seq, r.old_hwaddr) for r in runs.collect()) == [(1, "(none)"), (2, A), (3, B)]
