@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,18 +148,22 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
 def fit(labelled: DataFrame, max_rows: int = 8000) -> tuple[Model, dict[str, float]]:
     """Train on ``text`` and ``toxic`` of a bounded sample; thresholds by ``lang`` from a fifth held back.
 
-    At most ``max_rows`` labelled rows are used, half of them of each label where
-    there are enough, taken by a hash of their id.  The share of toxic rows is set
-    back to that of all labelled rows in the output's offset.
+    About ``max_rows`` labelled rows are used, half of them of each label where there
+    are enough, taken by a hash of their id.  The share of toxic rows is set back to
+    that of all labelled rows in the output's offset.
     """
     labelled = labelled.filter("toxic in (0, 1)").select("doc_id", "text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("doc_id", F.lit(7))
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not counts:
         return Model(), {}
-    sample = pd.concat([labelled.filter(F.col("toxic") == label).orderBy(order, "text").limit(max_rows // 2).toPandas() for label in counts])
+    # A threshold on the hash, so that only rows of the sample ever reach the driver.
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
+    wanted = F.coalesce(*(F.when(F.col("toxic") == label, F.lit(max_rows / 2 / n * 1_000_000)) for label, n in counts.items()))
+    sample = labelled.filter(chance < wanted).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    if sample.empty:
+        return Model(), {}
     texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy(np.float32)
-    if len(counts) < 2:
+    if len(set(labels)) < 2:
         model = Model()
         model.output[:], model.shift[:] = 0, 4 if labels[0] else -4
         return model, {}
