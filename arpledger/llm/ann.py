@@ -77,7 +77,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
 
     Both have ``vec_id`` and ``embedding`` of one length; a query is not its own
     neighbour.  Returns ``(query_id, rank, vec_id, score)``, ties to the smaller id.  The planes
-    are chosen on ``sample_rows`` vectors at most, but every vector is indexed.  A
+    are chosen on about ``sample_rows`` vectors, but every vector is indexed.  A
     query looks into leaves that hold ``search_share`` times all rows, counted over all
     ``trees``; the trees overlap, so fewer distinct rows are compared.  Distances are
     exact, in double precision.  Leaves with many rows are split over several
@@ -86,7 +86,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
     """
     base = checkpointed(usable_vectors(vectors))
     schema = "query_id long, rank int, vec_id long, score double"
-    sample = base.orderBy(F.xxhash64("vec_id", F.lit(11))).limit(sample_rows).select("embedding").toArrow()
+    # A threshold on the hash, so that only rows of the sample ever reach the driver.
+    share = sample_rows / max(1, base.count())
+    sample = base.filter(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000).orderBy("vec_id").select("embedding").toArrow()
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema)
     shared = vectors.sparkSession.sparkContext.broadcast(Forest(matrix(sample.column(0)), trees, leaves))
