@@ -286,19 +286,28 @@ def rejected_with_claims(frames: DataFrame) -> DataFrame:
     ).dropDuplicates(["ifname", "seq"])
 
 
-def frame_addresses(frames: DataFrame) -> DataFrame:
-    """Canonical text of every address field of each accepted discovery frame."""
+def addressed_frames(frames: DataFrame) -> DataFrame:
+    """Address fields of each accepted discovery frame as canonical text, with its time.
+
+    ``asks`` marks ARP requests and neighbor solicitations, which ask for ``target_ip``.
+    """
     df = accepted_only(decode(frames))
     hx = F.col("_hx")
     v6 = F.col("iptype") == 6
     df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 23, 16)), "_s6", dotted=True)
     df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 39, 16)), "_d6", dotted=True)
     df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 63, 16)), "_t6", dotted=True)
+    asks = F.when(v6, hex_bytes(hx, 55, 1) == "87").otherwise(hex_bytes(hx, 21, 2) == "0001")
     return df.select(
-        "ifname", "seq", "iptype",
+        "ifname", "seq", "ts", "iptype", asks.alias("asks"),
         mac_text(hx, 7).alias("src_mac"),
         mac_text(hx, 1).alias("dst_mac"),
         F.when(v6, F.col("_s6")).otherwise(ipv4_text(hx, 29)).alias("src_ip"),
         F.col("_d6").alias("dst_ip"),
         F.when(v6, F.col("_t6")).otherwise(ipv4_text(hx, 39)).alias("target_ip"),
     ).dropDuplicates(["ifname", "seq"])
+
+
+def frame_addresses(frames: DataFrame) -> DataFrame:
+    """Canonical text of every address field of each accepted discovery frame."""
+    return addressed_frames(frames).drop("ts", "asks")

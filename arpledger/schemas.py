@@ -66,6 +66,7 @@ MONITORS = T.StructType([
 
 TABLES = {
     "frames": FRAMES,
+    "trace_frames": FRAMES,
     "capture_files": CAPTURE_FILES,
     "oui_lines": OUI_LINES,
     "ipmap": IPMAP,
