@@ -18,7 +18,7 @@ from arpledger.config import job_dir, shared_dir
 from arpledger.operators import decode as dec
 from arpledger.operators import enrich
 from arpledger.operators import filters
-from arpledger.operators.history import current_bindings
+from arpledger.operators.history import read_history
 from arpledger.operators.tracking import retention_days
 from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.sources import snapshots
@@ -28,7 +28,6 @@ from arpledger.sources.tables import read_table, table_path
 from arpledger.streaming import tracker
 
 
-
 def _frames(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
     return dec.cut_frames(read_frame_stream(spark, source or table_path(data_dir, "frames"), max_files))
 
@@ -53,8 +52,14 @@ def _track(frames: DataFrame, root: str, days: DataFrame | None = None, seeds: D
     _run(dec.observations_with_duplicates(frames), root, each)
 
 
-def _stored_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bindings(read_table(spark, data_dir, "ipmap"))
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_history(read_table(spark, data_dir, "ipmap"))
+
+
+def _kept_frames(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
+    """Frames of the stream that pass the discovery filter and the scope rules."""
+    return filters.scope_filter(filters.discovery_filter(_frames(spark, data_dir, source, max_files)),
+                                read_table(spark, data_dir, "scope_rules"))
 
 
 def track_bindings(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
@@ -62,7 +67,7 @@ def track_bindings(spark: SparkSession, data_dir: str, run_root: str | None = No
     """Binding events of the frame stream in arrival order, no retention."""
     root = run_root or job_dir(spark, "track")
     _track(_frames(spark, data_dir, source, max_files_per_trigger), root,
-           seeds=_stored_bindings(spark, data_dir) if seed_from_history else None)
+           seeds=_stored_history(spark, data_dir) if seed_from_history else None)
     return tracker.valid_events(spark, root)
 
 
@@ -73,7 +78,7 @@ def expire_bindings(spark: SparkSession, data_dir: str, run_root: str | None = N
     root = run_root or job_dir(spark, "expire")
     frames = frames if frames is not None else _frames(spark, data_dir, source, max_files_per_trigger)
     _track(frames, root, retention_days(read_table(spark, data_dir, "monitors")),
-           _stored_bindings(spark, data_dir) if seed_from_history else None, on_batch)
+           _stored_history(spark, data_dir) if seed_from_history else None, on_batch)
     return tracker.valid_events(spark, root)
 
 
@@ -174,29 +179,36 @@ def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None
 
     Frames pass the discovery filter and scope rules; the rejects of kept
     frames go to their own table; sightings feed the eager-retention tracker,
-    whose events update the history store, the alert outbox and the
-    notification messages of interfaces with notification on.
+    whose events make up the history store (``tracker.history_store`` reads it), the
+    alert outbox and the notification messages of interfaces with notification on.
     """
     root = run_root or job_dir(spark, "watch_stream")
     registry_root = registry_root or f"{root}/registry"
     if not snapshots.complete_versions(spark, registry_root):
         publish_registry(spark, read_table(spark, data_dir, "oui_lines"), registry_root)
-    kept = filters.scope_filter(filters.discovery_filter(_frames(spark, data_dir, source, max_files_per_trigger)),
-                                read_table(spark, data_dir, "scope_rules"))
+    kept = _kept_frames(spark, data_dir, source, max_files_per_trigger)
     rejects = dec.rejected_frames_stream(kept)
     rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/rejects_checkpoint")
           .trigger(availableNow=True).start(f"{root}/rejects"))
     notify = read_table(spark, data_dir, "monitors").where("notify").select("ifname")
-    alert_each = alert_batches(registry_root, read_table(spark, data_dir, "hostnames"), f"{root}/outbox", handler, notify)
-
-    def each(events: DataFrame, batch_id: int) -> None:
-        alert_each(events, batch_id)
-        history_rows = events.where(F.col("kind").isin("new", "changed")).select(
-            "ifname", "iptype", "ipaddr", "hwaddr", F.col("ts").alias("first_seen"), "seq", "utime")
-        history_rows.write.mode("overwrite").parquet(f"{root}/history/runs/batch={batch_id}")
-        refreshes = events.where(F.col("kind") == "refreshed").select("ifname", "iptype", "ipaddr", "hwaddr", "seq", "utime")
-        refreshes.write.mode("overwrite").parquet(f"{root}/history/refreshes/batch={batch_id}")
-
+    each = alert_batches(registry_root, read_table(spark, data_dir, "hostnames"), f"{root}/outbox", handler, notify)
     expire_bindings(spark, data_dir, root, frames=kept, on_batch=each, seed_from_history=seed_from_history)
     run_to_end(rq)
     return delivered_alerts(spark, root).select(*ALERT_COLUMNS)
+
+
+def resume_watch(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
+                 max_files_per_trigger: int | None = None, handler=None, registry_root: str | None = None) -> DataFrame:
+    """The streaming watch started from stored history: addresses already known raise no alert."""
+    return watch_stream(spark, data_dir, run_root, source, max_files_per_trigger, handler, registry_root, seed_from_history=True)
+
+
+def live_history(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored history brought up to date from the frame stream, with refreshes and retention applied.
+
+    While the stream runs, ``tracker.history_store`` reads the same store from the run folder.
+    """
+    root = run_root or job_dir(spark, "live_history")
+    expire_bindings(spark, data_dir, root, frames=_kept_frames(spark, data_dir, source, max_files_per_trigger), seed_from_history=True)
+    return tracker.history_store(spark, root, retention_days(read_table(spark, data_dir, "monitors")))

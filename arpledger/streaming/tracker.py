@@ -16,7 +16,7 @@ retention is forgotten before the sighting takes effect.
 
 Folder layout below ``root``, one subfolder per batch so that a replayed batch
 overwrites its own: ``log`` (sightings, and stored bindings to start from as batch
--1), ``events`` (``redone`` marks those that replace all earlier ones of the
+-1; all history rows to start from are in ``stored``), ``events`` (``redone`` marks those that replace all earlier ones of the
 address) and ``state`` (the binding of each touched address after the batch).
 """
 
@@ -39,6 +39,7 @@ EVENT_COLUMNS = ["ifname", "seq", "ts", "iptype", "ipaddr", "kind", "hwaddr", "o
 ROW = "ifname string, iptype int, ipaddr string, ord int, seq bigint, hwaddr string, ts timestamp, utime bigint, max_seq bigint"
 OUTPUT = ("ifname string, seq bigint, ts timestamp, iptype int, ipaddr string, kind string, hwaddr string, "
           "old_hwaddr string, utime bigint, max_seq bigint, redone boolean")
+STORED = "ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, utime bigint"
 # Width of the seq ranges that are thinned apart, so that a busy address is spread over tasks.
 THIN_SEQS = 100_000
 
@@ -107,11 +108,18 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return df.astype({"seq": "Int64", "utime": "int64", "max_seq": "int64"})
 
 
-def seed_log(bindings: DataFrame, root: str) -> None:
-    """Start from stored current bindings (KEY, hwaddr, first_seen, utime); a restart keeps what is there."""
-    if not path_exists(bindings.sparkSession, f"{root}/log/batch=-1/_SUCCESS"):
-        bindings.select(*KEY, F.lit(0).alias("ord"), F.lit(-1).cast("long").alias("seq"), "hwaddr", F.col("first_seen").alias("ts"), "utime",
-                        F.lit(-1).cast("long").alias("max_seq")).write.mode("overwrite").parquet(f"{root}/log/batch=-1")
+def seed_log(history: DataFrame, root: str) -> None:
+    """Start from stored history rows (KEY, hwaddr, first_seen, utime); a restart keeps what is there.
+
+    Of rows that began at the same time, the greater MAC is current, then the later update.
+    """
+    spark = history.sparkSession
+    if not path_exists(spark, f"{root}/log/batch=-1/_SUCCESS"):
+        history.select(*KEY, "hwaddr", "first_seen", "utime").distinct().write.mode("overwrite").parquet(f"{root}/stored")
+        best = spark.read.schema(STORED).parquet(f"{root}/stored").groupBy(*KEY).agg(F.max(F.struct("first_seen", "hwaddr", "utime")).alias("b"))
+        before = F.lit(-1).cast("long")
+        best.select(*KEY, F.lit(0).alias("ord"), before.alias("seq"), "b.hwaddr", F.col("b.first_seen").alias("ts"), "b.utime",
+                    before.alias("max_seq")).write.mode("overwrite").parquet(f"{root}/log/batch=-1")
 
 
 def apply_batch(sightings: DataFrame, batch_id: int, root: str, days: DataFrame | None = None) -> DataFrame:
@@ -170,3 +178,33 @@ def valid_events(spark: SparkSession, root: str) -> DataFrame:
     redone = found.where("redone").groupBy(*KEY).agg(F.max("batch").alias("_since"))
     kept = found.join(redone, KEY, "left").where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
     return kept.where("kind != 'current'").select(*EVENT_COLUMNS)
+
+
+def history_store(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
+    """The history after all batches so far: KEY, hwaddr, first_seen, seq (null for stored rows) and utime.
+
+    Readers can call this while the stream runs.  Stored rows and events are
+    merged as they are read: a ``new`` event ends all earlier rows of its address, and a
+    refresh moves the last update of the row that was current then.  Rows out of retention at
+    the interface's last sighting are left out; ``days`` is (ifname, days).
+    """
+    opens = F.col("kind") != "refreshed"
+    rows = valid_events(spark, root).select(
+        *KEY, F.col("seq").alias("at"), "kind", "utime",
+        F.when(opens, F.struct(F.col("ts").alias("first_seen"), "seq", "hwaddr", "utime")).alias("row"))
+    if path_exists(spark, f"{root}/stored"):
+        before = F.lit(-1).cast("long")
+        rows = rows.unionByName(spark.read.schema(STORED).parquet(f"{root}/stored").select(
+            *KEY, before.alias("at"), F.lit("stored").alias("kind"), "utime",
+            F.struct("first_seen", before.alias("seq"), "hwaddr", "utime").alias("row")))
+    address = Window.partitionBy(*KEY)
+    rows = rows.withColumn("since", F.max(F.when(F.col("kind") == "new", F.col("at"))).over(address)).where(
+        F.col("since").isNull() | (F.col("at") >= F.col("since")))
+    current = F.max("row").over(address.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = rows.withColumn("current", current).groupBy(*KEY, F.when(opens, F.col("row")).otherwise(F.col("current")).alias("r")).agg(
+        F.max("utime").alias("utime"))
+    last = _read(spark, f"{root}/log", ROW).where("ord = 1").groupBy("ifname").agg(epoch_seconds(F.max("ts")).alias("last"))
+    held = held.join(last.join(days, "ifname", "left"), "ifname", "left")
+    kept = F.col("utime") > F.col("last") - F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)) * SECONDS_PER_DAY
+    return held.where(F.col("last").isNull() | kept).select(
+        *KEY, "r.hwaddr", "r.first_seen", F.when(F.col("r.seq") >= 0, F.col("r.seq")).alias("seq"), "utime")

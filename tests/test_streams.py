@@ -84,3 +84,39 @@ def test_alerts_with_retention_do_not_depend_on_batches(spark, landings, tmp_pat
     found = streams.stream_alerts(spark, folder, str(tmp_path / "run"), str(into), max_files_per_trigger=1).collect()
     assert sorted((r.ifname, r.seq, r.new_hwaddr, r.old_hwaddr) for r in found) == sorted(
         (i, q, h, o) for i, q, k, h, o, _ in events if k != "refreshed")
+
+
+def history_model(frames, stored, days):
+    """Events and the history store, one sighting at a time; rows are [first_seen, seq, hwaddr, utime]."""
+    held, events, last = {}, set(), {}
+    for key, row in stored:
+        held.setdefault(key, []).append(list(row))
+    for r in sorted(decode.observations(frames).withColumn("us", F.unix_micros("ts")).collect(), key=lambda r: (r.ifname, r.seq)):
+        key, s, keep = (r.ifname, r.iptype, r.ipaddr), r.us // 1_000_000, days.get(r.ifname, 30) * 86400
+        last[r.ifname] = max(s, last.get(r.ifname, 0))
+        rows = held.setdefault(key, [])
+        if rows and max(rows)[3] <= s - keep:
+            rows.clear()
+        cur = max(rows, default=None)
+        if cur and cur[2] == r.hwaddr:
+            cur[3] = s if s >= cur[3] + 28800 else cur[3]
+        else:
+            events.add((r.ifname, r.seq, r.hwaddr, cur[2] if cur else "(none)"))
+            rows.append([r.us, r.seq, r.hwaddr, s])
+    return events, sorted((*k, *row) for k, rows in held.items() for row in rows
+                          if k[0] not in last or row[3] > last[k[0]] - days.get(k[0], 30) * 86400)
+
+
+def test_watch_and_store_start_from_history(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    days = {r.ifname: r.delete_days or 30 for r in read_table(spark, folder, "monitors").collect()}
+    frames = streams.filters.scope_filter(streams.filters.discovery_filter(decode.cut_frames(read_table(spark, folder, "frames"))),
+                                          read_table(spark, folder, "scope_rules"))
+    stored = {((r.ifname, r.iptype, r.ipaddr), (r.sec * 1_000_000 + r.usec, -1, r.hwaddr, r.utime)) for r in read_table(spark, folder, "ipmap").collect()}
+    events, rows = history_model(frames, stored, days)
+    source = str(tmp_path / "landing")
+    spark.read.parquet(f"{folder}/frames.parquet").repartition(2).write.parquet(source)
+    store = streams.live_history(spark, folder, str(tmp_path / "run"), source, 1).withColumn("us", F.unix_micros("first_seen"))
+    assert sorted((r.ifname, r.iptype, r.ipaddr, r.us, -1 if r.seq is None else r.seq, r.hwaddr, r.utime) for r in store.collect()) == rows
+    alerts = streams.resume_watch(spark, folder, source=source)
+    assert {(r.ifname, r.seq, r.new_hwaddr, r.old_hwaddr) for r in alerts.collect()} == events
