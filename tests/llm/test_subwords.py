@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpledger.llm import lm, pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-TEXTS = ["The quick brown fox", "the  quick\n\nbrown\tfox ", "", None, " ", "naïve 日本語 🙂 x", "a" * 300, "The The the", "Grüße, Welt!"]
+TEXTS = ["The quick brown fox", "the  quick\n\nbrown\tfox ", "", None, " ", "naïve 日本語 🙂 x", "a" * 300, "The The the", "Grüße, Welt!", "a▁b ▁ c", "x=1.5;\u2003(y)  "]
 
 
 def test_encoding_decodes_to_the_same_text(frame):
@@ -20,7 +20,7 @@ def test_encoding_decodes_to_the_same_text(frame):
 def test_segmentation_has_the_greatest_weight(frame):
     table = {p: w for p, _, w in pieces.pieces(PATH)}
     ids = {i: w for _, i, w in pieces.pieces(PATH)}
-    words = ["▁international", "▁x", "▁unbelievably", "▁日本", "▁thsterenonly", "▁aaaaaaa"]
+    words = [" international", " x", " unbelievably", " 日本", " thsterenonly", " aaaaaaa"]
 
     @cache
     def best(text):
@@ -29,6 +29,15 @@ def test_segmentation_has_the_greatest_weight(frame):
         assert sum(ids[i] for i in r.ids) == pytest.approx(best(r.word)), r.word
 
 
+def test_cutting_words_loses_no_piece():
+    for word in (" e.g.", " don't", " 2024-05-01,", " (naïve)...", " a\nb"):
+        parts = [p.decode() for p in pieces.fragments(PATH)[word]]
+        assert "".join(parts) == word
+        ends = {sum(map(len, parts[:n])) for n in range(1, len(parts))}
+        table = {p for p, _, _ in pieces.pieces(PATH)}
+        assert not any(word[i:j] in table for end in ends for i in range(end) for j in range(end + 1, len(word) + 1))
+
+
 def test_likelihood_sums_over_all_segmentations():
     weights = {"▁": math.log(0.2), "▁a": math.log(0.3), "a": math.log(0.1), "b": math.log(0.15), "ab": math.log(0.05), "<0xC3>": -5.0, "<0xA9>": -6.0}
 
