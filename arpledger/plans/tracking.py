@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpledger.operators import decode as dec
@@ -23,8 +23,8 @@ def sightings(spark: SparkSession, data_dir: str, frames: DataFrame | None = Non
     return dec.observations_with_duplicates(frames).checkpoint()
 
 
-def decoded_frames(frames: DataFrame) -> DataFrame:
-    """Decode the frames once into narrow rows, written to the shared checkpoint folder.
+def decode_once(frames: DataFrame) -> DataFrame:
+    """Decode frames into narrow rows, for jobs that write them before reading them several times.
 
     Carries what the tracking jobs need from each frame: the sighting (if
     accepted), the refusal reason, and whether the frame can run a retention
@@ -33,7 +33,12 @@ def decoded_frames(frames: DataFrame) -> DataFrame:
     df = frames.withColumn("_disc", filters.discovery_predicate(F.col("frame"), F.col("caplen")))
     d = dec.decode(df)
     return d.select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr", "reason", "eth_src", "missing_bytes",
-                    (F.col("_disc") & F.col("eth_reason").isNull()).alias("sweeps"), "_task").checkpoint()
+                    (F.col("_disc") & F.col("eth_reason").isNull()).alias("sweeps"), "_task")
+
+
+def decoded_frames(frames: DataFrame) -> DataFrame:
+    """Frames decoded once and written to the shared checkpoint folder."""
+    return decode_once(frames).checkpoint()
 
 
 def sightings_of(decoded: DataFrame) -> DataFrame:
@@ -69,99 +74,3 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_history_eager(spark: SparkSession, data_dir: str) -> DataFrame:
     return trk.build_history_eager(sightings(spark, data_dir), read_table(spark, data_dir, "monitors"))
-
-
-def backfill_history(spark: SparkSession, data_dir: str, run_root: str | None = None,
-                     stop_after: int | None = None) -> DataFrame:
-    """Build history day by day, carrying state, with the result of one pass over all frames.
-
-    Each UTC day of frames is one slice.  A slice reads the frames of its day
-    only, continues the open run of every address (its MAC and last-update
-    time) and the interface's last sweep, and writes three tables under the
-    run folder: its runs (closed or still open), and the carried state (open
-    runs and last sweeps).  A slice is complete once the carried state is
-    committed; a rerun with the same ``run_root`` skips complete slices and
-    resumes from the first incomplete one.  ``stop_after`` ends the job after that many new slices
-    (to stop a long backfill early and resume it later).
-    """
-    import datetime as dt
-
-    from arpledger.config import job_dir
-    from arpledger.functions.timeutil import utc_date
-    from arpledger.sources import snapshots
-
-    root = run_root or job_dir(spark, "backfill")
-    monitors = read_table(spark, data_dir, "monitors")
-    # Decode once: sightings and sweep triggers partitioned by UTC day, so each
-    # slice reads only its own day.
-    if not snapshots.path_exists(spark, f"{root}/triggers/_SUCCESS"):
-        frames = landed_frames(spark, data_dir)
-        day_col = utc_date(F.col("ts")).cast("string").alias("day")
-        dec.observations_with_duplicates(frames).select("*", day_col).write.mode("overwrite").partitionBy(
-            "day").parquet(f"{root}/sightings")
-        sweep_triggers(frames).select("*", day_col).write.mode("overwrite").partitionBy("day").parquet(f"{root}/triggers")
-    all_obs = spark.read.parquet(f"{root}/sightings")
-    all_triggers = spark.read.parquet(f"{root}/triggers")
-    days = [r.day if isinstance(r.day, dt.date) else dt.date.fromisoformat(r.day) for r in all_triggers.select("day").union(all_obs.select("day"))
-            .distinct().orderBy("day").collect()]
-    state_schema = "ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, seq bigint, utime bigint"
-    sweep_schema = "ifname string, sweep_sec bigint, ts timestamp, seq bigint"
-    state = spark.createDataFrame([], state_schema)
-    last_sweeps = spark.createDataFrame([], sweep_schema)
-    done_new = 0
-    carry_schema = ("kind string, ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, "
-                    "seq bigint, utime bigint, sweep_sec bigint")
-
-    def read_carry(tag):
-        carry = spark.read.schema(carry_schema).parquet(f"{root}/carry/day={tag}")
-        return (carry.where(F.col("kind") == "open").select(*state.columns),
-                carry.where(F.col("kind") == "sweep").select("ifname", "sweep_sec", F.col("first_seen").alias("ts"), "seq"))
-
-    for day in days:
-        tag = day.isoformat()
-        # The carried state's commit marker also marks the slice complete.
-        if snapshots.path_exists(spark, f"{root}/carry/day={tag}/_SUCCESS"):
-            state, last_sweeps = read_carry(tag)
-            continue
-        if stop_after is not None and done_new >= stop_after:
-            break
-        triggers = all_triggers.where(F.col("day") == F.lit(day)).drop("day")
-        new_sweeps = trk.sweep_schedule(triggers, seeds=last_sweeps).select("ifname", "sweep_sec", "ts", "seq")
-        new_sweeps = new_sweeps.checkpoint()
-        sweeps = last_sweeps.unionByName(new_sweeps).withColumn(
-            "sweep_no", F.row_number().over(Window.partitionBy("ifname").orderBy("sweep_sec")))
-        seeds = state.select(*trk.KEY, "hwaddr", F.col("utime").alias("u"))
-        obs = all_obs.where(F.col("day") == F.lit(day)).drop("day")
-        runs = trk.history_runs(obs, monitors, sweeps, "sweep", seeds=seeds)
-        # Continued runs keep the first sighting and seq they were opened with.
-        carried = state.select(*trk.KEY, F.col("first_seen").alias("_fs"), F.col("seq").alias("_sq"))
-        runs = runs.join(carried, trk.KEY, "left").select(
-            *trk.KEY, "hwaddr",
-            F.when(F.col("_ord") == 0, F.col("_fs")).otherwise(F.col("first_seen")).alias("first_seen"),
-            F.when(F.col("_ord") == 0, F.col("_sq")).otherwise(F.col("seq")).alias("seq"),
-            "utime", "_ord")
-        last = Window.partitionBy(*trk.KEY).orderBy(F.col("_ord").desc(), F.col("first_seen").desc(), F.col("seq").desc())
-        ranked = runs.withColumn("open", F.row_number().over(last) == 1).drop("_ord")
-        ranked.write.mode("overwrite").parquet(f"{root}/slices/day={tag}")
-        ranked = spark.read.parquet(f"{root}/slices/day={tag}")
-        opened = ranked.where("open").select(*trk.KEY, "hwaddr", "first_seen", "seq", "utime")
-        state = state.join(opened.select(*trk.KEY), trk.KEY, "left_anti").unionByName(opened)
-        keep = last_sweeps.join(new_sweeps.select("ifname").distinct(), "ifname", "left_anti")
-        newest = new_sweeps.withColumn("_r", F.row_number().over(
-            Window.partitionBy("ifname").orderBy(F.col("sweep_sec").desc()))).where("_r = 1").drop("_r")
-        last_sweeps = keep.unionByName(newest)
-        carry = state.select(F.lit("open").alias("kind"), *state.columns, F.lit(None).cast("long").alias("sweep_sec")) \
-            .unionByName(last_sweeps.select(
-                F.lit("sweep").alias("kind"), "ifname", F.lit(None).cast("int").alias("iptype"),
-                F.lit(None).cast("string").alias("ipaddr"), F.lit(None).cast("string").alias("hwaddr"),
-                F.col("ts").alias("first_seen"), "seq", F.lit(None).cast("long").alias("utime"), "sweep_sec"))
-        carry.write.mode("overwrite").parquet(f"{root}/carry/day={tag}")
-        state, last_sweeps = read_carry(tag)
-        done_new += 1
-    rows = state
-    if days:
-        slices = spark.read.schema(state_schema + ", open boolean").parquet(f"{root}/slices")
-        rows = slices.where(~F.col("open")).select(*state.columns).unionByName(state)
-    ref = trk.with_days(rows.join(last_sweeps.select("ifname", F.col("sweep_sec").alias("_L")), "ifname", "left"), monitors)
-    survives = F.coalesce(F.col("utime") > F.col("_L") - F.col("days") * 86400, F.lit(True))
-    return ref.select(*trk.KEY, "hwaddr", "first_seen", "seq", "utime", survives.alias("survives"))
