@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from bisect import bisect_right
+from collections import Counter, defaultdict, deque
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,42 +49,67 @@ def token_frequency(docs: DataFrame, tokens: set[bytes]) -> dict[bytes, int]:
 class NoticeIndex:
     """Notices as word sets in order of global frequency, rarest first.
 
-    A block holds enough of a notice only if it has one of the words in the
+    A block is a run of consecutive words, whatever lines they stand on.  It is
+    ``1 / threshold`` times as long as the notice, which leaves room for foreign words
+    in between.  It holds enough of a notice only if it has one of the words in the
     notice's prefix: with ``need`` words required, the first ``size - need + 1``.
     """
 
     def __init__(self, notices: dict[str, str], frequency: dict[bytes, int], threshold: float):
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.sets = []
+        self.prefixes: dict[bytes, list[int]] = defaultdict(list)
+        self.notices = []
         for number, (text, label) in enumerate(notices.items()):
-            ordered = sorted(set(plain_words(text)), key=lambda w: (frequency.get(w, 0), w))
+            words = plain_words(text)
+            ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
             need = math.ceil(threshold * len(ordered) - 1e-9)
-            self.sets.append((label, frozenset(ordered), need))
-            for position, word in enumerate(ordered[:len(ordered) - need + 1]):
-                self.prefixes[word].append((number, position))
-
-    def matches(self, block: set[bytes]):
-        """Label and containment of every notice that the block holds enough of."""
-        tried = set()
-        for word in self.prefixes.keys() & block:
-            for number, position in self.prefixes[word]:
-                label, notice, need = self.sets[number]
-                # Length, then position: a match that starts here leaves at most this many words.
-                if number in tried or len(block) < need:
+            self.notices.append((label, frozenset(ordered), need, math.ceil(len(words) / threshold - 1e-9)))
+            for word in ordered[:len(ordered) - need + 1]:
+                self.prefixes[word].append(number)
+
+    def matches(self, words: list[bytes]) -> list[tuple[int, str, float]]:
+        """First word, label and containment of every place that holds enough of a notice.
+
+        Of places of one notice that overlap, the fullest counts, then the earliest.
+        """
+        opened, out = defaultdict(list), []
+        for at, word in enumerate(words):
+            if word in self.prefixes:
+                for number in self.prefixes[word]:
+                    opened[number].append(at)
+        for number, openings in opened.items():
+            label, notice, need, length = self.notices[number]
+            taken = set()
+            for missing, first, last in sorted(self._places(words, openings, notice, need, length)):
+                if taken.isdisjoint(range(first, last + 1)):
+                    taken.update(range(first, last + 1))
+                    out.append((first, label, 1 - missing / len(notice)))
+        return sorted(out)
+
+    @staticmethod
+    def _places(words: list[bytes], openings: list[int], notice: frozenset[bytes], need: int, length: int):
+        """Missing words, first and last word of each block around ``openings`` that holds enough."""
+        held, counts, done = deque(), Counter(), 0
+        for opening in openings:
+            for at in range(max(done, opening - length + 1), min(len(words), opening + length)):
+                if words[at] not in notice:
                     continue
-                if len(notice) - position < need:
-                    continue
-                tried.add(number)
-                common = len(notice & block)
-                if common >= need:
-                    yield label, common / len(notice)
+                held.append(at)
+                counts[words[at]] += 1
+                while at - held[0] >= length or counts[words[held[0]]] > 1:
+                    gone = words[held.popleft()]
+                    counts[gone] -= 1
+                    if not counts[gone]:
+                        del counts[gone]
+                if len(counts) >= need:
+                    yield len(notice) - len(counts), held[0], at
+            done = opening + length
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, threshold: float = 0.8) -> DataFrame:
     """Label documents by the phrases and notices in their whole text.
 
-    ``notices`` lists every line that holds at least ``threshold`` of a notice's
-    distinct words; ``n_base`` counts the places of ``PHRASES`` and ``first_word`` and
+    ``notices`` lists every place that holds at least ``threshold`` of a notice's
+    distinct words close together, also across line ends, and the line (from 0) it begins on; ``n_base`` counts the places of ``PHRASES`` and ``first_word`` and
     ``last_word`` give their smallest and largest start (words from 0).  ``score`` is 1
     with a phrase, else the largest containment found, else 0.  Null text is
     empty; every row of ``docs`` gives one row, repeated or without id as it is.
@@ -105,11 +132,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, thresh
                         starts.append(joined.count(b" ", 0, at))
                         base.add(label)
                         at = joined.find(phrase, at + 1)
-                found = []
-                if not index.prefixes.keys().isdisjoint(words):
-                    for number, line in enumerate((text or "").split("\n")):
-                        found += [{"label": label, "line": number, "containment": part}
-                                  for label, part in index.matches(set(plain_words(line)))]
+                found = index.matches(words)
+                if found:
+                    ends = list(accumulate(len(plain_words(line)) for line in text.split("\n")))
+                    found = [{"label": label, "line": bisect_right(ends, first), "containment": part} for first, label, part in found]
                 out.append({"doc_id": doc_id, "n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None),
                             "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
                             "labels": ",".join(sorted(base | {m["label"] for m in found})),
