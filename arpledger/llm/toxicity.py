@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -132,33 +133,38 @@ def train(texts: list[str], labels: np.ndarray, updates: int = 1600, batch: int
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1, in the middle of the gap it falls into; 0.5 without both labels."""
+def calibrate(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> float:
+    """The threshold with the best F1, in the middle of the gap it falls into; 0.5 without both labels.
+
+    Each score counts ``weights`` times, once if there are none.
+    """
     if len(set(labels)) < 2:
         return 0.5
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    last = int(f1.argmax())
-    following = scores[order[last + 1]] if last + 1 < len(order) else 0.0
-    low, high = sorted((float(following), float(scores[order[last]])))
+    weights = np.ones(len(scores)) if weights is None else weights
+    levels, at = np.unique(-scores, return_inverse=True)
+    hits, flagged = np.cumsum(np.bincount(at, weights * labels)), np.cumsum(np.bincount(at, weights))
+    last = int((2 * hits / (flagged + hits[-1])).argmax())
+    low, high = -float(levels[last + 1]) if last + 1 < len(levels) else 0.0, -float(levels[last])
     return 0.5 if low < 0.5 <= high else (low + high) / 2
 
 
 def fit(labelled: DataFrame, max_rows: int = 8000) -> tuple[Model, dict[str, float]]:
-    """Train on ``text`` and ``toxic`` of a bounded sample; thresholds by ``lang`` from a fifth held back.
+    """Train on ``text`` and ``toxic`` of a bounded sample; thresholds by ``lang`` from all other rows.
 
-    About ``max_rows`` labelled rows are used, half of them of each label where there
-    are enough, taken by a hash of their id.  The share of toxic rows is set back to
-    that of all labelled rows in the output's offset.
+    About ``max_rows`` labelled rows are trained on, half of them of each label where there
+    are enough and at most four fifths of a label, taken by a hash of their id.  The share of
+    toxic rows is set back to that of all labelled rows in the output's offset.
     """
     labelled = labelled.filter("toxic in (0, 1)").select("doc_id", "text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if not counts:
+    totals = {(r.lang, r.toxic): r["count"] for r in labelled.groupBy("lang", "toxic").count().collect()}  # two rows a language at most
+    if not totals:
         return Model(), {}
+    counts = Counter()
+    for (_, label), n in totals.items():
+        counts[label] += n
     # A threshold on the hash, so that only rows of the sample ever reach the driver.
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
-    wanted = F.coalesce(*(F.when(F.col("toxic") == label, F.lit(max_rows / 2 / n * 1_000_000)) for label, n in counts.items()))
+    wanted = F.coalesce(*(F.when(F.col("toxic") == label, F.lit(min(0.8, max_rows / 2 / n) * 1_000_000)) for label, n in counts.items()))
     sample = labelled.filter(chance < wanted).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     if sample.empty:
         return Model(), {}
@@ -167,12 +173,37 @@ def fit(labelled: DataFrame, max_rows: int = 8000) -> tuple[Model, dict[str, flo
         model = Model()
         model.output[:], model.shift[:] = 0, 4 if labels[0] else -4
         return model, {}
-    back = np.arange(len(sample)) % 5 == 0
-    model = train([t for t, b in zip(texts, back, strict=True) if not b], labels[~back])
+    model = train(texts, labels)
     model.shift += np.log(counts[1] / counts[0]) - np.log(labels.sum() / (len(labels) - labels.sum()))
-    scores = np.array(score_texts(model, [t for t, b in zip(texts, back, strict=True) if b]))
-    langs = sample["lang"].to_numpy()[back]
-    return model, {lang: calibrate(scores[langs == lang], labels[back][langs == lang].astype(int)) for lang in set(langs) if lang}
+    return model, best_thresholds(labelled.filter(chance >= wanted), model, totals)
+
+
+def best_thresholds(labelled: DataFrame, model: Model, totals: dict[tuple[str | None, int], int]) -> dict[str, float]:
+    """The threshold with the best F1 of each language, from the scores of all rows of ``labelled``.
+
+    ``totals`` has the rows by language and label that the rows here stand for; training takes
+    more of one label than of the other, which would shift the threshold.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches):
+        for batch, scores in scored(batches, shared.value):
+            inside = np.clip(scores, 1e-12, 1 - 1e-12)
+            level = np.round(np.log(inside / (1 - inside)) * 50).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(level)], ["lang", "toxic", "level"])
+
+    columns = labelled.filter("lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"), "toxic")
+    found = columns.mapInArrow(count, "lang string, toxic int, level long").groupBy("lang", "toxic", "level").count()
+    by_lang = defaultdict(list)
+    for r in found.collect():  # some thousand levels a language at most
+        by_lang[r.lang].append((r.level, r.toxic, r["count"]))
+    thresholds = {}
+    for lang, rows in by_lang.items():
+        levels, labels, weights = np.array(rows).T
+        seen = np.bincount(labels, weights, 2)
+        share = np.array([totals[lang, label] / seen[label] if seen[label] else 0 for label in (0, 1)])
+        thresholds[lang] = calibrate(sigmoid(levels / 50), labels, weights * share[labels])
+    return thresholds
 
 
 def score_texts(model: Model, texts: list[str | None], words: Words | None = None, cache: dict | None = None) -> list[float]:
@@ -192,6 +223,19 @@ def score_texts(model: Model, texts: list[str | None], words: Words | None = Non
     return out
 
 
+def scored(batches, model: Model):
+    """Each Arrow batch with the scores of its ``text``."""
+    words, cache = Words(), {}
+    for batch in batches:
+        scores = []
+        texts = batch.column("text").to_pylist()
+        for start in range(0, len(texts), 64):
+            if len(words.rows) > 200_000:
+                words, cache = Words(), {}
+            scores += score_texts(model, texts[start:start + 64], words, cache)
+        yield batch, np.array(scores, np.float64)
+
+
 def flag_toxic(docs: DataFrame, model: Model, thresholds: dict[str, float]) -> DataFrame:
     """Score whole texts and compare them with the threshold of their language (0.5 if unknown).
 
@@ -201,17 +245,9 @@ def flag_toxic(docs: DataFrame, model: Model, thresholds: dict[str, float]) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        words, cache = Words(), {}
-        for batch in batches:
-            scores = []
-            texts = batch.column("text").to_pylist()
-            for start in range(0, len(texts), 64):
-                if len(words.rows) > 200_000:
-                    words, cache = Words(), {}
-                scores += score_texts(shared.value, texts[start:start + 64], words, cache)
+        for batch, scores in scored(batches, shared.value):
             limits = np.array([thresholds.get(lang, 0.5) for lang in batch.column("lang").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(np.array(scores) >= limits)],
-                                             ["doc_id", "score", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(scores >= limits)], ["doc_id", "score", "toxic"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(
         score, "doc_id long, score double, toxic boolean")
 
