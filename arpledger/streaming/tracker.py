@@ -52,14 +52,21 @@ def _read(spark: SparkSession, path: str, schema: str, before: int | None = None
 
 
 def thinned(rows: DataFrame) -> DataFrame:
-    """Drop sightings that cannot matter: same MAC as the one before and not later in time.
+    """Drop sightings that cannot matter: the MAC before is the same, surely current, and was seen no earlier.
 
-    The last sighting of each range stays, so that the state knows how far it reaches.
+    A MAC is surely current after a sighting that no earlier one, nor the binding held before,
+    is later than.  The last sighting of each range stays, so that the state knows how far it
+    reaches.  ``days`` is the retention; below one day every sighting can matter.
     """
-    w = Window.partitionBy(*KEY, "ord", F.floor(F.col("seq") / THIN_SEQS)).orderBy("seq")
+    part = F.when(F.col("ord") == 0, F.lit(-1)).otherwise(F.floor(F.col("seq") / THIN_SEQS)).cast("long")
+    rows = rows.withColumn("_part", part)
+    earlier = Window.partitionBy(*KEY).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = rows.groupBy(*KEY, "_part").agg(F.max("ts").alias("_peak")).withColumn("_peak", F.max("_peak").over(earlier))
+    w = Window.partitionBy(*KEY, "_part").orderBy("seq")
     s = epoch_seconds(F.col("ts"))
-    idle = (F.lag("hwaddr").over(w) == F.col("hwaddr")) & (F.lag(s).over(w) >= s) & F.lead("seq").over(w).isNotNull()
-    return rows.withColumn("_idle", F.coalesce(idle, F.lit(False))).where("ord = 0 or not _idle").drop("_idle")
+    rows = rows.join(peaks, [*KEY, "_part"]).withColumn("_latest", F.col("ts") >= F.greatest("_peak", F.max("ts").over(w)))
+    idle = (F.lag("hwaddr").over(w) == F.col("hwaddr")) & F.lag("_latest").over(w) & (F.lag(s).over(w) >= s) & F.lead("seq").over(w).isNotNull()
+    return rows.withColumn("_idle", F.coalesce(idle, F.lit(False))).where("ord = 0 or days < 1 or not _idle").drop("_idle", "_part", "_peak", "_latest")
 
 
 def _fold(batches: Iterator[pd.DataFrame], retention: bool) -> Iterator[pd.DataFrame]:
@@ -152,9 +159,8 @@ def apply_batch(sightings: DataFrame, batch_id: int, root: str, days: DataFrame
         rows = rows.unionByName(earlier.drop("batch").join(plan.where("redone").drop("_go_on"), KEY))
         if states is not None:
             rows = rows.unionByName(states.join(plan.where("_go_on").drop("_go_on"), KEY))
-    rows = thinned(rows)
     rows = rows.join(days, "ifname", "left") if days is not None else rows.withColumn("days", F.lit(None).cast("int"))
-    rows = rows.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)))
+    rows = thinned(rows.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS))))
     retention = days is not None
     found = rows.repartition(*KEY).sortWithinPartitions(*KEY, "ord", "seq").mapInPandas(lambda it: _fold(it, retention), OUTPUT)
     found.write.mode("overwrite").parquet(f"{root}/events/batch={batch_id}")

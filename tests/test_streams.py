@@ -1,6 +1,8 @@
 """Streaming jobs give the same result however the frames land."""
 
+import random
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from arpledger.operators import decode
 from arpledger.plans import streams
 from arpledger.sources.tables import read_table
+from arpledger.streaming import tracker
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +123,39 @@ def test_watch_and_store_start_from_history(spark, data_root, tmp_path):
     assert sorted((r.ifname, r.iptype, r.ipaddr, r.us, -1 if r.seq is None else r.seq, r.hwaddr, r.utime) for r in store.collect()) == rows
     alerts = streams.resume_watch(spark, folder, source=source)
     assert {(r.ifname, r.seq, r.new_hwaddr, r.old_hwaddr) for r in alerts.collect()} == events
+
+
+def sighting_events(sightings):
+    """The rules on ``(ipaddr, seq, hwaddr, ts)``, one sighting at a time."""
+    current, events = {}, []
+    for address, seq, mac, ts in sorted(sightings, key=lambda r: r[1]):
+        cur, s = current.get(address), ts.replace(microsecond=0)
+        if cur is None:
+            events.append((seq, "new", mac, "(none)"))
+            current[address] = [ts, seq, mac, s]
+        elif cur[2] == mac:
+            if s >= cur[3] + timedelta(hours=8):
+                cur[3] = s
+                events.append((seq, "refreshed", mac, mac))
+        else:
+            events.append((seq, "changed", mac, cur[2]))
+            current[address] = max(cur, [ts, seq, mac, s])
+    return events
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_late_sightings_around_a_change_all_count(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(tracker, "THIN_SEQS", 40)
+    noon = datetime(2024, 5, 1, 12)
+    late = [("A", 0), ("B", -3600), ("B", -3660), ("A", 60)]
+    close = [("A", 0.5), ("B", 0.2), ("B", 0.7), ("B", 0.8), ("A", 0.6)]
+    rng = random.Random(1)
+    mixed = [(rng.choice("AAAB") if i % 50 > 30 else "A", rng.choice([i, i, i - 5, i + 0.25, i * 900])) for i in range(300)]
+    rows = [(name, mac, noon + timedelta(seconds=at)) for name, seen in (("late", late), ("close", close), ("mixed", mixed)) for mac, at in seen]
+    rows = [(name, seq, mac, ts) for seq, (name, mac, ts) in enumerate(rows)]
+    for batch in range(batches):
+        landed = spark.createDataFrame([("eth0", seq, ts, 4, name, mac) for name, seq, mac, ts in rows if seq * batches // len(rows) == batch],
+                                       "ifname string, seq long, ts timestamp, iptype int, ipaddr string, hwaddr string")
+        tracker.apply_batch(landed, batch, str(tmp_path))
+    found = tracker.valid_events(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.kind, r.hwaddr, r.old_hwaddr) for r in found] == sighting_events(rows)
