@@ -71,24 +71,33 @@ class Forest:
         return found
 
 
+def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
+    """``(ids, embedding)``: each distinct vector once, with the ``copies`` smallest ids that have it."""
+    rank = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("rank", rank).filter(F.col("rank") <= copies).groupBy("embedding").agg(
+        F.sort_array(F.collect_set("vec_id")).alias("ids")).select("ids", "embedding")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 4, leaves: int = 64, search_share: float = 1.2,
                        sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries`` by Euclidean distance.
 
     Both have ``vec_id`` and ``embedding`` of one length; a query is not its own
     neighbour.  Returns ``(query_id, rank, vec_id, score)``, ties to the smaller id.  The planes
-    are chosen on about ``sample_rows`` vectors, but every vector is indexed.  A
-    query looks into leaves that hold ``search_share`` times all rows, counted over all
-    ``trees``; the trees overlap, so fewer distinct rows are compared.  Distances are
+    are chosen on about ``sample_rows`` vectors, but every vector is indexed, equal ones
+    as one with as many ids as a result can need.  A query looks into leaves that hold
+    ``search_share`` times all distinct vectors, counted over all ``trees``; the trees overlap,
+    so fewer are compared.  Distances are
     exact, in double precision.  Leaves with many rows are split over several
     tasks, and each task returns the ``k`` nearest it saw.  Null, zero and
     non-finite vectors take no part; of repeated ids the nearest row counts.
     """
-    base = checkpointed(usable_vectors(vectors))
+    base = checkpointed(distinct_vectors(usable_vectors(vectors), k + 1))
     schema = "query_id long, rank int, vec_id long, score double"
     # A threshold on the hash, so that only rows of the sample ever reach the driver.
     share = sample_rows / max(1, base.count())
-    sample = base.filter(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000).orderBy("vec_id").select("embedding").toArrow()
+    first = F.col("ids")[0]
+    sample = base.filter(F.pmod(F.xxhash64(first, F.lit(11)), F.lit(1_000_000)) < share * 1_000_000).orderBy(first, "embedding").select("embedding").toArrow()
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema)
     shared = vectors.sparkSession.sparkContext.broadcast(Forest(matrix(sample.column(0)), trees, leaves))
@@ -97,10 +106,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
         for batch in batches:
             found = shared.value.leaf(matrix(batch.column("embedding")))
             which = pa.array(np.repeat(np.arange(len(batch)), found.shape[1]))
-            yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), batch.column("vec_id").take(which), batch.column("embedding").take(which)],
-                                             ["leaf", "vec_id", "embedding"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), batch.column("ids").take(which), batch.column("embedding").take(which)],
+                                             ["leaf", "ids", "embedding"])
 
-    placed = base.mapInArrow(place, "leaf long, vec_id long, embedding array<double>")
+    placed = base.mapInArrow(place, "leaf long, ids array<long>, embedding array<double>")
     sizes = np.zeros(trees * leaves, np.int64)
     for r in placed.groupBy("leaf").count().collect():  # one row per leaf
         sizes[r.leaf] = r["count"]
@@ -120,25 +129,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
 
     asked = usable_vectors(queries).mapInArrow(probe, "leaf long, block long, vec_id long, embedding array<double>")
     count = F.element_at(F.array(*(F.lit(int(b)) for b in blocks)), F.col("leaf").cast("int") + 1)
-    held = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("long"))
+    held = placed.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), count).cast("long"))
     task = F.xxhash64("leaf", "block").alias("task")
-    both = held.select(task, F.lit(False).alias("asks"), "vec_id", "embedding").union(asked.select(task, F.lit(True), "vec_id", "embedding"))
+    both = held.select(task, F.lit(False).alias("asks"), "ids", "embedding").union(asked.select(task, F.lit(True), F.array("vec_id"), "embedding"))
 
     def compare(batches):
         def found():
             for group in sorted_groups(batches, "task"):
                 asks = group.column("asks").to_numpy()
-                ids, points = group.column("vec_id").to_numpy(), matrix(group.column("embedding"))
                 if not asks.any() or asks.all():
                     continue
-                for query, vector in zip(ids[asks], points[asks], strict=True):
+                points, ids = matrix(group.column("embedding")), group.column("ids").to_pylist()
+                held = [i for i, ask in zip(ids, asks, strict=True) if not ask]
+                firsts, single = np.array([i[0] for i in held]), np.array([len(i) == 1 for i in held])
+                for (query,), vector in zip((i for i, ask in zip(ids, asks, strict=True) if ask), points[asks], strict=True):
                     distance = np.sqrt(((points[~asks] - vector) ** 2).sum(axis=1))
-                    distance[ids[~asks] == query] = np.inf
-                    # All rows as near as the k-th, so that ties are settled by id.
+                    distance[single & (firsts == query)] = np.inf
+                    # All vectors as near as the k-th, so that ties are settled by id.
                     limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k else np.inf
                     near = np.flatnonzero((distance <= limit) & np.isfinite(distance))
-                    for i in near[np.lexsort((ids[~asks][near], distance[near]))][:k]:
-                        yield query, ids[~asks][i], distance[i]
+                    for score, vec_id in heapq.nsmallest(k, ((distance[i], other) for i in near for other in held[i] if other != query)):
+                        yield query, vec_id, score
         yield from batched(found(), pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     near = (both.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "query_id long, vec_id long, score double")

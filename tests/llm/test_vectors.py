@@ -36,6 +36,29 @@ def test_neighbours_are_exact_among_candidates_and_mostly_found(frame, vectors):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_copies_do_not_use_up_the_search(frame):
+    """A third of all vectors are equal; the queries lean towards them but have nearer neighbours."""
+    rng = np.random.default_rng(6)
+    found = rng.normal(size=(3000, 16))
+    found /= np.linalg.norm(found, axis=1)[:, None]
+    found[::3] = found[0]
+    others = np.flatnonzero(np.arange(3000) % 3)
+    found[others[:200]] = found[others[:200]] * 0.8 + found[0] * 0.6
+    found[others[200:1200]] = (found[others[:100], None] + rng.normal(size=(100, 10, 16)) * 0.7 / 4).reshape(-1, 16)
+    queries = others[:100].tolist()
+    table = frame([(i, v.tolist(), "x") for i, v in enumerate(found)], SCHEMA.replace("float", "double"))
+    rows = {}
+    for r in nearest_neighbours(table, table.filter(f"vec_id in (0, 2997, {','.join(map(str, queries))})")).collect():
+        rows.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for query in queries:
+        distance = np.sqrt(((found - found[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        hits.append(len(rows[query] & set(np.argsort(distance, kind="stable")[:10].tolist())))
+    assert min(hits) >= 8 and sum(hits) >= 990, (min(hits), sum(hits))
+    assert rows[0] == set(range(3, 33, 3)) and rows[2997] == set(range(0, 30, 3))
+
+
 def test_few_or_no_candidates(frame):
     table = frame([(0, [1.0, 0.0], ""), (1, [0.0, 1.0], ""), (2, [0.0, 1.0], "")], SCHEMA)
     assert [(r.rank, r.vec_id) for r in nearest_neighbours(table, table.filter("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]
