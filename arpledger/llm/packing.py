@@ -26,27 +26,32 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BORDER = re.compile(r"(?<=\S) (?=\S)")
 # White space other than single spaces and line ends; a text without it splits at every space.
 RARE_SPACE = ["  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+# Stands for the first id after the vocabulary's own, wherever a text holds it.
+END_OF_TEXT = "<|endoftext|>"
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                    ("ids_crc32", pa.int64())])
 
 
 @cache
-def _encoders(path: str) -> tuple[Cache, Cache]:
-    """Token ids, as little-endian 32-bit numbers, of the first stretch of a text and of later ones after a space."""
+def _encoders(path: str) -> tuple[Cache, Cache, bytes]:
+    """Token ids, as little-endian 32-bit numbers, of the first stretch of a text, of later ones after a space, and of the end mark."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     ids = struct.Struct
     return (Cache(lambda text: ids(f"<{len(found := encode(text))}I").pack(*found), 20_000),
-            Cache(lambda text: ids(f"<{len(found := encode(' ' + text))}I").pack(*found), 1_000_000))
+            Cache(lambda text: ids(f"<{len(found := encode(' ' + text))}I").pack(*found), 1_000_000),
+            struct.pack("<I", len(ranks)))
 
 
 def token_bytes(text: str | None, path: str) -> bytes:
     """All token ids of ``text`` as little-endian unsigned 32-bit numbers (null text: none)."""
     if not text:
         return b""
-    first, later = _encoders(path)
+    first, later, end_mark = _encoders(path)
+    if END_OF_TEXT in text:
+        return end_mark.join(token_bytes(part, path) for part in text.split(END_OF_TEXT))
     uneven = text[0] == " " or text[-1] == " " or any(space in text for space in RARE_SPACE)
     parts = BORDER.split(text) if uneven else text.split(" ")
     return first[parts[0]] + b"".join(map(later.__getitem__, parts[1:]))

@@ -9,15 +9,13 @@ from tokenizers import Tokenizer
 from arpledger.llm import packing
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-ODD = ["", " ", "a", "  a", "a  b", "a \n b", "\n\n x\t y", "a ", "x\x1c y", "don't  stop 'll", "a\x85b \x85 c", "<|endoftext|> a",
+ODD = ["", " ", "a", "  a", "a  b", "a \n b", "\n\n x\t y", "a ", "x\x1c y", "don't  stop 'll", "a\x85b \x85 c", "<|endoftext|> a", "a  <|endoftext|>\n<|endoftext|><|endof b",
        "日本 語 12a 3", "one two\nthree, four.", None]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_token_ids_equal_the_tokenizer(tokenizer):
