@@ -42,12 +42,14 @@ PLACE = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("first", pa.i
 class WordIds(dict):
     """Packed ids of each word; long words are not kept, and all are forgotten at ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.type = id_type(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[:-1].isalpha():  # letters and marks are split before merging
+            return self[word[:-1]] + self[word[-1]]
         value = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
         if len(word) < 100:
             if len(self) >= self.limit:
@@ -280,7 +282,7 @@ def read_documents(places: DataFrame, folder: str) -> DataFrame:
                     bounds, ids = shard.read(document, 1)
                     yield doc_id, number, int(bounds[0]), ids.astype("<u4").tobytes()
         schema = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("at", pa.int64()), ("ids", pa.binary())])
-        yield from batched(documents(), schema, byte_column=3)
+        yield from batched(documents(), schema, byte_column=3, max_bytes=1 << 22)
 
     return places.mapInArrow(fetch, "doc_id long, shard int, at long, ids binary")
 
