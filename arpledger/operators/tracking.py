@@ -18,19 +18,21 @@ Scale design
 * After ordering, only the first sighting of each second of each run is
   needed (changes, heartbeats and retention candidates are all among them),
   so everything downstream works on at most one row per key-second.
-* The throttle recurrence (each heartbeat depends on the previous one) is a
-  JVM-side ``aggregate`` over a run's sorted distinct seconds.  Its input is
-  bounded by the seconds a run spans, not by the number of frames; long
-  archives are processed in daily slices (``plans.backfill``) that carry the
-  open runs forward, which bounds it to one day.
+* The throttle recurrence (each heartbeat depends on the previous one) takes at most
+  one sighting per 8-hour block.  The blocks are sorted in parallel, and one search
+  in each finds the next heartbeat (``throttled``).
 * Retention can only end a run where the gap to the previous sighting exceeds
   one day minus 8 hours, so the exact test runs on those few candidates only.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from arpledger.config import (DEFAULT_BUCKET_SECONDS, DEFAULT_RETENTION_DAYS, MICROS_PER_SECOND,
                               REFRESH_SECONDS, SECONDS_PER_DAY, SWEEP_SECONDS)
@@ -43,22 +45,49 @@ MIN_RETENTION_DAYS = 1
 _BIG = 2147483647
 
 
-def throttle_fold(items: Column, gap: int) -> Column:
-    """Greedy throttle over a sorted array of ``struct(_ord, s, ts, seq)``.
+def throttled(points: DataFrame, group: list[str], gap: int) -> DataFrame:
+    """Greedy throttle: keep each group's first second, then always the first one ``gap`` or more after the last kept.
+
+    ``points`` has the ``group`` columns, ``_ord`` (0 comes before all of 1) and ``s``, whose
+    values differ within a group.  Returns the kept rows with ``u_prev``, the second kept before (null for the first).
 
-    The first element is kept; after that an element is kept when its ``s`` is
-    at least ``gap`` after the last kept one.  Returns the kept elements.
+    Two kept seconds never lie in one block of ``gap`` seconds.  So the seconds are sorted
+    block by block in parallel, and a walk over a group's blocks makes one binary search in
+    each.  A block holds ``gap`` seconds at most, and no row holds more than one block.
     """
-    first = F.element_at(items, 1)
-    init = F.struct(first["s"].alias("u"), F.array(first).alias("kept"))
-    rest = F.slice(items, F.lit(2), F.greatest(F.size(items) - 1, F.lit(0)))
-    folded = F.aggregate(
-        rest, init,
-        lambda acc, x: F.when(x["s"] >= acc["u"] + gap,
-                              F.struct(x["s"].alias("u"), F.concat(acc["kept"], F.array(x)).alias("kept")))
-        .otherwise(acc),
-    )
-    return folded["kept"]
+    others = [c for c in points.columns if c not in (*group, "_ord", "s")]
+    blocks = points.groupBy(*group, "_ord", F.floor(F.col("s") / gap).alias("_block")).agg(
+        F.array_sort(F.collect_list(F.struct("s", *others))).alias("_points"))
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy("_ord", "_block"))
+    blocks = blocks.select(*group, "_ord", "_points", (turn == 1).alias("_begins"))
+    point_type = blocks.schema["_points"].dataType.elementType
+    schema = StructType([f for f in blocks.schema if f.name not in ("_points", "_begins")]
+                        + [StructField("_point", point_type), StructField("u_prev", LongType())])
+
+    def walk(batches):
+        last = None
+        for batch in batches:
+            lists = batch.column("_points")
+            points = lists.flatten()
+            seconds = points.field("s").to_numpy()
+            rows, places, before = [], [], []
+            begin = 0
+            for row, (size, begins) in enumerate(zip(lists.value_lengths().to_pylist(), batch.column("_begins").to_pylist())):
+                end = begin + size
+                if begins:
+                    last = None
+                place = begin if last is None else bisect_left(seconds, last + gap, begin, end)
+                if place < end:
+                    rows.append(row)
+                    places.append(place)
+                    before.append(last)
+                    last = int(seconds[place])
+                begin = end
+            kept = batch.select([*group, "_ord"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*kept.columns, points.take(pa.array(places, pa.int64())), pa.array(before, pa.int64())],
+                                             schema.names)
+
+    return blocks.mapInArrow(walk, schema).select(*group, "_ord", "_point.*", "u_prev")
 
 
 def retention_days(monitors: DataFrame) -> DataFrame:
@@ -148,27 +177,18 @@ def detect_changes(obs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
 
 def run_heartbeats(seconds: DataFrame) -> DataFrame:
-    """Heartbeats of every MAC run from its first-in-second rows.
+    """Sightings that move the last-update time of their MAC run, from its first-in-second rows.
 
-    Returns KEY, run_start, hwaddr, ``beats`` (array of struct(_ord, s, ts, seq)
-    of the rows that moved the last-update time) and ``final_u``.
+    Adds ``u_prev``, the run's last-update time before.  A run's first sighting is always one, and
+    so is each that comes 8 hours or more after the sighting before it.
     """
-    runs = seconds.groupBy(*KEY, "run_start").agg(
-        F.first("hwaddr").alias("hwaddr"),
-        F.array_sort(F.collect_list(F.struct("_ord", "s", "ts", "seq"))).alias("_items"),
-    )
-    beats = throttle_fold(F.col("_items"), REFRESH_SECONDS)
-    return runs.select(*KEY, "run_start", "hwaddr", beats.alias("beats")).withColumn(
-        "final_u", F.element_at("beats", -1)["s"])
+    return throttled(seconds.drop("first_in_second"), [*KEY, "run_start"], REFRESH_SECONDS)
 
 
 def heartbeats(obs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sightings that move a binding's last-update time under the 8-hour throttle."""
     o = ordered(obs, bucket_seconds=bucket_seconds).where("first_in_second")
-    hb = run_heartbeats(o)
-    return hb.select(*KEY, "hwaddr", F.explode("beats").alias("b")).select(
-        "ifname", F.col("b.seq").alias("seq"), F.col("b.ts").alias("ts"), "iptype", "ipaddr", "hwaddr",
-        F.col("b.s").alias("utime"))
+    return run_heartbeats(o).select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr", F.col("s").alias("utime"))
 
 
 def sweep_schedule(triggers: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -176,26 +196,20 @@ def sweep_schedule(triggers: DataFrame, seeds: DataFrame | None = None) -> DataF
 
     ``triggers`` has ifname, seq, ts.  The first trigger sweeps; after that, the
     first trigger at least 8 hours after the last sweep.  Per interface only the
-    first trigger of each distinct second is kept before the fold.  ``seeds``
+    first trigger of each distinct second is kept before.  ``seeds``
     (ifname, sweep_sec) continues a schedule from an earlier slice; the seed
     itself is not output.
     """
     s = epoch_seconds(F.col("ts"))
     per_second = triggers.groupBy("ifname", s.alias("s")).agg(F.min(F.struct("ts", "seq")).alias("_k"))
-    items = per_second.select("ifname", F.struct(F.lit(1).alias("_ord"), "s", F.col("_k.ts").alias("ts"),
-                                                  F.col("_k.seq").alias("seq")).alias("_i"))
+    points = per_second.select("ifname", F.lit(1).alias("_ord"), "s", "_k.ts", "_k.seq")
     if seeds is not None:
-        items = items.unionByName(seeds.select(
-            "ifname", F.struct(F.lit(0).alias("_ord"), F.col("sweep_sec").alias("s"),
-                               F.timestamp_micros(F.col("sweep_sec") * F.lit(MICROS_PER_SECOND)).alias("ts"),
-                               F.lit(None).cast("long").alias("seq")).alias("_i")))
-    per_if = items.groupBy("ifname").agg(F.array_sort(F.collect_list("_i")).alias("_items"))
-    kept = per_if.select("ifname", F.explode(throttle_fold(F.col("_items"), SWEEP_SECONDS)).alias("k"))
-    kept = kept.where(F.col("k._ord") == 1)
-    w = Window.partitionBy("ifname").orderBy("k.s")
-    return kept.select(
-        "ifname", F.row_number().over(w).alias("sweep_no"), F.col("k.s").alias("sweep_sec"),
-        F.col("k.seq").alias("seq"), F.col("k.ts").alias("ts"))
+        points = points.unionByName(seeds.select(
+            "ifname", F.lit(0).alias("_ord"), F.col("sweep_sec").alias("s"),
+            F.timestamp_micros(F.col("sweep_sec") * F.lit(MICROS_PER_SECOND)).alias("ts"), F.lit(None).cast("long").alias("seq")))
+    kept = throttled(points, ["ifname"], SWEEP_SECONDS).where("_ord = 1")
+    w = Window.partitionBy("ifname").orderBy("s")
+    return kept.select("ifname", F.row_number().over(w).alias("sweep_no"), F.col("s").alias("sweep_sec"), "seq", "ts")
 
 
 def last_sweep_before(df: DataFrame, sweeps: DataFrame) -> DataFrame:
@@ -265,23 +279,18 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     break_kind, _ord and survives (null when ``expiry`` is None).
     """
     o = ordered(obs, seeds, bucket_seconds=bucket_seconds)
-    # Read three times below (heartbeats, changes, retention candidates): write it once.
-    sec = o.where("first_in_second").checkpoint()
-    # One row per run, read by the candidates and by the final runs.
-    hb = run_heartbeats(sec).checkpoint()
+    # All rows that can start or end a run are among the heartbeats: a few a day for each address.
+    beats = run_heartbeats(o.where("first_in_second")).checkpoint()
+    final = beats.groupBy(*KEY, "run_start").agg(F.max("s").alias("final_u"))
 
-    breaks = sec.where("change").select(
+    breaks = beats.where("change").select(
         *KEY, "run_start", "hwaddr", "ts", "seq", "_ord", "s",
         F.coalesce(F.col("prev_hw"), F.lit(NONE)).alias("old_hwaddr"),
         F.lit("change").alias("break_kind"), F.lit(None).cast("long").alias("u_prev"), "prev_s")
 
     if expiry is not None:
         min_gap = MIN_RETENTION_DAYS * SECONDS_PER_DAY - REFRESH_SECONDS
-        cand = sec.where(~F.col("change") & (F.col("_ord") == 1) & (F.col("s") - F.col("prev_s") > min_gap))
-        cand = cand.join(hb.select(*KEY, "run_start", "beats"), [*KEY, "run_start"])
-        u_prev = F.aggregate("beats", F.lit(None).cast("long"),
-                             lambda acc, b: F.when(b["s"] <= F.col("prev_s"), b["s"]).otherwise(acc))
-        cand = with_days(cand.withColumn("u_prev", u_prev), monitors)
+        cand = with_days(beats.where(~F.col("change") & (F.col("_ord") == 1) & (F.col("s") - F.col("prev_s") > min_gap)), monitors)
         if expiry == "sweep":
             cand = last_sweep_before(cand, sweeps)
             ref = F.col("sweep_s")
@@ -289,7 +298,7 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
             ref = F.col("s")
         else:
             raise ValueError(f"unknown expiry {expiry!r}")
-        breaks = _forget_expired(breaks, hb, monitors, sweeps, min_gap)
+        breaks = _forget_expired(breaks, final, monitors, sweeps, min_gap)
         ret = cand.where(ref.isNotNull() & (F.col("u_prev") <= ref - F.col("days") * SECONDS_PER_DAY))
         breaks = breaks.unionByName(ret.select(
             *KEY, "run_start", "hwaddr", "ts", "seq", "_ord", "s", F.lit(NONE).alias("old_hwaddr"),
@@ -302,7 +311,7 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     runs = (
         breaks.withColumn("_next_run", F.lead("run_start").over(w))
         .withColumn("_next_u", F.lead("u_prev").over(w))
-        .join(hb.select(*KEY, "run_start", "final_u"), [*KEY, "run_start"])
+        .join(final, [*KEY, "run_start"])
     )
     utime = F.when(F.col("_next_run") == F.col("run_start"), F.col("_next_u")).otherwise(F.col("final_u"))
     runs = runs.select(*KEY, "hwaddr", F.col("ts").alias("first_seen"), "seq", utime.alias("utime"),

@@ -99,3 +99,27 @@ def test_expired_address_returns_without_naming_its_old_mac(spark):
     assert sorted((r.seq, r.old_hwaddr) for r in runs.collect()) == [(1, "(none)"), (2, "(none)"), (3, B)]
     runs = trk.history_runs(obs, monitors(spark, 30), trk.sweep_schedule(triggers), "sweep", bucket_seconds=600)
     assert sorted((r.seq, r.old_hwaddr) for r in runs.collect()) == [(1, "(none)"), (2, A), (3, B)]
+
+
+def sequential_throttle(seconds, gap):
+    kept = []
+    for s in sorted(seconds):
+        if not kept or s >= kept[-1] + gap:
+            kept.append(s)
+    return kept
+
+
+def test_throttle_of_unbroken_runs_equals_the_sequential_rule(spark):
+    import random
+    rnd = random.Random(4)
+    groups = {"every second": range(5, 700), "even": range(0, 5000, 2), "one": [77], "gaps": [0, 99, 100, 101, 900, 950, 999, 1000, 1099],
+              "random": rnd.sample(range(20_000), 3000), "sparse": rnd.sample(range(100_000), 200)}
+    rows = [(g, 1, s, f"row {s}") for g, seconds in groups.items() for s in seconds]
+    # A row carried over from before takes the first place, also where later ones are older.
+    rows += [("seeded", 0, 500, "seed")] + [("seeded", 1, s, f"row {s}") for s in range(450, 900)]
+    found = trk.throttled(spark.createDataFrame(rows, "g string, _ord int, s bigint, note string"), ["g"], 100).collect()
+    kept = {g: sorted(r.s for r in found if r.g == g) for g in (*groups, "seeded")}
+    assert kept == {g: sequential_throttle(seconds, 100) for g, seconds in groups.items()} | {"seeded": [500, 600, 700, 800]}
+    before = {(r.g, r.s): r.u_prev for r in found}
+    assert all(before[g, s] == prev for g, seconds in kept.items() for prev, s in zip([None, *seconds], seconds))
+    assert all(r.note in (f"row {r.s}", "seed") for r in found)
