@@ -22,10 +22,9 @@ from arpledger.operators.history import read_history
 from arpledger.operators.tracking import retention_days
 from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.sources import snapshots
-from arpledger.sources.snapshots import path_exists
 from arpledger.sources.streams import read_frame_stream, run_to_end
 from arpledger.sources.tables import read_table, table_path
-from arpledger.streaming import tracker
+from arpledger.streaming import repeats, tracker
 
 
 def _frames(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
@@ -34,22 +33,15 @@ def _frames(spark: SparkSession, data_dir: str, source: str | None, max_files: i
 
 def _run(stream: DataFrame, root: str, each: Callable[[DataFrame, int], None]) -> None:
     """Hand every micro-batch to ``each`` until all that has landed is processed."""
-    run_to_end(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
-               .trigger(availableNow=True).start())
+    run_to_end(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
 
 
 def _track(frames: DataFrame, root: str, days: DataFrame | None = None, seeds: DataFrame | None = None,
-           on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+           on_batch: Callable[[DataFrame, int], None] | None = None, late_days: int = tracker.LATE_DAYS) -> None:
     shared_dir(frames.sparkSession)
     if seeds is not None:
-        tracker.seed_log(seeds, root)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        events = tracker.apply_batch(batch, batch_id, root, days)
-        if on_batch is not None:
-            on_batch(events, batch_id)
-
-    _run(dec.observations_with_duplicates(frames), root, each)
+        tracker.seed_history(seeds, root)
+    _run(tracker.track(dec.observations_with_duplicates(frames), root, days, late_days), root, tracker.store_changes(root, on_batch))
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +65,15 @@ def track_bindings(spark: SparkSession, data_dir: str, run_root: str | None = No
 
 def expire_bindings(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None, frames: DataFrame | None = None, on_batch=None,
-                    seed_from_history: bool = False) -> DataFrame:
-    """Binding events with eager retention (days from the monitor table)."""
+                    seed_from_history: bool = False, late_days: int = tracker.LATE_DAYS) -> DataFrame:
+    """Binding events with eager retention (days from the monitor table).
+
+    The state of an address idle past its retention is freed; ``late_days`` is how long after newer frames one may land.
+    """
     root = run_root or job_dir(spark, "expire")
     frames = frames if frames is not None else _frames(spark, data_dir, source, max_files_per_trigger)
     _track(frames, root, retention_days(read_table(spark, data_dir, "monitors")),
-           _stored_history(spark, data_dir) if seed_from_history else None, on_batch)
+           _stored_history(spark, data_dir) if seed_from_history else None, on_batch, late_days)
     return tracker.valid_events(spark, root)
 
 
@@ -87,43 +82,35 @@ def stream_current_bindings(spark: SparkSession, data_dir: str, run_root: str |
     """Live table of which MAC holds each address now; each micro-batch adds the addresses it touched."""
     root = run_root or job_dir(spark, "current")
     _track(_frames(spark, data_dir, source, max_files_per_trigger), root)
-    return tracker.latest_states(spark, root).select(*tracker.KEY, "hwaddr", F.col("ts").alias("first_seen"), "seq", "utime")
+    return tracker.latest_states(spark, root).drop("last")
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str, run_root: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of refused frames per interface and reason, each frame counted once.
 
-    A batch adds the counts of frames that no earlier batch has refused.
+    A batch adds the counts of frames that no earlier batch has seen.
     """
     root = run_root or job_dir(spark, "rejects")
-    seen, counts = "ifname string, seq bigint, reason string, batch bigint", "ifname string, reason string, frames bigint, batch bigint"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["ifname", "seq"])
-        if path_exists(spark, f"{root}/seen"):
-            earlier = spark.read.schema(seen).parquet(f"{root}/seen").where(F.col("batch") < batch_id)
-            fresh = fresh.join(earlier, ["ifname", "seq"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
-        fresh = spark.read.schema(seen).parquet(f"{root}/seen/batch={batch_id}")
-        fresh.groupBy("ifname", "reason").agg(F.count(F.lit(1)).alias("frames")).write.mode("overwrite").parquet(
-            f"{root}/counts/batch={batch_id}")
+
+    def each(counts: DataFrame, batch_id: int) -> None:
+        counts.groupBy("ifname", "reason").agg(F.sum("frames").alias("frames")).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
     frames = _frames(spark, data_dir, source, max_files_per_trigger)
-    _run(dec.keep(dec.decode(frames), F.col("reason").isNotNull()).select("ifname", "seq", "reason"), root, each)
-    return spark.read.schema(counts).parquet(f"{root}/counts").groupBy("ifname", "reason").agg(F.sum("frames").alias("frames"))
+    _run(repeats.count_reasons(dec.decode(frames).select("ifname", "seq", "reason")), root, each)
+    return spark.read.schema(f"{repeats.COUNTS}, batch bigint").parquet(f"{root}/counts").groupBy("ifname", "reason").agg(F.sum("frames").alias("frames"))
 
 
 ALERT_COLUMNS = ["date_time", "ifname", "hostname", "ipaddr", "new_hwaddr", "new_hwaddr_org", "old_hwaddr", "old_hwaddr_org", "seq"]
-ALERT = "ifname string, seq bigint, new_hwaddr string, old_hwaddr string"
+WITHDRAWAL = "ifname string, seq bigint, new_hwaddr string, old_hwaddr string"
 
 
 def delivered_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts in the outbox that still hold after late frames were worked in."""
-    holding = tracker.valid_events(spark, root).where(F.col("kind").isin("new", "changed")).select(
-        "ifname", "seq", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr")
-    alerts = spark.read.parquet(f"{root}/outbox/alerts").drop("batch")
-    return alerts.join(holding, ["ifname", "seq", "new_hwaddr", "old_hwaddr"], "left_semi")
+    """Alerts in the outbox without those that a later batch withdrew."""
+    withdrawn = spark.read.schema(f"{WITHDRAWAL}, batch bigint").parquet(f"{root}/outbox/withdrawals").groupBy("ifname", "seq").agg(
+        F.max("batch").alias("_withdrawn"))
+    alerts = spark.read.parquet(f"{root}/outbox/alerts").join(withdrawn, ["ifname", "seq"], "left")
+    return alerts.where(F.col("_withdrawn").isNull() | (F.col("batch") >= F.col("_withdrawn"))).drop("batch", "_withdrawn")
 
 
 def alert_batches(registry_root: str, hostnames: DataFrame, outbox: str,
@@ -133,17 +120,17 @@ def alert_batches(registry_root: str, hostnames: DataFrame, outbox: str,
     The newest published registry is read again for every batch, the alerts
     are written to the outbox under the batch id (a replayed batch overwrites
     its own folder, so nothing is delivered twice) and then handed to the
-    user's ``handler``.
+    user's ``handler``.  Where a late frame proves an alert of an earlier batch wrong, the outbox
+    gets a withdrawal that names it, and the alert that is right instead, if any.
     """
     def each(events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         registry = read_registry(spark, registry_root)
         changes = events.where(F.col("kind").isin("new", "changed")).select(
-            "ifname", "seq", "ts", "ipaddr", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr")
-        alerts = enrich.enrich_changes(changes, registry, hostnames)
-        if path_exists(spark, f"{outbox}/alerts"):  # an address worked through again repeats what was delivered
-            sent = spark.read.schema(f"{ALERT}, batch bigint").parquet(f"{outbox}/alerts").where(F.col("batch") < batch_id)
-            alerts = alerts.join(sent, ["ifname", "seq", "new_hwaddr", "old_hwaddr"], "left_anti")
+            "ifname", "seq", "ts", "ipaddr", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr", "sign")
+        changes.where("sign = -1").select("ifname", "seq", "new_hwaddr", "old_hwaddr").write.mode("overwrite").parquet(
+            f"{outbox}/withdrawals/batch={batch_id}")
+        alerts = enrich.enrich_changes(changes.where("sign = 1").drop("sign"), registry, hostnames)
         alerts.write.mode("overwrite").parquet(f"{outbox}/alerts/batch={batch_id}")
         alerts = spark.read.parquet(f"{outbox}/alerts/batch={batch_id}")
         if notify is not None:
@@ -188,12 +175,11 @@ def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None
         publish_registry(spark, read_table(spark, data_dir, "oui_lines"), registry_root)
     kept = _kept_frames(spark, data_dir, source, max_files_per_trigger)
     rejects = dec.rejected_frames_stream(kept)
-    rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/rejects_checkpoint")
-          .trigger(availableNow=True).start(f"{root}/rejects"))
+    run_to_end(rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/rejects_checkpoint")
+               .option("path", f"{root}/rejects").trigger(availableNow=True))
     notify = read_table(spark, data_dir, "monitors").where("notify").select("ifname")
     each = alert_batches(registry_root, read_table(spark, data_dir, "hostnames"), f"{root}/outbox", handler, notify)
     expire_bindings(spark, data_dir, root, frames=kept, on_batch=each, seed_from_history=seed_from_history)
-    run_to_end(rq)
     return delivered_alerts(spark, root).select(*ALERT_COLUMNS)
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from arpledger.schemas import FRAMES
 from arpledger.sources.snapshots import _fs
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed frame files as a stream with the declared schema.
@@ -27,8 +30,18 @@ def read_frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to process everything and stop; re-raise its failure."""
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Start an ``availableNow`` stream, wait until all that has landed is processed, and re-raise its failure.
+
+    Keyed state is kept in RocksDB: on disk, and read for the keys of a batch only.
+    """
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
     query.awaitTermination()
     err = query.exception()
     if err is not None:

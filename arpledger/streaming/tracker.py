@@ -1,12 +1,4 @@
-"""Binding tracking over micro-batches of sightings, in arrival order per interface.
-
-Files may land late, in any order and more than once.  Every batch's new
-sightings are therefore kept in a log, which is the truth; the state of an
-address after its last sighting is only a shortcut.  An address whose new
-sightings all follow its state goes on from there.  An address with a sighting
-that belongs before its state, or whose state was freed, is worked through again from the log,
-and its earlier events are replaced.  The result is the same however the
-frames were cut into files and batches.
+"""Binding tracking in keyed stream state, in arrival order per interface.
 
 Events: ``new`` (no binding), ``changed`` (another MAC; the new row becomes
 current only if it is newer by (first_seen, seq), so a late frame does not
@@ -14,176 +6,248 @@ displace the current binding) and ``refreshed`` (same MAC, 8 hours or more
 after the last update).  With retention, a binding idle past the interface's
 retention is forgotten before the sighting takes effect.
 
-Folder layout below ``root``, one subfolder per batch so that a replayed batch
-overwrites its own: ``log`` (sightings, and stored bindings to start from as batch
--1; all history rows to start from are in ``stored``), ``events`` (``redone`` marks those that replace all earlier ones of the
-address) and ``state`` (the binding of each touched address after the batch).
+Files may land late, in any order and more than once.  The state of an address has its binding and
+its recent sightings, in parts of ``PART`` sightings that each start with the binding before
+them.  A sighting that follows all others costs one step.  A late one is put in its place, and
+the rules are applied again from its part on until the binding is the one that was there
+before; what that changes goes out as withdrawn and added events.  So the result does not
+depend on how frames are cut into files and batches, and a batch reads the state of its own addresses only.
+
+State is freed by packet time.  The stream's clock is its newest packet time less ``late_days``.
+Parts older than the clock are dropped, and with retention an address is forgotten once it has been idle
+past it by that clock.  A frame that lands later than that still counts, but
+nothing from before what is still held is compared with it.
+
+Below ``root``, ``events`` holds the output of each batch, so that a replayed batch overwrites its
+own, and ``stored`` the history that the run started from.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import pickle
+import zlib
+from bisect import bisect_right
+from typing import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from arpledger.config import DEFAULT_RETENTION_DAYS, REFRESH_SECONDS, SECONDS_PER_DAY
+from arpledger.config import DEFAULT_RETENTION_DAYS, MICROS_PER_SECOND, REFRESH_SECONDS, SECONDS_PER_DAY
 from arpledger.functions.timeutil import epoch_seconds
 from arpledger.sources.snapshots import path_exists
 
 KEY = ["ifname", "iptype", "ipaddr"]
 NONE = "(none)"
 EVENT_COLUMNS = ["ifname", "seq", "ts", "iptype", "ipaddr", "kind", "hwaddr", "old_hwaddr", "utime"]
-# One row of the log, or the state of an address: ``ord`` 0 is a binding held before the sightings.
-ROW = "ifname string, iptype int, ipaddr string, ord int, seq bigint, hwaddr string, ts timestamp, utime bigint, max_seq bigint"
-OUTPUT = ("ifname string, seq bigint, ts timestamp, iptype int, ipaddr string, kind string, hwaddr string, "
-          "old_hwaddr string, utime bigint, max_seq bigint, redone boolean")
+# ``sign`` is 1 for an event, -1 for one that is withdrawn, and 0 for the binding after the batch (kind ``current``).
+OUTPUT = ("ifname string, iptype int, ipaddr string, seq bigint, us bigint, kind string, hwaddr string, old_hwaddr string, "
+          "utime bigint, sign int, last bigint")
 STORED = "ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, utime bigint"
-# Width of the seq ranges that are thinned apart, so that a busy address is spread over tasks.
-THIN_SEQS = 100_000
-
+# Sightings in one part of an address's state.
+PART = 1000
+# How many days of packet time a file may land after newer ones and still be put in its exact place.
+LATE_DAYS = 60
 
-def _read(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    return rows if before is None else rows.where(F.col("batch") < before)
 
+def apply_rules(binding: tuple | None, sightings: list[tuple], keep: int | None) -> tuple[tuple | None, list[tuple]]:
+    """Binding after ``sightings`` (seq, microseconds, MAC), and their events.
 
-def thinned(rows: DataFrame) -> DataFrame:
-    """Drop sightings that cannot matter: the MAC before is the same, surely current, and was seen no earlier.
-
-    A MAC is surely current after a sighting that no earlier one, nor the binding held before,
-    is later than.  The last sighting of each range stays, so that the state knows how far it
-    reaches.  ``days`` is the retention; below one day every sighting can matter.
+    A binding is (first microseconds, seq, MAC, last update); ``keep`` is the retention in seconds.
     """
-    part = F.when(F.col("ord") == 0, F.lit(-1)).otherwise(F.floor(F.col("seq") / THIN_SEQS)).cast("long")
-    rows = rows.withColumn("_part", part)
-    earlier = Window.partitionBy(*KEY).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    peaks = rows.groupBy(*KEY, "_part").agg(F.max("ts").alias("_peak")).withColumn("_peak", F.max("_peak").over(earlier))
-    w = Window.partitionBy(*KEY, "_part").orderBy("seq")
-    s = epoch_seconds(F.col("ts"))
-    rows = rows.join(peaks, [*KEY, "_part"]).withColumn("_latest", F.col("ts") >= F.greatest("_peak", F.max("ts").over(w)))
-    idle = (F.lag("hwaddr").over(w) == F.col("hwaddr")) & F.lag("_latest").over(w) & (F.lag(s).over(w) >= s) & F.lead("seq").over(w).isNotNull()
-    return rows.withColumn("_idle", F.coalesce(idle, F.lit(False))).where("ord = 0 or days < 1 or not _idle").drop("_idle", "_part", "_peak", "_latest")
-
-
-def _fold(batches: Iterator[pd.DataFrame], retention: bool) -> Iterator[pd.DataFrame]:
-    """Apply sightings sorted by address and seq; holds the state of one address at a time."""
-    key = cur = last = None
-    redone, reach = False, -1
-
-    def state():
-        hw, first, seq, utime = cur
-        return (key[0], seq, first, key[1], key[2], "current", hw, None, utime, reach, redone)
-
-    for rows in batches:
-        out = []
-        for ifname, iptype, ipaddr, order, seq, hw, ts, utime, max_seq, days, redo in zip(*(rows[c].tolist() for c in (
-                *KEY, "ord", "seq", "hwaddr", "ts", "utime", "max_seq", "days", "redone"))):
-            if (ifname, iptype, ipaddr) != key:
-                if cur:
-                    out.append(state())
-                key, cur, reach, redone = (ifname, iptype, ipaddr), None, -1, redo
-            if order == 0:
-                cur, reach = [hw, ts, None if pd.isna(seq) or seq < 0 else int(seq), int(utime)], int(max_seq)
+    events = []
+    for seq, us, mac in sightings:
+        s = us // MICROS_PER_SECOND
+        if keep is not None and binding and binding[3] <= s - keep:
+            binding = None
+        if binding is None:
+            events.append((seq, us, "new", mac, NONE, s))
+            binding = us, seq, mac, s
+        elif binding[2] == mac:
+            if s >= binding[3] + REFRESH_SECONDS:
+                events.append((seq, us, "refreshed", mac, mac, s))
+                binding = *binding[:3], s
+        else:
+            events.append((seq, us, "changed", mac, binding[2], s))
+            if (us, seq) > binding[:2]:
+                binding = us, seq, mac, s
+    return binding, events
+
+
+class BindingTracker(StatefulProcessor):
+    """Keeps the binding and the recent sightings of each address."""
+
+    def __init__(self, retention: bool):
+        self.retention = retention
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        # ``parts`` has a pair of numbers for each part: its first seq and its newest packet time.
+        self.tip = handle.getValueState("tip", "first bigint, seq bigint, hwaddr string, utime bigint, reach bigint, last bigint, days int, parts binary")
+        self.parts = handle.getMapState("parts", "start bigint", "held binary")
+
+    def _keep(self, days: int) -> int | None:
+        return days * SECONDS_PER_DAY if self.retention else None
+
+    def _load(self, start: int) -> tuple[tuple | None, list[tuple]]:
+        return pickle.loads(zlib.decompress(self.parts.getValue((start,))[0]))
+
+    def _save(self, before: tuple | None, sightings: list[tuple], days: int) -> list[tuple[int, int]]:
+        """Store sightings in parts of the usual size; their entries for the list of parts."""
+        saved = []
+        for i in range(0, len(sightings), PART):
+            held = sightings[i:i + PART]
+            self.parts.updateValue((held[0][0],), (zlib.compress(pickle.dumps((before, held)), 1),))
+            saved.append((held[0][0], max(us for _, us, _ in held)))
+            if i + PART < len(sightings):
+                before, _ = apply_rules(before, held, self._keep(days))
+        return saved
+
+    def _forget_at(self, utime: int, last: int, days: int) -> int:
+        """Packet time in milliseconds from which on any sighting of the address is a new one."""
+        return (max(utime, last // MICROS_PER_SECOND + 1) + days * SECONDS_PER_DAY) * 1000
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        r = initialState.iloc[0]
+        first, utime, days = int(r["first"]), int(r.utime), int(r.days)
+        self.tip.update((first, -1, r.hwaddr, utime, -1, first, days, b""))
+        if self.retention:
+            self.handle.registerTimer(self._forget_at(utime, first, days))
+
+    def handleInputRows(self, key, rows, timerValues):
+        fresh = {}
+        for df in rows:
+            days = int(df.days.iloc[0])
+            fresh |= {seq: (seq, us, mac) for seq, us, mac in zip(df.seq.tolist(), df.us.tolist(), df.hwaddr.tolist())}
+        fresh, keep = [fresh[seq] for seq in sorted(fresh)], self._keep(days)
+        binding, reach, last, parts, known = None, -1, 0, [], self.tip.exists()
+        if known:
+            *binding, reach, last, _, packed = self.tip.get()
+            binding, parts = tuple(binding), [tuple(p) for p in np.frombuffer(packed, np.int64).reshape(-1, 2).tolist()]
+        changes = []
+        if fresh[0][0] > reach:
+            after, events = apply_rules(binding, fresh, keep)
+            changes = [(*e, 1) for e in events]
+            before, held = self._load(parts[-1][0]) if parts else (binding, [])
+            if len(held) >= PART:
+                parts += self._save(binding, fresh, days)
+            else:
+                parts[-1:] = self._save(before, held + fresh, days)
+            binding = after
+        else:
+            binding, changes, parts = self._insert(fresh, binding, parts, days)
+        reach, last = max(reach, fresh[-1][0]), max(last, *(us for _, us, _ in fresh))
+        while len(parts) > 1 and parts[0][1] < timerValues.getCurrentWatermarkInMs() * 1000:
+            self.parts.removeKey((parts.pop(0)[0],))
+        self.tip.update((*binding, reach, last, days, np.array(parts, np.int64).tobytes()))
+        if self.retention and not known:
+            self.handle.registerTimer(self._forget_at(binding[3], last, days))
+        current = binding[1], binding[0], "current", binding[2], None, binding[3], 0
+        yield pd.DataFrame([(*key, *row, last) for row in [*changes, current]], columns=[c.split()[0] for c in OUTPUT.split(", ")])
+
+    def _insert(self, fresh: list[tuple], binding: tuple, parts: list[tuple[int, int]], days: int):
+        """Put late sightings in their places; the binding at the end, what changes in the events, and the parts."""
+        places: dict[int, list[tuple]] = {}
+        starts = [start for start, _ in parts]
+        for sighting in fresh:
+            places.setdefault(max(bisect_right(starts, sighting[0]) - 1, 0), []).append(sighting)
+        keep, changes, result, moved, current = self._keep(days), [], [], False, None
+        for i, part in enumerate(parts):
+            if i not in places and not moved:
+                result.append(part)
                 continue
-            s, seq, reach = ts.value // 1_000_000_000 if hasattr(ts, "value") else int(ts.timestamp()), int(seq), int(seq)
-            if retention and cur and cur[3] <= s - days * SECONDS_PER_DAY:
-                cur = None
-            event = None
-            if cur is None:
-                cur, event = [hw, ts, seq, s], ("new", NONE)
-            elif hw == cur[0]:
-                if s >= cur[3] + REFRESH_SECONDS:
-                    cur[3], event = s, ("refreshed", hw)
+            before, held = self._load(part[0])
+            seen = {seq for seq, _, _ in held}
+            merged = sorted(held + [f for f in places.get(i, ()) if f[0] not in seen])
+            start = current if moved else before
+            old_after, old = apply_rules(before, held, keep)
+            after, new = apply_rules(start, merged, keep)
+            changes += [(*e, -1) for e in old if e not in new] + [(*e, 1) for e in new if e not in old]
+            self.parts.removeKey((part[0],))
+            result += self._save(start, merged, days)
+            current, moved = after, after != old_after
+            if i == len(parts) - 1:
+                binding = after
+        return binding, changes, result
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        if self.tip.exists():
+            *_, utime, _, last, days, _ = self.tip.get()
+            forget_at = self._forget_at(utime, last, days)
+            if forget_at <= timerValues.getCurrentWatermarkInMs():
+                self.tip.clear()
+                self.parts.clear()
             else:
-                event = "changed", cur[0]
-                if (ts, seq) > (cur[1], -1 if cur[2] is None else cur[2]):
-                    cur = [hw, ts, seq, s]
-            if event:
-                out.append((ifname, seq, ts, iptype, ipaddr, event[0], hw, event[1], s, reach, redone))
-        if out:
-            yield _frame(out)
-    if cur:
-        yield _frame([state()])
+                self.handle.registerTimer(forget_at)
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def track(sightings: DataFrame, root: str, days: DataFrame | None = None, late_days: int = LATE_DAYS) -> DataFrame:
+    """Changes in the events of a stream of sightings (ifname, seq, ts, iptype, ipaddr, hwaddr), in the form of ``OUTPUT``.
+
+    ``days`` (ifname, days) turns retention on.  Bindings start from the history stored below ``root``, if any.
+    """
+    spark = sightings.sparkSession
 
+    def with_days(df: DataFrame) -> DataFrame:
+        df = df.join(days, "ifname", "left") if days is not None else df.withColumn("days", F.lit(None).cast("int"))
+        return df.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)).cast("int"))
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    df = pd.DataFrame(rows, columns=[c.split()[0] for c in OUTPUT.split(", ")])
-    return df.astype({"seq": "Int64", "utime": "int64", "max_seq": "int64"})
+    # As a number the time no longer carries the watermark, so that Spark drops no late rows.
+    rows = with_days(sightings.withWatermark("ts", f"{late_days} days").select(*KEY, "seq", F.unix_micros("ts").alias("us"), "hwaddr"))
+    held = None
+    if path_exists(spark, f"{root}/stored"):
+        best = spark.read.schema(STORED).parquet(f"{root}/stored").groupBy(*KEY).agg(F.max(F.struct("first_seen", "hwaddr", "utime")).alias("b"))
+        held = with_days(best.select(*KEY, F.unix_micros("b.first_seen").alias("first"), "b.hwaddr", "b.utime")).groupBy(*KEY)
+    return rows.groupBy(*KEY).transformWithStateInPandas(BindingTracker(days is not None), OUTPUT, "Append", "EventTime", held)
 
 
-def seed_log(history: DataFrame, root: str) -> None:
+def seed_history(history: DataFrame, root: str) -> None:
     """Start from stored history rows (KEY, hwaddr, first_seen, utime); a restart keeps what is there.
 
     Of rows that began at the same time, the greater MAC is current, then the later update.
     """
-    spark = history.sparkSession
-    if not path_exists(spark, f"{root}/log/batch=-1/_SUCCESS"):
+    if not path_exists(history.sparkSession, f"{root}/stored/_SUCCESS"):
         history.select(*KEY, "hwaddr", "first_seen", "utime").distinct().write.mode("overwrite").parquet(f"{root}/stored")
-        best = spark.read.schema(STORED).parquet(f"{root}/stored").groupBy(*KEY).agg(F.max(F.struct("first_seen", "hwaddr", "utime")).alias("b"))
-        before = F.lit(-1).cast("long")
-        best.select(*KEY, F.lit(0).alias("ord"), before.alias("seq"), "b.hwaddr", F.col("b.first_seen").alias("ts"), "b.utime",
-                    before.alias("max_seq")).write.mode("overwrite").parquet(f"{root}/log/batch=-1")
 
 
-def apply_batch(sightings: DataFrame, batch_id: int, root: str, days: DataFrame | None = None) -> DataFrame:
-    """Take in one batch of sightings (ifname, seq, ts, iptype, ipaddr, hwaddr) and return its events.
+def store_changes(root: str, on_batch: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """A per-batch function that stores the output of :func:`track` and hands it on."""
+    def each(changes: DataFrame, batch_id: int) -> None:
+        path = f"{root}/events/batch={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
+        if on_batch is not None:
+            on_batch(_timed(changes.sparkSession.read.schema(OUTPUT).parquet(path)), batch_id)
+    return each
+
+
+def _timed(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("ts", F.timestamp_micros("us"))
 
-    ``days`` (ifname, days) turns retention on.  Sightings already in the log are ignored.
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return _timed(spark.read.schema(f"{OUTPUT}, batch bigint").parquet(f"{root}/events"))
+
+
+def latest_states(spark: SparkSession, root: str) -> DataFrame:
+    """The binding of each address after its last batch: KEY, hwaddr, first_seen, seq (null for stored ones), utime and last.
+
+    ``last`` is the address's newest packet time in microseconds.
     """
-    spark = sightings.sparkSession
-    earlier = _read(spark, f"{root}/log", ROW, batch_id)
-    fresh = sightings.dropDuplicates(["ifname", "seq"])
-    if earlier is not None:
-        fresh = fresh.join(earlier.where("ord = 1").select("ifname", "seq"), ["ifname", "seq"], "left_anti")
-    nothing = F.lit(None).cast("long")
-    fresh.select(*KEY, F.lit(1).alias("ord"), "seq", "hwaddr", "ts", nothing.alias("utime"), nothing.alias("max_seq")).write.mode(
-        "overwrite").parquet(f"{root}/log/batch={batch_id}")
-    new = spark.read.schema(ROW).parquet(f"{root}/log/batch={batch_id}")
-    rows = new.withColumn("redone", F.lit(False))
-    if earlier is not None:
-        touched = new.groupBy(*KEY).agg(F.min("seq").alias("_from"))
-        states = latest_states(spark, root, batch_id)
-        known = earlier.join(touched, KEY, "left_semi").select(*KEY).distinct().withColumn("_known", F.lit(True))
-        plan = touched.join(known, KEY, "left")
-        if states is not None:
-            plan = plan.join(states.select(*KEY, F.col("max_seq").alias("_reach")), KEY, "left")
-        else:
-            plan = plan.withColumn("_reach", nothing)
-        go_on = F.coalesce(F.col("_from") > F.col("_reach"), F.lit(False))
-        plan = plan.select(*KEY, (F.col("_known").isNotNull() & ~go_on).alias("redone"), go_on.alias("_go_on")).checkpoint()
-        rows = new.join(plan.drop("_go_on"), KEY)
-        rows = rows.unionByName(earlier.drop("batch").join(plan.where("redone").drop("_go_on"), KEY))
-        if states is not None:
-            rows = rows.unionByName(states.join(plan.where("_go_on").drop("_go_on"), KEY))
-    rows = rows.join(days, "ifname", "left") if days is not None else rows.withColumn("days", F.lit(None).cast("int"))
-    rows = thinned(rows.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS))))
-    retention = days is not None
-    found = rows.repartition(*KEY).sortWithinPartitions(*KEY, "ord", "seq").mapInPandas(lambda it: _fold(it, retention), OUTPUT)
-    found.write.mode("overwrite").parquet(f"{root}/events/batch={batch_id}")
-    found = spark.read.schema(OUTPUT).parquet(f"{root}/events/batch={batch_id}")
-    return found.where("kind != 'current'").select(*EVENT_COLUMNS)
-
-
-def latest_states(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The state of each address after its last batch, as rows of the log's form with ``ord`` 0."""
-    found = _read(spark, f"{root}/events", OUTPUT, before)
-    if found is None:
-        return None
-    value = F.struct("seq", "hwaddr", "ts", "utime", "max_seq")
-    return found.where("kind = 'current'").groupBy(*KEY).agg(F.max_by(value, "batch").alias("_s")).select(
-        *KEY, F.lit(0).alias("ord"), "_s.*")
+    value = F.struct("hwaddr", F.col("ts").alias("first_seen"), F.when(F.col("seq") >= 0, F.col("seq")).alias("seq"), "utime", "last")
+    return _changes(spark, root).where("sign = 0").groupBy(*KEY).agg(F.max_by(value, "batch").alias("_s")).select(*KEY, "_s.*")
 
 
 def valid_events(spark: SparkSession, root: str) -> DataFrame:
-    """All events, without those that a later batch worked through again."""
-    found = _read(spark, f"{root}/events", OUTPUT)
-    redone = found.where("redone").groupBy(*KEY).agg(F.max("batch").alias("_since"))
-    kept = found.join(redone, KEY, "left").where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
-    return kept.where("kind != 'current'").select(*EVENT_COLUMNS)
+    """All events but those withdrawn since."""
+    newest = _changes(spark, root).where("sign != 0").groupBy("ifname", "seq").agg(
+        F.max_by(F.struct("ts", "iptype", "ipaddr", "kind", "hwaddr", "old_hwaddr", "utime", "sign"), F.struct("batch", "sign")).alias("_e"))
+    return newest.where("_e.sign = 1").select("ifname", "seq", "_e.*").select(*EVENT_COLUMNS)
 
 
 def history_store(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
@@ -209,7 +273,7 @@ def history_store(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
     current = F.max("row").over(address.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     held = rows.withColumn("current", current).groupBy(*KEY, F.when(opens, F.col("row")).otherwise(F.col("current")).alias("r")).agg(
         F.max("utime").alias("utime"))
-    last = _read(spark, f"{root}/log", ROW).where("ord = 1").groupBy("ifname").agg(epoch_seconds(F.max("ts")).alias("last"))
+    last = _changes(spark, root).where("sign = 0").groupBy("ifname").agg(epoch_seconds(F.timestamp_micros(F.max("last"))).alias("last"))
     held = held.join(last.join(days, "ifname", "left"), "ifname", "left")
     kept = F.col("utime") > F.col("last") - F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)) * SECONDS_PER_DAY
     return held.where(F.col("last").isNull() | kept).select(

@@ -4,13 +4,14 @@ import random
 import shutil
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arpledger.operators import decode
 from arpledger.plans import streams
 from arpledger.sources.tables import read_table
-from arpledger.streaming import tracker
+from arpledger.streaming import repeats, tracker
 
 
 @pytest.fixture(scope="module")
@@ -143,9 +144,18 @@ def sighting_events(sightings):
     return events
 
 
+SIGHTING = "ifname string, seq long, ts timestamp, iptype int, ipaddr string, hwaddr string"
+
+
+def follow(spark, folder, days=None, late_days=60):
+    """Track what has landed in ``folder``/landing since the last call."""
+    stream = spark.readStream.schema(SIGHTING).parquet(str(folder / "landing"))
+    streams._run(tracker.track(stream, str(folder), days, late_days), str(folder), tracker.store_changes(str(folder)))
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_late_sightings_around_a_change_all_count(spark, tmp_path, monkeypatch, batches):
-    monkeypatch.setattr(tracker, "THIN_SEQS", 40)
+    monkeypatch.setattr(tracker, "PART", 40)
     noon = datetime(2024, 5, 1, 12)
     late = [("A", 0), ("B", -3600), ("B", -3660), ("A", 60)]
     close = [("A", 0.5), ("B", 0.2), ("B", 0.7), ("B", 0.8), ("A", 0.6)]
@@ -154,8 +164,67 @@ def test_late_sightings_around_a_change_all_count(spark, tmp_path, monkeypatch,
     rows = [(name, mac, noon + timedelta(seconds=at)) for name, seen in (("late", late), ("close", close), ("mixed", mixed)) for mac, at in seen]
     rows = [(name, seq, mac, ts) for seq, (name, mac, ts) in enumerate(rows)]
     for batch in range(batches):
-        landed = spark.createDataFrame([("eth0", seq, ts, 4, name, mac) for name, seq, mac, ts in rows if seq * batches // len(rows) == batch],
-                                       "ifname string, seq long, ts timestamp, iptype int, ipaddr string, hwaddr string")
-        tracker.apply_batch(landed, batch, str(tmp_path))
+        spark.createDataFrame([("eth0", seq, ts, 4, name, mac) for name, seq, mac, ts in rows if seq * batches // len(rows) == batch],
+                              SIGHTING).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        follow(spark, tmp_path)
     found = tracker.valid_events(spark, str(tmp_path)).orderBy("seq").collect()
     assert [(r.seq, r.kind, r.hwaddr, r.old_hwaddr) for r in found] == sighting_events(rows)
+
+
+def test_sightings_landing_in_any_order_change_only_what_they_must(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracker, "PART", 7)
+    rng, noon = random.Random(2), datetime(2024, 5, 1, 12)
+    rows = [(f"10.0.0.{seq % 3}", seq, rng.choice("AAAAAB"), noon + timedelta(minutes=seq * rng.choice([1, 10, 10]))) for seq in range(240)]
+    landed, withdrawn = set(), 0
+    for part in (range(100, 200), range(0, 100, 2), range(150, 240), range(1, 100, 2)):
+        landed |= set(part)
+        spark.createDataFrame([("eth0", seq, ts, 4, ip, mac) for ip, seq, mac, ts in rows if seq in part], SIGHTING).coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "landing"))
+        follow(spark, tmp_path)
+        found = tracker.valid_events(spark, str(tmp_path)).orderBy("seq").collect()
+        assert [(r.seq, r.kind, r.hwaddr, r.old_hwaddr) for r in found] == sighting_events([r for r in rows if r[1] in landed])
+    changes = spark.read.schema(f"{tracker.OUTPUT}, batch bigint").parquet(str(tmp_path / "events")).where("sign != 0")
+    assert 0 < changes.where("sign = -1").count() < changes.where("sign = 1").count() / 2
+
+
+def test_state_of_idle_addresses_is_freed_and_their_return_is_new(spark, tmp_path):
+    start, days = datetime(2024, 5, 1), spark.createDataFrame([("eth0", 2)], "ifname string, days int")
+    sizes = []
+    for day in range(0, 12, 2):
+        # Ten addresses that are seen on one day only, one that stays, and one that returns on day 8.
+        seen = [f"10.0.{day}.{i}" for i in range(10)] + ["10.1.0.1"] * 3 + ["10.1.0.2"] * (day in (0, 8))
+        spark.createDataFrame([("eth0", day * 100 + i, start + timedelta(days=day, minutes=i), 4, ip, "A") for i, ip in enumerate(seen)],
+                              SIGHTING).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        follow(spark, tmp_path, days, late_days=1)
+        state = spark.read.format("statestore").option("stateVarName", "tip").load(str(tmp_path / "checkpoint"))
+        sizes.append(state.count())
+    assert max(sizes) <= 22  # of 62 addresses seen: those of the last two days, and the two others
+    events = tracker.valid_events(spark, str(tmp_path))
+    assert events.where("ipaddr = '10.1.0.2'").select("kind", "old_hwaddr").collect() == [("new", "(none)")] * 2
+    assert events.where("kind = 'new'").count() == 10 * 6 + 2 + 6
+
+
+def test_seen_frames_are_merged_ranges():
+    rng = random.Random(3)
+    ranges, seen = np.empty((0, 2), np.int64), set()
+    order = list(range(2000))
+    rng.shuffle(order)
+    for i in range(0, 2000, 100):
+        seqs = sorted({*order[i:i + 100], *rng.sample(order, 50)})
+        new, ranges = repeats.add_to_ranges(ranges, np.array(seqs))
+        assert [s for s, n in zip(seqs, new) if n] == sorted(set(seqs) - seen)
+        seen |= set(seqs)
+        assert {s for first, last in ranges.tolist() for s in range(first, last + 1)} == seen
+    assert ranges.tolist() == [[0, 1999]]
+
+
+def test_alerts_proved_wrong_by_late_frames_are_withdrawn(spark, landings, tmp_path):
+    folder, root = landings
+    into = tmp_path / "landing"
+    into.mkdir()
+    for part in range(4):  # later seqs first
+        land(root, into, part)
+        found = streams.stream_alerts(spark, folder, str(tmp_path / "run"), str(into))
+    name = lambda df: [(r.ifname, r.seq, r.new_hwaddr, r.old_hwaddr) for r in df.collect()]
+    sent, withdrawn = (name(spark.read.parquet(str(tmp_path / "run" / "outbox" / kind))) for kind in ("alerts", "withdrawals"))
+    assert withdrawn and sorted(sent) == sorted(withdrawn + name(found))
