@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpledger.config import checkpointed
 from arpledger.llm.text import plain_words, read
 
 ROWS, SIZE = 1 << 17, 16  # hashed embedding table
@@ -148,64 +149,79 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray | None
     return 0.5 if low < 0.5 <= high else (low + high) / 2
 
 
-def fit(labelled: DataFrame, max_rows: int = 8000) -> tuple[Model, dict[str, float]]:
-    """Train on ``text`` and ``toxic`` of a bounded sample; thresholds by ``lang`` from all other rows.
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> tuple[Model, DataFrame, dict[tuple[str | None, int], int]]:
+    """Train on a bounded sample of labelled documents.
 
     About ``max_rows`` labelled rows are trained on, half of them of each label where there
     are enough and at most four fifths of a label, taken by a hash of their id.  The share of
-    toxic rows is set back to that of all labelled rows in the output's offset.
+    toxic rows is set back to that of all labelled rows in the output's offset.  Returns the
+    model, the labels that it has not seen, and how many rows each ``(lang, toxic)`` has.
     """
-    labelled = labelled.filter("toxic in (0, 1)").select("doc_id", "text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    totals = {(r.lang, r.toxic): r["count"] for r in labelled.groupBy("lang", "toxic").count().collect()}  # two rows a language at most
+    # Labels grow with the documents, so they are merged with the ids; no text is shuffled.
+    labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = docs.select("doc_id", F.col("lang").cast("string").alias("lang")).join(labels.hint("merge"), "doc_id")
+    totals = {(r.lang, r.toxic): r["count"] for r in known.groupBy("lang", "toxic").count().collect()}  # two rows a language at most
     if not totals:
-        return Model(), {}
+        return Model(), labels, {}
     counts = Counter()
     for (_, label), n in totals.items():
         counts[label] += n
     # A threshold on the hash, so that only rows of the sample ever reach the driver.
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
     wanted = F.coalesce(*(F.when(F.col("toxic") == label, F.lit(min(0.8, max_rows / 2 / n) * 1_000_000)) for label, n in counts.items()))
-    sample = labelled.filter(chance < wanted).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    unseen = labels.filter(chance >= wanted)
+    # About ``max_rows`` ids: small enough to send to the texts.
+    chosen = F.broadcast(labels.filter(chance < wanted))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     if sample.empty:
-        return Model(), {}
-    texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy(np.float32)
-    if len(set(labels)) < 2:
+        return Model(), unseen, totals
+    texts, marks = sample["text"].tolist(), sample["toxic"].to_numpy(np.float32)
+    if len(set(marks)) < 2:
         model = Model()
-        model.output[:], model.shift[:] = 0, 4 if labels[0] else -4
-        return model, {}
-    model = train(texts, labels)
-    model.shift += np.log(counts[1] / counts[0]) - np.log(labels.sum() / (len(labels) - labels.sum()))
-    return model, best_thresholds(labelled.filter(chance >= wanted), model, totals)
+        model.output[:], model.shift[:] = 0, 4 if marks[0] else -4
+        return model, labels.limit(0), totals
+    model = train(texts, marks)
+    model.shift += np.log(counts[1] / counts[0]) - np.log(marks.sum() / (len(marks) - marks.sum()))
+    return model, unseen, totals
 
 
-def best_thresholds(labelled: DataFrame, model: Model, totals: dict[tuple[str | None, int], int]) -> dict[str, float]:
-    """The threshold with the best F1 of each language, from the scores of all rows of ``labelled``.
+def best_thresholds(scores: DataFrame, labels: DataFrame, totals: dict[tuple[str | None, int], int]) -> dict[str, float]:
+    """The threshold with the best F1 of each language, from the scores of all documents with ``labels``.
 
     ``totals`` has the rows by language and label that the rows here stand for; training takes
     more of one label than of the other, which would shift the threshold.
     """
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-
-    def count(batches):
-        for batch, scores in scored(batches, shared.value):
-            inside = np.clip(scores, 1e-12, 1 - 1e-12)
-            level = np.round(np.log(inside / (1 - inside)) * 50).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(level)], ["lang", "toxic", "level"])
-
-    columns = labelled.filter("lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"), "toxic")
-    found = columns.mapInArrow(count, "lang string, toxic int, level long").groupBy("lang", "toxic", "level").count()
+    inside = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), "score"))
+    level = F.rint(F.log(inside / (1 - inside)) * 50).cast("long")
+    found = scores.filter("lang is not null").join(labels.hint("merge"), "doc_id").groupBy("lang", "toxic", level.alias("level")).count()
     by_lang = defaultdict(list)
     for r in found.collect():  # some thousand levels a language at most
         by_lang[r.lang].append((r.level, r.toxic, r["count"]))
     thresholds = {}
     for lang, rows in by_lang.items():
-        levels, labels, weights = np.array(rows).T
-        seen = np.bincount(labels, weights, 2)
+        levels, marks, weights = np.array(rows).T
+        seen = np.bincount(marks, weights, 2)
         share = np.array([totals[lang, label] / seen[label] if seen[label] else 0 for label in (0, 1)])
-        thresholds[lang] = calibrate(sigmoid(levels / 50), labels, weights * share[labels])
+        thresholds[lang] = calibrate(sigmoid(levels / 50), marks, weights * share[marks])
     return thresholds
 
 
+def find_toxic(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> DataFrame:
+    """Learn from ``labels`` (``doc_id``, ``toxic``) and flag all of ``docs``, each text read once for its score.
+
+    Returns what :func:`flag_toxic` does.
+    """
+    model, unseen, totals = learn(docs, labels, max_rows)
+    scores = checkpointed(score_documents(docs, model))
+    return flagged(scores, best_thresholds(scores, unseen, totals))
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> tuple[Model, dict[str, float]]:
+    """A model and its thresholds by language, to flag other documents with."""
+    model, unseen, totals = learn(docs, labels, max_rows)
+    return model, best_thresholds(score_documents(docs, model), unseen, totals)
+
+
 def score_texts(model: Model, texts: list[str | None], words: Words | None = None, cache: dict | None = None) -> list[float]:
     """Probability of each whole text to be toxic."""
     words, cache = words or Words(), {} if cache is None else cache
@@ -236,20 +252,31 @@ def scored(batches, model: Model):
         yield batch, np.array(scores, np.float64)
 
 
-def flag_toxic(docs: DataFrame, model: Model, thresholds: dict[str, float]) -> DataFrame:
-    """Score whole texts and compare them with the threshold of their language (0.5 if unknown).
-
-    Returns ``doc_id``, ``score`` and ``toxic``, one row per row of ``docs``; the score itself
-    knows nothing of the language.  Null text is scored as empty.
-    """
+def score_documents(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id``, ``lang`` and ``score`` of each whole text; null text is scored as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
         for batch, scores in scored(batches, shared.value):
-            limits = np.array([thresholds.get(lang, 0.5) for lang in batch.column("lang").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(scores >= limits)], ["doc_id", "score", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(scores)], ["doc_id", "lang", "score"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(
-        score, "doc_id long, score double, toxic boolean")
+        score, "doc_id long, lang string, score double")
+
+
+def flagged(scores: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    limit = F.lit(0.5)
+    if thresholds:
+        limit = F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for item in thresholds.items() for x in item)), "lang"), limit)
+    return scores.select("doc_id", "score", (F.col("score") >= limit).alias("toxic"))
+
+
+def flag_toxic(docs: DataFrame, model: Model, thresholds: dict[str, float]) -> DataFrame:
+    """Score whole texts and compare them with the threshold of their language (0.5 if unknown).
+
+    Returns ``doc_id``, ``score`` and ``toxic``, one row per row of ``docs``; the score itself
+    knows nothing of the language.
+    """
+    return flagged(score_documents(docs, model), thresholds)
 
 
 def held_out() -> Column:
@@ -257,14 +284,7 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[Model, dict[str, float]]:
-    """Fit on the labelled documents that are not held out."""
-    known = labels.filter(~held_out()).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text", "lang").join(known, "doc_id"))
-
-
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones that are not held out."""
-    docs = read(spark, data_dir, "documents")
-    found = flag_toxic(docs, *fit_on_labels(docs, read(spark, data_dir, "labels")))
+    found = find_toxic(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").filter(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")

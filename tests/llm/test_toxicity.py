@@ -24,11 +24,13 @@ def documents(frame):
 
 def test_held_out_documents_are_told_apart(frame, documents):
     docs, labels, truth = documents
-    model, thresholds = toxicity.fit_on_labels(docs, labels)
+    model, thresholds = toxicity.fit(docs, labels.filter(~toxicity.held_out()))
     held = docs.filter(toxicity.held_out())
     found = toxicity.flag_toxic(held, model, thresholds).collect()
     assert len(found) > 200
     assert sum(r.toxic == bool(truth[r.doc_id]) for r in found) >= 0.95 * len(found)
+    at_once = toxicity.find_toxic(docs, labels.filter(~toxicity.held_out()))
+    assert sorted(map(tuple, at_once.filter(toxicity.held_out()).collect())) == sorted(map(tuple, found))
     odd = frame([(1, None, None), (2, "", "aa"), (None, "x " * 60_000, "zz")], "doc_id long, text string, lang string")
     assert all(0 <= r.score <= 1 for r in toxicity.flag_toxic(odd, model, thresholds).collect())
 
@@ -36,8 +38,10 @@ def test_held_out_documents_are_told_apart(frame, documents):
 def test_without_labels_or_with_one_kind(frame):
     docs = frame([(1, "some text", "aa"), (2, "more text", "aa")], "doc_id long, text string, lang string")
     for labels in ([], [(1, 0), (2, 0)]):
-        fitted = toxicity.fit_on_labels(docs, frame(labels, "doc_id long, toxic int"))
-        assert toxicity.flag_toxic(docs, *fitted).count() == 2
+        table = frame(labels, "doc_id long, toxic int")
+        assert toxicity.flag_toxic(docs, *toxicity.fit(docs, table)).count() == 2
+        assert toxicity.find_toxic(docs, table).count() == 2
+    assert toxicity.find_toxic(docs.limit(0), table).count() == 0
 
 
 def test_threshold_lies_in_the_gap():
@@ -57,7 +61,7 @@ def test_thresholds_count_all_labelled_rows(frame):
         words[8] = "snarl" if i < 50 else words[8]
         rows.append((i, " ".join(words), "aa", int(toxic)))
     labelled = frame(rows, "doc_id long, text string, lang string, toxic int")
-    found = toxicity.flag_toxic(labelled, *toxicity.fit(labelled, max_rows=160)).collect()
+    found = toxicity.flag_toxic(labelled, *toxicity.fit(labelled, labelled.select("doc_id", "toxic"), max_rows=160)).collect()
     # Flagging the shared word as well would give an F1 of 0.4, the other word alone gives 0.67.
     assert sum(r.toxic for r in found if r.doc_id >= 100) < 60
     assert sum(r.toxic for r in found if r.doc_id < 50) > 40
