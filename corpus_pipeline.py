@@ -14,7 +14,7 @@ from arpledger.llm.text import read
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on ``labels``, calls toxic for their language."""
-    found = toxicity.flag_toxic(docs, *toxicity.fit_on_labels(docs, read(spark, sf_dir, "labels")))
+    found = toxicity.find_toxic(docs, read(spark, sf_dir, "labels").filter(~toxicity.held_out()))
     toxic = found.filter("toxic").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
