@@ -15,6 +15,8 @@ SPACES = " \t\n\x0b\x0c\r"
 PROBES = 4
 # Lines whose filters one task builds, and bits per line of its once-seen filter.
 SEGMENT_LINES, LINE_BITS = 1 << 19, 16
+# Bits of the filter of documents that lose lines, and of one bitmap that Spark aggregates.
+FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 
 
 def _spots(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -68,6 +70,16 @@ def repeated_lines_filter(hashes: DataFrame, filter_bytes: int = 1 << 24) -> tup
     return twice_bits, bits
 
 
+def ids_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A bit map of fixed size that has the hashed place of every id set: ``FILTER_BITS`` bits in all."""
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
+    found = ids.groupBy(F.floor(place / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg((place % BITMAP_BITS).cast("long")).alias("bits"))
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in found.collect():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
 def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """Remove lines whose key stands in two or more documents, except from the smallest ``doc_id``.
 
@@ -77,7 +89,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     and adds ``n_lines`` (before) and ``n_dropped``, replacing columns of those names.
 
     Two Bloom filters find suspected repeats; only those are shuffled by key, and
-    confirmed on the key itself.  Rows with one ``doc_id`` count as one document;
+    confirmed on the key itself.  Only documents that lose lines, and a few that a filter of their ids lets
+    through by chance, are shuffled with their texts.  Rows with one ``doc_id`` count as one document;
     rows without ``doc_id`` keep all their lines and repeat nobody's.
     """
     spark = docs.sparkSession
@@ -102,10 +115,19 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
     suspects = checkpointed(lines.filter(suspected("h")).drop("h"))
     repeats = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    drops = (suspects.join(repeats, "key").filter("doc_id > first").select("doc_id", "version", "at").distinct()
-             .groupBy("doc_id", "version").agg(F.collect_list("at").alias("__dropped"))
-             .select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), "__dropped"))
-    joined = docs.join(drops, (F.col("doc_id") == F.col("__id")) & (F.xxhash64(text) == F.col("__version")), "left")
+    drops = checkpointed(suspects.join(repeats, "key").filter("doc_id > first").select("doc_id", "version", "at").distinct()
+                         .groupBy("doc_id", "version").agg(F.collect_list("at").alias("__dropped"))
+                         .select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), "__dropped"))
+    losing = spark.sparkContext.broadcast(ids_filter(drops, "__id"))
+
+    @F.pandas_udf("boolean")
+    def may_lose(place: pd.Series) -> pd.Series:
+        spots = place.to_numpy()
+        return pd.Series((losing.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1).astype(bool))
+
+    touched = may_lose(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)))
+    joined = (docs.filter(touched).join(drops, (F.col("doc_id") == F.col("__id")) & (F.xxhash64(text) == F.col("__version")), "left")
+              .unionByName(docs.filter(~touched).withColumn("__dropped", F.lit(None).cast("array<int>")), allowMissingColumns=True))
     split = F.split(text, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "__dropped")
     return joined.withColumns({
