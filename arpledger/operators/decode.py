@@ -46,8 +46,12 @@ def cut_frames(frames: DataFrame, snaplen: int = DEFAULT_SNAPLEN) -> DataFrame:
 
 def read_frames(frames: DataFrame, snaplen: int = DEFAULT_SNAPLEN) -> DataFrame:
     """Landed frames, one row per ``(ifname, seq)``, each cut to ``snaplen`` bytes."""
-    return cut_frames(frames, snaplen).dropDuplicates(["ifname", "seq"]).select(
-        "ifname", "seq", "ts", "wire_len", "caplen", "frame")
+    return without_repeats(cut_frames(frames, snaplen))
+
+
+def without_repeats(frames: DataFrame) -> DataFrame:
+    """One row per ``(ifname, seq)`` of cut frames; filter before this, since it shuffles them."""
+    return frames.dropDuplicates(["ifname", "seq"]).select("ifname", "seq", "ts", "wire_len", "caplen", "frame")
 
 
 def _ethernet(df: DataFrame) -> DataFrame:

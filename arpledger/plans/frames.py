@@ -20,7 +20,7 @@ def read_frames(spark: SparkSession, data_dir: str, snaplen: int = DEFAULT_SNAPL
 
 
 def discovery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.discovery_filter(read_frames(spark, data_dir))
+    return dec.without_repeats(filters.discovery_filter(landed_frames(spark, data_dir)))
 
 
 def scoped_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def scoped_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.scope_filter(discovery_filter(spark, data_dir), read_table(spark, data_dir, "scope_rules"))
+    return dec.without_repeats(scoped_frames(spark, data_dir))
 
 
 def decode_ethernet(spark: SparkSession, data_dir: str) -> DataFrame:
