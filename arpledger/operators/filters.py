@@ -6,14 +6,15 @@ a byte test on the frame, like the capture-layer filter it stands for.
 
 Scope rules add a user filter per interface: include and exclude rules whose
 target is a CIDR network, a single IP or a MAC, tested on the source end, the
-destination end or either.  The rules of all interfaces are folded into one
-row per interface and joined to the frames, then tested with ``exists`` over
-that small array, so the frames are never shuffled or multiplied.
+destination end or either.  The rules of an interface are cut into sorted,
+disjoint address ranges with one verdict each, and every frame finds its
+ranges by binary search, so a long block list costs little more per frame
+than a short one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpledger.functions.addresses import is_mac_text, with_network_bounds
@@ -58,6 +59,37 @@ def parse_scope_rules(rules: DataFrame) -> DataFrame:
     return parsed.checkpoint()
 
 
+# Bits of a range's verdict.
+INCLUDED, EXCLUDED = 1, 2
+# Position of the last range that begins at or before ``key``, from 1; 0 if there is none.  The
+# steps are powers of two, greatest first.
+FIND = "aggregate(_steps, 0, (at, step) -> if(get(_ranges.start, at + step - 1) <= {key}, at + step, at))"
+
+
+def scope_ranges(parsed: DataFrame) -> DataFrame:
+    """Verdict ranges of each interface: ``(ifname, _ranges, _steps, _includes)``.
+
+    A range is named by its first address: the end it is tested on (``s`` or ``d``), the kind of
+    address (``m``, ``4`` or ``6``) and its hex digits.  It reaches up to the next one.
+    """
+    ends = F.when(F.col("direction") == "src", F.array(F.lit("s"))).when(F.col("direction") == "dst", F.array(F.lit("d"))).otherwise(
+        F.array(F.lit("s"), F.lit("d")))
+    kind = F.when(F.col("mac").isNotNull(), "m").when(F.length("lo") == 8, "4").otherwise("6")
+    first, last = (F.concat("end", "kind", F.coalesce("mac", c)) for c in ("lo", "hi"))
+    # "~" sorts after every digit, so this edge lies behind the last address and all before it.
+    edges = F.array(F.struct(first.alias("start"), F.lit(1).alias("step")), F.struct(F.concat(last, F.lit("~")).alias("start"), F.lit(-1).alias("step")))
+    steps = (parsed.where(F.coalesce("mac", "lo").isNotNull() & F.col("action").isin("include", "exclude"))
+             .withColumn("kind", kind).withColumn("end", F.explode(ends)).select("ifname", "action", F.explode(edges).alias("edge"))
+             .groupBy("ifname", "edge.start").agg(*(F.sum(F.when(F.col("action") == a, F.col("edge.step")).otherwise(0)).alias(a) for a in ("include", "exclude"))))
+    so_far = Window.partitionBy("ifname").orderBy("start")
+    verdict = (F.when(F.sum("include").over(so_far) > 0, INCLUDED).otherwise(0)
+               + F.when(F.sum("exclude").over(so_far) > 0, EXCLUDED).otherwise(0))
+    ranges = (steps.select("ifname", "start", verdict.alias("verdict"))
+              .groupBy("ifname").agg(F.sort_array(F.collect_list(F.struct("start", "verdict"))).alias("_ranges"))
+              .withColumn("_steps", F.expr("transform(sequence(cast(log2(size(_ranges)) AS int), 0), i -> shiftleft(1, i))")))
+    return parsed.groupBy("ifname").agg(F.max(F.col("action") == "include").alias("_includes")).join(ranges, "ifname", "left")
+
+
 def scope_filter(frames: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply each interface's include/exclude rules to discovery frames.
 
@@ -65,31 +97,18 @@ def scope_filter(frames: DataFrame, rules: DataFrame) -> DataFrame:
     and it matches no exclude rule.  An IP target never matches a frame of the
     other family; a rule that targets nothing parseable matches nothing.
     """
-    parsed = parse_scope_rules(rules)
-    per_if = parsed.groupBy("ifname").agg(
-        F.collect_list(F.struct("action", "direction", "mac", "lo", "hi")).alias("_rules")
-    )
     hx = hex_of(F.col("frame"))
     is_arp = hex_bytes(hx, 13, 2) == "0806"
-    src_ip = F.when(is_arp, hex_bytes(hx, 29, 4)).otherwise(hex_bytes(hx, 23, 16))
-    dst_ip = F.when(is_arp, hex_bytes(hx, 39, 4)).otherwise(hex_bytes(hx, 39, 16))
-    src_mac = hex_bytes(hx, 7, 6)
-    dst_mac = hex_bytes(hx, 1, 6)
-    df = frames.join(per_if, "ifname", "left").select(
-        "*", src_ip.alias("_sip"), dst_ip.alias("_dip"), src_mac.alias("_smac"), dst_mac.alias("_dmac"))
-
-    def end_matches(r, ip, mac):
-        ip_hit = r["lo"].isNotNull() & (F.length(r["lo"]) == F.length(ip)) & (F.length(ip) > 0) & (ip >= r["lo"]) & (ip <= r["hi"])
-        mac_hit = r["mac"].isNotNull() & (mac == r["mac"])
-        return F.coalesce(ip_hit | mac_hit, F.lit(False))
-
-    def matches(r):
-        src = end_matches(r, F.col("_sip"), F.col("_smac"))
-        dst = end_matches(r, F.col("_dip"), F.col("_dmac"))
-        return F.when(r["direction"] == "src", src).when(r["direction"] == "dst", dst).otherwise(src | dst)
-
-    rules_col = F.coalesce(F.col("_rules"), F.array().cast(per_if.schema["_rules"].dataType))
-    includes = F.filter(rules_col, lambda r: r["action"] == "include")
-    excludes = F.filter(rules_col, lambda r: r["action"] == "exclude")
-    keep = ((F.size(includes) == 0) | F.exists(includes, matches)) & ~F.exists(excludes, matches)
-    return df.where(keep).drop("_rules", "_sip", "_dip", "_smac", "_dmac")
+
+    def ip_key(end: str, arp_at: int, nd_at: int) -> Column:
+        ip = F.when(is_arp, hex_bytes(hx, arp_at, 4)).otherwise(hex_bytes(hx, nd_at, 16))
+        return F.when(F.length(ip) == 8, F.concat(F.lit(f"{end}4"), ip)).when(F.length(ip) == 32, F.concat(F.lit(f"{end}6"), ip))
+
+    keys = {"_sip": ip_key("s", 29, 23), "_dip": ip_key("d", 39, 39),
+            "_smac": F.concat(F.lit("sm"), hex_bytes(hx, 7, 6)), "_dmac": F.concat(F.lit("dm"), hex_bytes(hx, 1, 6))}
+    df = frames.select("*", *(c.alias(name) for name, c in keys.items())).join(scope_ranges(parse_scope_rules(rules)), "ifname", "left")
+    verdict = F.lit(0)
+    for name in keys:
+        verdict = verdict.bitwiseOR(F.coalesce(F.expr(f"get(_ranges.verdict, {FIND.format(key=name)} - 1)"), F.lit(0)))
+    keep = (~F.coalesce("_includes", F.lit(False)) | (verdict.bitwiseAND(INCLUDED) != 0)) & (verdict.bitwiseAND(EXCLUDED) == 0)
+    return df.where(keep).select(frames.columns)
