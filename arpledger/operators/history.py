@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpledger.config import SECONDS_PER_DAY
+from arpledger.config import MICROS_PER_SECOND, SECONDS_PER_DAY
 from arpledger.functions.addresses import (CANONICAL_MAC_PATTERN, IPV4_PATTERN, MAC_PATTERN, MAX_ADDRESS_CHARS,
                                            ip_is_link_local, with_parsed_ip)
 from arpledger.functions.timeutil import epoch_seconds, timestamp_from_parts
 from arpledger.operators import tracking as trk
 from arpledger.operators.components import connected_components
+from arpledger.operators.skew import ROWS_PER_SHARE, join_dealt
+from arpledger.sources.buckets import BucketTable
 
 KEY = ["ifname", "iptype", "ipaddr"]
 
@@ -125,26 +127,24 @@ def lookup_requests(lookups: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def select_history(lookups: DataFrame, ipmap: DataFrame) -> DataFrame:
+def select_history(lookups: DataFrame, ipmap: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """History rows each lookup selects: by MAC (and family), by IP (family ignored), or by family.
 
-    Each kind is its own equi-join, so a MAC or IP lookup touches only the
-    matching rows instead of every row of its interface.
+    Each kind is its own equi-join, so a MAC or IP lookup touches only the matching rows instead
+    of every row of its interface.  A busy interface, MAC or address is read by several tasks.
     """
     req = lookup_requests(lookups).select("lookup_id", "ifname", "family", "mode", "want", "asked_at", "show_all")
-    cols = ["ifname", "iptype", "ipaddr", "hwaddr", "sec", "usec", "utime"]
-    by_mac = req.where(F.col("mode") == "mac").join(
-        ipmap, (req["ifname"] == ipmap["ifname"]) & (req["want"] == ipmap["hwaddr"])
-        & (req["family"].isNull() | (req["family"] == ipmap["iptype"])))
-    by_ip = req.where(F.col("mode") == "ip").join(
-        ipmap, (req["ifname"] == ipmap["ifname"]) & (req["want"] == ipmap["ipaddr"]))
-    by_family = req.where(F.col("mode") == "family").join(
-        ipmap, (req["ifname"] == ipmap["ifname"]) & (req["family"].isNull() | (req["family"] == ipmap["iptype"])))
-    out = None
-    for part in (by_mac, by_ip, by_family):
-        sel = part.select(req["lookup_id"], req["asked_at"], req["show_all"], *[ipmap[c] for c in cols])
-        out = sel if out is None else out.unionByName(sel)
-    return out
+    in_family = F.col("family").isNull() | (F.col("family") == F.col("iptype"))
+
+    def matching(mode: str, *keys: str) -> DataFrame:
+        asked = req.where(F.col("mode") == mode).drop("mode")
+        asked = asked.withColumnRenamed("want", keys[0]) if keys else asked.drop("want")
+        found = join_dealt(asked, ipmap, ["ifname", *keys], rows_per_share)
+        return found if mode == "ip" else found.where(in_family)
+
+    parts = [part.select("lookup_id", "asked_at", "show_all", "ifname", "iptype", "ipaddr", "hwaddr", "sec", "usec", "utime")
+             for part in (matching("mac", "hwaddr"), matching("ip", "ipaddr"), matching("family"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def merge_history(ipmap: DataFrame, obs: DataFrame) -> DataFrame:
@@ -174,6 +174,21 @@ def merge_history(ipmap: DataFrame, obs: DataFrame) -> DataFrame:
     return stored_out.unionByName(new_out)
 
 
+def merge_into(table: BucketTable, obs: DataFrame) -> DataFrame:
+    """Merge new sightings into the history in ``table`` and publish it; returns all its rows.
+
+    Only the buckets of the sighted addresses are read, merged and written.  Rows that this
+    merge added have ``stored`` false and their ``seq``.
+    """
+    touched = table.touched(obs)
+    micros = F.unix_micros("first_seen")
+    before = table.read(touched).select(
+        *KEY, "hwaddr", F.floor(micros / MICROS_PER_SECOND).alias("sec"), F.pmod(micros, F.lit(MICROS_PER_SECOND)).cast("int").alias("usec"), "utime")
+    table.publish(merge_history(before, obs), touched)
+    untouched = table.read(table.folders().keys() - touched).withColumns({"stored": F.lit(True), "seq": F.lit(None).cast("long")})
+    return table.read(touched).unionByName(untouched)
+
+
 def device_groups(ipmap: DataFrame) -> DataFrame:
     """Per interface, group MACs linked through shared addresses; one row per (ifname, hwaddr).
 

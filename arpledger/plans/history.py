@@ -12,7 +12,9 @@ from arpledger.operators import filters
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import build_registry
 from arpledger.plans.tracking import sightings
+from arpledger.schemas import MERGED_HISTORY
 from arpledger.sources import snapshots
+from arpledger.sources.buckets import BucketTable
 from arpledger.sources.tables import read_table
 
 # Default reference times of the retention jobs, in epoch seconds (UTC).
@@ -94,13 +96,22 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.report_lines(answer_lookups(spark, data_dir))
 
 
+def history_table(spark: SparkSession, root: str) -> BucketTable:
+    """The history kept by interface and address bucket at ``root``."""
+    return BucketTable(spark, root, MERGED_HISTORY, hist.KEY)
+
+
 def merge_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Apply the landed frames' sightings to stored history as a new snapshot."""
-    obs = sightings(spark, data_dir)
-    merged = hist.merge_history(read_table(spark, data_dir, "ipmap"), obs)
-    root = out_root or job_dir(spark, "history")
-    path = snapshots.publish(merged, root, ["ifname"])
-    return spark.read.schema(merged.schema).parquet(path).select("ifname", "iptype", "ipaddr", "hwaddr", "first_seen", "seq", "utime", "stored")
+    """Apply the landed frames' sightings to stored history, as a new version of it.
+
+    The history at ``out_root`` is continued; where there is none yet, it begins with the landed
+    ``ipmap`` table, which stays as it is.
+    """
+    table = history_table(spark, out_root or job_dir(spark, "history"))
+    if not table.exists():
+        begun = hist.read_history(read_table(spark, data_dir, "ipmap")).distinct()
+        table.publish(begun.withColumns({"seq": F.lit(None).cast("long"), "stored": F.lit(True)}), [])
+    return hist.merge_into(table, sightings(spark, data_dir))
 
 
 def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFRESH_AS_OF,

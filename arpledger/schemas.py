@@ -100,3 +100,15 @@ TRACK_EVENTS = T.StructType([
     T.StructField("old_hwaddr", T.StringType()),
     T.StructField("utime", T.LongType()),
 ])
+
+# Stored history after new sightings were merged into it.
+MERGED_HISTORY = T.StructType([
+    T.StructField("ifname", T.StringType()),
+    T.StructField("iptype", T.IntegerType()),
+    T.StructField("ipaddr", T.StringType()),
+    T.StructField("hwaddr", T.StringType()),
+    T.StructField("first_seen", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("utime", T.LongType()),
+    T.StructField("stored", T.BooleanType()),
+])
