@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpledger.functions.addresses import ip_is_link_local, with_parsed_ip
@@ -86,10 +86,13 @@ def enrich_changes(changes: DataFrame, registry: DataFrame, hostnames: DataFrame
     )
 
 
+def alert_summary() -> Column:
+    """One line of text for an alert."""
+    return F.concat(F.lit("IP address "), F.col("ipaddr"), F.lit(" changed from "), F.col("old_hwaddr"), F.lit(" to "), F.col("new_hwaddr"))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Notification text of each alert: a one-line summary and an eight-line body."""
-    summary = F.concat(F.lit("IP address "), F.col("ipaddr"), F.lit(" changed from "),
-                       F.col("old_hwaddr"), F.lit(" to "), F.col("new_hwaddr"))
     lines = [F.concat(F.lit(label.rjust(BODY_LABEL_WIDTH) + ": "), F.col(c), F.lit("\n")) for label, c in BODY_FIELDS]
     body = F.concat(*lines, F.lit("\n"))
-    return alerts.select("ifname", "seq", summary.alias("summary"), body.alias("body"))
+    return alerts.select("ifname", "seq", alert_summary().alias("summary"), body.alias("body"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpledger.config import MICROS_PER_SECOND, SECONDS_PER_DAY
@@ -116,3 +116,29 @@ def binding_conflicts(obs: DataFrame, seconds: int = CONFLICT_SECONDS) -> DataFr
     met = seen.join(near, [*KEY, "bucket"]).where((F.col("hwaddr") != F.col("other")) & clash).dropDuplicates(["capture", "ifname", "seq", "other"])
     return met.groupBy(*KEY, F.least("hwaddr", "other").alias("hwaddr_a"), F.greatest("hwaddr", "other").alias("hwaddr_b")).agg(
         F.count(F.lit(1)).alias("sightings"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+
+
+def subnet_occupancy(history: DataFrame) -> DataFrame:
+    """How many addresses of each IPv4 /24 network are held on each UTC day, and at most in one second.
+
+    An address is held in every second from the start of a run to its last update.  Its runs
+    are made disjoint first; then each network and day is counted by itself.
+    """
+    subnet = F.concat(F.substring_index("ipaddr", ".", 3), F.lit(".0/24"))
+    runs = history.where("iptype = 4").select("ifname", subnet.alias("subnet"), "ipaddr", epoch_seconds(F.col("first_seen")).alias("start"), F.col("utime").alias("end"))
+    number = F.explode(F.sequence(F.floor(F.col("start") / SECONDS_PER_DAY), F.floor(F.col("end") / SECONDS_PER_DAY)))
+    daily = runs.withColumn("number", number).select(
+        "ifname", "subnet", "number", "ipaddr", F.greatest("start", F.col("number") * SECONDS_PER_DAY).alias("start"),
+        F.least(F.col("end") + 1, (F.col("number") + 1) * SECONDS_PER_DAY).alias("end"))
+    earlier = Window.partitionBy("ifname", "ipaddr", "number").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = daily.withColumn("covered", F.max("end").over(earlier)).withColumn("start", F.greatest("start", "covered")).where("start < end")
+    # The first interval of an address on a day also counts the address itself.
+    first = F.when(F.col("covered").isNull(), 1).otherwise(0)
+    steps = F.array(F.struct(F.col("start").alias("sec"), F.lit(1).alias("step"), first.alias("new")),
+                    F.struct(F.col("end").alias("sec"), F.lit(-1).alias("step"), F.lit(0).alias("new")))
+    group = ["ifname", "subnet", "number"]
+    seconds = apart.select(*group, F.explode(steps).alias("e")).groupBy(*group, "e.sec").agg(F.sum("e.step").alias("step"), F.sum("e.new").alias("new"))
+    counted = seconds.withColumn("held", F.sum("step").over(Window.partitionBy(*group).orderBy("sec")))
+    found = counted.groupBy(*group).agg(F.sum("new").alias("held"), F.max(F.struct("held", (-F.col("sec")).alias("back"))).alias("best"))
+    return found.select("ifname", "subnet", F.date_from_unix_date(F.col("number").cast("int")).alias("day"), "held",
+                        F.col("best.held").alias("peak"), (-F.col("best.back")).alias("peak_sec"))

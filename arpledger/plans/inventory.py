@@ -59,3 +59,8 @@ def archive_frames(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or f"{job_dir(spark, 'archive')}/frames"
     archive.archive_frames(read_table(spark, data_dir, "frames"), path)
     return archive.archive_summary(archive.read_archive(spark, path))
+
+
+def subnet_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each IPv4 network was on each day, from the built history."""
+    return inv.subnet_occupancy(ptrk.build_history(spark, data_dir))

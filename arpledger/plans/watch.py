@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from arpledger.config import job_dir
 from arpledger.operators import decode as dec
 from arpledger.operators import enrich
-from arpledger.operators import filters
+from arpledger.operators import filters, incidents
 from arpledger.operators import tracking as trk
+from arpledger.operators.incidents import INCIDENT_GAP
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
@@ -104,3 +105,13 @@ def enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.alert_messages(enrich_changes(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, out_root: str | None = None, gap: int = INCIDENT_GAP) -> DataFrame:
+    """The watch's alerts grouped into incidents, with one outbox message each where notification is on."""
+    runs = watch_runs(spark, data_dir)
+    found = incidents.alert_incidents(runs.select(
+        "ifname", "seq", F.col("first_seen").alias("ts"), "ipaddr", F.col("hwaddr").alias("new_hwaddr"), "old_hwaddr"), gap).checkpoint()
+    told = read_table(spark, data_dir, "monitors").where("notify").select("ifname").distinct()
+    deliver_outbox(found.select("ifname", "seq", "message").join(told, "ifname", "left_semi"), f"{out_root or job_dir(spark, 'incidents')}/outbox")
+    return found
