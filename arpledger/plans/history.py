@@ -107,11 +107,11 @@ def merge_history(spark: SparkSession, data_dir: str, out_root: str | None = Non
     The history at ``out_root`` is continued; where there is none yet, it begins with the landed
     ``ipmap`` table, which stays as it is.
     """
-    table = history_table(spark, out_root or job_dir(spark, "history"))
-    if not table.exists():
-        begun = hist.read_history(read_table(spark, data_dir, "ipmap")).distinct()
-        table.publish(begun.withColumns({"seq": F.lit(None).cast("long"), "stored": F.lit(True)}), [])
-    return hist.merge_into(table, sightings(spark, data_dir))
+    table, obs = history_table(spark, out_root or job_dir(spark, "history")), sightings(spark, data_dir)
+    if table.exists():
+        return hist.merge_into(table, obs)
+    table.publish(hist.merge_history(read_table(spark, data_dir, "ipmap"), obs), [])
+    return table.read()
 
 
 def refresh_stored_history(spark: SparkSession, data_dir: str, as_of: int = REFRESH_AS_OF,
