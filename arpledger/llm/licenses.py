@@ -127,9 +127,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, thresh
                 joined = b" " + b" ".join(words) + b" "
                 starts, base = [], set()
                 for phrase, label in phrases:
-                    at = joined.find(phrase)
+                    at, word, counted = joined.find(phrase), 0, 0
                     while at >= 0:
-                        starts.append(joined.count(b" ", 0, at))
+                        word, counted = word + joined.count(b" ", counted, at), at
+                        starts.append(word)
                         base.add(label)
                         at = joined.find(phrase, at + 1)
                 found = index.matches(words)

@@ -60,5 +60,10 @@ def test_wrapped_notice_is_found_and_scattered_words_are_not(frame):
     assert [n.line for n in found[2].notices] == [0, 0, 1]
 
 
+def test_text_with_very_many_phrases(frame):
+    [found] = find_licenses(frame([(1, "cc by x " * 200_000)], "doc_id long, text string")).collect()
+    assert (found.n_base, found.first_word, found.last_word) == (200_000, 0, 599_997)
+
+
 def test_empty_table(frame):
     assert find_licenses(frame([], "doc_id long, text string")).collect() == []

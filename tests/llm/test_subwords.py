@@ -1,5 +1,6 @@
 import math
 import os
+import random
 from functools import cache
 
 import pytest
@@ -17,6 +18,20 @@ def test_encoding_decodes_to_the_same_text(frame):
     assert {r.doc_id: r.text for r in found} == {**{i: t or "" for i, t in enumerate(TEXTS)}, None: "no id"}
 
 
+def test_text_without_spaces(frame):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)), "a" * 100_000, "日本語の文章" * 5000]
+    docs = frame([(i, t, "old") for i, t in enumerate(texts)] * 2, "doc_id long, text string, ids string")
+    encoded = pieces.encode_documents(docs, PATH).withColumn("text", F.lit("old"))
+    found = pieces.decode_documents(encoded, PATH)
+    assert found.columns == ["doc_id", "ids", "text"]
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == sorted([*enumerate(texts)] * 2)
+
+
+def test_tables_without_rows_have_no_ids(frame):
+    assert pieces.decode_documents(pieces.encode_documents(frame([], "doc_id long, text string"), PATH), PATH).collect() == []
+
+
 def test_segmentation_has_the_greatest_weight(frame):
     table = {p: w for p, _, w in pieces.pieces(PATH)}
     ids = {i: w for _, i, w in pieces.pieces(PATH)}
