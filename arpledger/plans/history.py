@@ -105,7 +105,8 @@ def merge_history(spark: SparkSession, data_dir: str, out_root: str | None = Non
     """Apply the landed frames' sightings to stored history, as a new version of it.
 
     The history at ``out_root`` is continued; where there is none yet, it begins with the landed
-    ``ipmap`` table, which stays as it is.
+    ``ipmap`` table, which stays as it is.  All frames count as newer than that history, so each
+    delivery should be merged once.
     """
     table, obs = history_table(spark, out_root or job_dir(spark, "history")), sightings(spark, data_dir)
     if table.exists():
