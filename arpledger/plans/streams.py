@@ -24,7 +24,7 @@ from arpledger.plans.registry import publish_registry, read_registry
 from arpledger.sources import snapshots
 from arpledger.sources.streams import read_frame_stream, run_to_end
 from arpledger.sources.tables import read_table, table_path
-from arpledger.streaming import repeats, tracker
+from arpledger.streaming import repeats, sessions, tracker
 
 
 def _frames(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
@@ -101,6 +101,15 @@ def stream_reject_counts(spark: SparkSession, data_dir: str, run_root: str | Non
     return spark.read.schema(f"{repeats.COUNTS}, batch bigint").parquet(f"{root}/counts").groupBy("ifname", "reason").agg(F.sum("frames").alias("frames"))
 
 
+def device_sessions(spark: SparkSession, data_dir: str, run_root: str | None = None,
+                    source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """When each device joined and left each network, with the addresses it used meanwhile."""
+    root = run_root or job_dir(spark, "sessions")
+    frames = dec.decode(_frames(spark, data_dir, source, max_files_per_trigger)).select("ifname", "seq", F.unix_micros("ts").alias("us"), "ipaddr", "hwaddr")
+    _run(repeats.new_sightings(frames), root, sessions.write_presence(root))
+    return sessions.read_sessions(spark, root)
+
+
 ALERT_COLUMNS = ["date_time", "ifname", "hostname", "ipaddr", "new_hwaddr", "new_hwaddr_org", "old_hwaddr", "old_hwaddr_org", "seq"]
 WITHDRAWAL = "ifname string, seq bigint, new_hwaddr string, old_hwaddr string"
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor
 # Frames of an interface whose ranges are kept together; a busy interface is spread over tasks.
 BLOCK = 1 << 20
 COUNTS = "ifname string, reason string, frames bigint"
+SIGHTINGS = "ifname string, us bigint, ipaddr string, hwaddr string"
 
 
 def add_to_ranges(ranges: np.ndarray, seqs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,19 +34,39 @@ class SeenFrames(StatefulProcessor):
     def init(self, handle) -> None:
         self.ranges = handle.getValueState("ranges", "ranges binary")
 
-    def handleInputRows(self, key, rows, timerValues):
+    def first_landed(self, rows) -> pd.DataFrame:
+        """The frames that have not landed before, once each."""
         found = pd.concat(rows).drop_duplicates("seq")
         ranges = np.frombuffer(self.ranges.get()[0], np.int64).reshape(-1, 2) if self.ranges.exists() else np.empty((0, 2), np.int64)
         new, ranges = add_to_ranges(ranges, found.seq.to_numpy())
         self.ranges.update((ranges.tobytes(),))
-        counts = found[new].groupby("reason").size()
+        return found[new]
+
+    def handleInputRows(self, key, rows, timerValues):
+        counts = self.first_landed(rows).groupby("reason").size()
         yield pd.DataFrame({"ifname": key[0], "reason": counts.index, "frames": counts.to_numpy()})
 
     def close(self) -> None:
         pass
 
 
+class NewSightings(SeenFrames):
+    """Hands on new frames that were accepted."""
+
+    def handleInputRows(self, key, rows, timerValues):
+        new = self.first_landed(rows)
+        yield new.loc[new.hwaddr.notna(), ["ifname", "us", "ipaddr", "hwaddr"]]
+
+
+def _by_block(frames: DataFrame, *columns: str):
+    return frames.select("ifname", F.floor(F.col("seq") / BLOCK).alias("block"), "seq", *columns).groupBy("ifname", "block")
+
+
 def count_reasons(frames: DataFrame) -> DataFrame:
     """Counts ``(ifname, reason, frames)`` to add per batch, from all frames of a stream (ifname, seq, reason or null)."""
-    return frames.select("ifname", F.floor(F.col("seq") / BLOCK).alias("block"), "seq", "reason").groupBy("ifname", "block").transformWithStateInPandas(
-        SeenFrames(), COUNTS, "Append", "None")
+    return _by_block(frames, "reason").transformWithStateInPandas(SeenFrames(), COUNTS, "Append", "None")
+
+
+def new_sightings(frames: DataFrame) -> DataFrame:
+    """Each sighting once, from all frames of a stream (ifname, seq, us, ipaddr, hwaddr or null where refused)."""
+    return _by_block(frames, "us", "ipaddr", "hwaddr").transformWithStateInPandas(NewSightings(), SIGHTINGS, "Append", "None")
