@@ -192,6 +192,13 @@ def watch_stream(spark: SparkSession, data_dir: str, run_root: str | None = None
     return delivered_alerts(spark, root).select(*ALERT_COLUMNS)
 
 
+def live_changes(spark: SparkSession, data_dir: str, run_root: str, source: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """New and changed bindings as :func:`watch_stream` alerts them, with the packet time and without names."""
+    events = expire_bindings(spark, data_dir, run_root, frames=_kept_frames(spark, data_dir, source, max_files_per_trigger))
+    return events.where("kind != 'refreshed'").drop("kind", "utime").withColumnRenamed("hwaddr", "new_hwaddr")
+
+
 def resume_watch(spark: SparkSession, data_dir: str, run_root: str | None = None, source: str | None = None,
                  max_files_per_trigger: int | None = None, handler=None, registry_root: str | None = None) -> DataFrame:
     """The streaming watch started from stored history: addresses already known raise no alert."""

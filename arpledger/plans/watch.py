@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from arpledger.config import job_dir
 from arpledger.operators import decode as dec
 from arpledger.operators import enrich
-from arpledger.operators import filters, incidents
+from arpledger.operators import corrections, filters, incidents
 from arpledger.operators import tracking as trk
 from arpledger.operators.incidents import INCIDENT_GAP
+from arpledger.plans import streams
 from arpledger.plans.frames import landed_frames
 from arpledger.plans.registry import publish_registry, read_registry
-from arpledger.plans.tracking import decoded_frames, sightings_of, triggers_of
+from arpledger.plans.tracking import decoded_frames, sightings, sightings_of, triggers_of
 from arpledger.sources import snapshots
 from arpledger.sources.tables import read_table
 
@@ -45,17 +46,19 @@ def alerts_from_runs(runs: DataFrame, registry: DataFrame, hostnames: DataFrame)
     return enrich.enrich_changes(changes, registry, hostnames)
 
 
-def deliver_outbox(messages: DataFrame, outbox: str) -> DataFrame:
+def deliver_outbox(messages: DataFrame, outbox: str, *more_key: str) -> DataFrame:
     """Append messages whose (ifname, seq) the outbox does not hold yet; returns the new rows.
 
+    ``more_key`` names string columns that tell apart several messages about one frame.
+
     The outbox is a folder of Parquet files; a rerun over the same alerts finds
     every key present and appends nothing.
     """
-    spark = messages.sparkSession
+    spark, key = messages.sparkSession, ["ifname", "seq", *more_key]
     if snapshots.path_exists(spark, outbox):
-        held = spark.read.schema("ifname string, seq bigint").parquet(outbox).select("ifname", "seq")
-        messages = messages.join(held, ["ifname", "seq"], "left_anti")
-    fresh = messages.dropDuplicates(["ifname", "seq"]).checkpoint()
+        held = spark.read.schema(messages.select(*key).schema).parquet(outbox)
+        messages = messages.join(held, key, "left_anti")
+    fresh = messages.dropDuplicates(key).checkpoint()
     fresh.write.mode("append").parquet(outbox)
     return fresh
 
@@ -115,3 +118,21 @@ def alert_incidents(spark: SparkSession, data_dir: str, out_root: str | None = N
     told = read_table(spark, data_dir, "monitors").where("notify").select("ifname").distinct()
     deliver_outbox(found.select("ifname", "seq", "message").join(told, "ifname", "left_semi"), f"{out_root or job_dir(spark, 'incidents')}/outbox")
     return found
+
+
+def alert_corrections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Alerts of the live watch that late frames proved wrong or left out.
+
+    The live alerts are raised in arrival order, the true ones in the order of packet times.  Each correction
+    goes to the outbox once, for interfaces with notification on; a later run with the same ``out_root`` takes in newly
+    landed frames and adds what they change.
+    """
+    root = out_root or job_dir(spark, "corrections")
+    monitors = read_table(spark, data_dir, "monitors")
+    seen = sightings(spark, data_dir, watched_frames(spark, data_dir))
+    runs = trk.history_runs(seen, monitors, None, "eager", last_times=trk.last_sighting_seconds(seen))
+    true = runs.withColumnsRenamed({"first_seen": "ts", "hwaddr": "new_hwaddr"})
+    found = corrections.alert_corrections(streams.live_changes(spark, data_dir, f"{root}/live"), true).checkpoint()
+    told = monitors.where("notify").select("ifname").distinct()
+    deliver_outbox(corrections.correction_messages(found).join(told, "ifname", "left_semi"), f"{root}/outbox", "message")
+    return found

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arpledger.operators import decode
-from arpledger.plans import streams
+from arpledger.plans import streams, watch
+from arpledger.schemas import TABLES
 from arpledger.sources.tables import read_table
 from arpledger.streaming import repeats, tracker
+from helpers import frames_df
+from test_sessions import arp
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +30,11 @@ def landings(spark, data_root, tmp_path_factory):
     return folder, root
 
 
-def model(frames, days=None):
-    """The rules applied one sighting at a time."""
+def model(frames, days=None, order="seq"):
+    """The rules applied one sighting at a time, in arrival order or by packet time (``us``)."""
     rows = decode.observations(decode.cut_frames(frames)).withColumn("us", F.unix_micros("ts")).collect()
     current, events = {}, set()
-    for r in sorted(rows, key=lambda r: (r.ifname, r.seq)):
+    for r in sorted(rows, key=lambda r: (r.ifname, r[order], r.seq)):
         key, s = (r.ifname, r.iptype, r.ipaddr), r.us // 1_000_000
         cur = current.get(key)
         if days is not None and cur and cur[3] <= s - days.get(r.ifname, 30) * 86400:
@@ -228,3 +231,27 @@ def test_alerts_proved_wrong_by_late_frames_are_withdrawn(spark, landings, tmp_p
     name = lambda df: [(r.ifname, r.seq, r.new_hwaddr, r.old_hwaddr) for r in df.collect()]
     sent, withdrawn = (name(spark.read.parquet(str(tmp_path / "run" / "outbox" / kind))) for kind in ("alerts", "withdrawals"))
     assert withdrawn and sorted(sent) == sorted(withdrawn + name(found))
+
+
+def test_corrections_turn_live_alerts_into_true_ones(spark, tmp_path):
+    folder, root, rng = str(tmp_path / "tables"), str(tmp_path / "run"), random.Random(4)
+    # Frames made up for the test: on eth0 and eth1 many come late, on eth2 none.
+    rows = [(f"eth{i}", n, 3600 * (n + (rng.randrange(-12, 12) if i < 2 else 0)), arp(rng.choice([1, 1, 1, 2]), rng.randrange(2, 5)))
+            for i in range(3) for n in range(100)]
+    monitors = [{"ifname": "eth0", "notify": True, "delete_days": 1}, {"ifname": "eth1", "notify": False}, {"ifname": "eth2", "notify": True}]
+    frames_df(spark, rows).write.parquet(f"{folder}/frames.parquet")
+    for name, held in (("monitors", monitors), ("scope_rules", [])):
+        spark.createDataFrame(held, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    live, true = ({(i, q): (h, o) for i, q, k, h, o, _ in model(frames_df(spark, rows), {"eth0": 1}, order)[0] if k != "refreshed"} for order in ("seq", "us"))
+    found = watch.alert_corrections(spark, folder, root).collect()
+    assert {r.correction for r in found} == {"withdrawn", "missed", "changed"} and {r.ifname for r in found} == {"eth0", "eth1"}
+    for r in found:
+        at, new, old = (r.ifname, r.seq), r.new_hwaddr, r.live_old_hwaddr
+        assert live.pop(at, None) == (None if r.correction == "missed" else (new, old))
+        if r.correction != "withdrawn":
+            live[at] = new, r.true_old_hwaddr
+    assert live == true
+
+    watch.alert_corrections(spark, folder, root)  # a second run has nothing to add
+    sent = spark.read.parquet(f"{root}/outbox").collect()
+    assert sorted((r.ifname, r.seq) for r in sent) == sorted((r.ifname, r.seq) for r in found if r.ifname == "eth0")
