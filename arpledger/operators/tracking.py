@@ -29,8 +29,10 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -327,6 +329,73 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     return runs.withColumn("survives", survives).drop("_L", "days")
 
 
+def continue_runs(obs: DataFrame, state: DataFrame, sweeps: list[Row], days: dict[str, int]) -> DataFrame:
+    """Follow stored runs through the sightings of a short later period, with sweep retention.
+
+    ``state`` has the open run of each address (KEY, hwaddr, first_seen, seq, utime), ``sweeps`` the
+    sweeps (ifname, sweep_sec, us, seq) up to the period's end, and ``days`` the retention of interfaces.
+    Returns the runs that ``ended`` and those still ``open``, as named in ``kind``.
+
+    One sort puts each address's sightings behind its open run.  A run can only begin where the
+    MAC changes or after a long gap; in between, one search finds each heartbeat.
+    """
+    seeds = state.select(*KEY, "hwaddr", F.unix_micros("first_seen").alias("us"), "seq", "utime")
+    rows = seeds.unionByName(obs.select(*KEY, "hwaddr", F.unix_micros("ts").alias("us"), "seq"), allowMissingColumns=True)
+    rows = rows.repartition(*KEY).sortWithinPartitions(*KEY, F.col("utime").asc_nulls_last(), "us", "seq")
+    min_gap = MIN_RETENTION_DAYS * SECONDS_PER_DAY - REFRESH_SECONDS
+    swept: dict[str, tuple[list, list]] = {}
+    for r in sorted(sweeps, key=lambda r: r.sweep_sec):
+        triggers, seconds = swept.setdefault(r.ifname, ([], []))
+        triggers.append((r.us, -1 if r.seq is None else r.seq))
+        seconds.append(r.sweep_sec)
+
+    def expired(ifname, us, seq, utime):
+        triggers, seconds = swept.get(ifname, ((), ()))
+        before = bisect_left(triggers, (us, seq))
+        return before > 0 and utime <= seconds[before - 1] - days.get(ifname, DEFAULT_RETENTION_DAYS) * SECONDS_PER_DAY
+
+    def follow(batches):
+        key, run, last = None, None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            us, seqs = batch.column("us").to_numpy(), batch.column("seq").to_numpy()
+            stored = batch.column("utime").is_valid().to_numpy(zero_copy_only=False)
+            seconds = np.where(stored, batch.column("utime").fill_null(0).to_numpy(), us // MICROS_PER_SECOND)
+            gaps = np.diff(seconds, prepend=last)
+            begins = stored | (gaps > min_gap)
+            begins[0] = True
+            begins[1:] |= stored[:-1]
+            for name in (*KEY, "hwaddr"):
+                values = batch.column(name)
+                begins[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+            places = np.flatnonzero(begins)
+            found = []
+            named = zip(*(batch.column(name).take(pa.array(places)).to_pylist() for name in (*KEY, "hwaddr")))
+            for place, end, (*address, mac) in zip(places.tolist(), [*places[1:].tolist(), len(us)], named):
+                if address != key:
+                    if run:
+                        found.append(("open", *key, *run))
+                    key, run = address, None
+                at, seq = int(us[place]), int(seqs[place])
+                if run and (run[0] != mac or gaps[place] > min_gap and expired(key[0], at, seq, run[3])):
+                    found.append(("ended", *key, *run))
+                    run = None
+                run = run or (mac, at, seq, int(seconds[place]))
+                while (place := bisect_left(seconds, run[3] + REFRESH_SECONDS, place, end)) < end:
+                    run = *run[:3], int(seconds[place])
+            last = int(seconds[-1])
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in found], arrow)
+        if run:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, ("open", *key, *run)))], arrow)
+
+    names = ["kind", *KEY, "hwaddr", "us", "seq", "utime"]
+    types = {"iptype": pa.int32(), "us": pa.int64(), "seq": pa.int64(), "utime": pa.int64()}
+    arrow = pa.schema([(name, types.get(name, pa.string())) for name in names])
+    runs = rows.mapInArrow(follow, "kind string, ifname string, iptype int, ipaddr string, hwaddr string, us bigint, seq bigint, utime bigint")
+    return runs.withColumn("first_seen", F.timestamp_micros("us")).drop("us")
+
+
 def last_sighting_seconds(obs: DataFrame) -> DataFrame:
     """(ifname, last_s): floor of ts of each interface's last sighting by (ts, seq)."""
     return obs.groupBy("ifname").agg(F.max(F.struct("ts", "seq")).alias("_k")).select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpledger.config import SECONDS_PER_DAY, job_dir
@@ -58,6 +58,7 @@ def extend_history(spark: SparkSession, monitors: DataFrame, root: str, stop_aft
     found = [[r.slice for r in d.select("slice").distinct().collect()] for d in deliveries]
     state, sweeps = spark.createDataFrame([], RUN_SCHEMA), spark.createDataFrame([], "ifname string, sweep_sec bigint, ts timestamp, seq bigint")
     ended, built, complete = [], 0, True
+    days = {r.ifname: r.days for r in trk.retention_days(monitors).collect()}
     for start in sorted(set().union(*found)):
         newest = max(n for n, slices in enumerate(found) if min(slices) <= start)
         folder = f"{root}/slices/delivery={newest}/day={dt.date(1970, 1, 1) + dt.timedelta(days=start)}"
@@ -69,7 +70,7 @@ def extend_history(spark: SparkSession, monitors: DataFrame, root: str, stop_aft
             decoded = frames[0]
             for more in frames[1:]:
                 decoded = decoded.unionByName(more)
-            snapshots.publish(_slice(decoded, monitors, state, sweeps), folder)
+            snapshots.publish(_slice(decoded, days, state, sweeps), folder)
             built += 1
         path = snapshots.latest_version(spark, folder)
         table = spark.read.schema(SLICE_SCHEMA).parquet(path)
@@ -85,24 +86,15 @@ def extend_history(spark: SparkSession, monitors: DataFrame, root: str, stop_aft
     return spark.read.schema(f"{RUN_SCHEMA}, survives boolean, complete boolean").parquet(path)
 
 
-def _slice(decoded: DataFrame, monitors: DataFrame, state: DataFrame, last_sweeps: DataFrame) -> DataFrame:
+def _slice(decoded: DataFrame, days: dict[str, int], state: DataFrame, last_sweeps: DataFrame) -> DataFrame:
     """Rows of one slice: runs ended in it, runs open after it, and every interface's last sweep."""
-    new_sweeps = trk.sweep_schedule(triggers_of(decoded), seeds=last_sweeps).select("ifname", "sweep_sec", "ts", "seq").checkpoint()
-    sweeps = last_sweeps.unionByName(new_sweeps)
-    numbered = sweeps.withColumn("sweep_no", F.row_number().over(Window.partitionBy("ifname").orderBy("sweep_sec")))
-    runs = trk.history_runs(sightings_of(decoded), monitors, numbered, "sweep",
-                            seeds=state.select(*trk.KEY, "hwaddr", F.col("utime").alias("u")))
-    # A continued run keeps the sighting that opened it.
-    opened = state.select(*trk.KEY, F.col("first_seen").alias("_first_seen"), F.col("seq").alias("_seq"))
-    continued = F.col("_ord") == 0
-    runs = runs.join(opened, trk.KEY, "left").select(
-        *trk.KEY, "hwaddr", F.when(continued, F.col("_first_seen")).otherwise(F.col("first_seen")).alias("first_seen"),
-        F.when(continued, F.col("_seq")).otherwise(F.col("seq")).alias("seq"), "utime", "_ord")
-    newest = Window.partitionBy(*trk.KEY).orderBy(F.desc("_ord"), F.desc("first_seen"), F.desc("seq"))
-    kind = F.when(F.row_number().over(newest) == 1, "open").otherwise("ended")
-    last = sweeps.groupBy("ifname").agg(F.max(F.struct("sweep_sec", "ts", "seq")).alias("k")).select(
-        F.lit("sweep").alias("kind"), "ifname", F.col("k.ts").alias("first_seen"), F.col("k.seq").alias("seq"), F.col("k.sweep_sec").alias("utime"))
-    return runs.select(kind.alias("kind"), *RUN).unionByName(last, allowMissingColumns=True)
+    # A slice has a few sweeps per interface, whatever the number of frames.
+    sweeps = last_sweeps.select("ifname", "sweep_sec", "ts", "seq").unionByName(
+        trk.sweep_schedule(triggers_of(decoded), seeds=last_sweeps).drop("sweep_no")).select("ifname", "sweep_sec", F.unix_micros("ts").alias("us"), "seq").collect()
+    last = {r.ifname: r for r in sorted(sweeps, key=lambda r: r.sweep_sec)}
+    kept = decoded.sparkSession.createDataFrame([(r.ifname, r.us, r.seq, r.sweep_sec) for r in last.values()], "ifname string, us bigint, seq bigint, utime bigint")
+    return trk.continue_runs(sightings_of(decoded), state, sweeps, days).select("kind", *RUN).unionByName(
+        kept.select(F.lit("sweep").alias("kind"), "ifname", F.timestamp_micros("us").alias("first_seen"), "seq", "utime"), allowMissingColumns=True)
 
 
 def backfill_history(spark: SparkSession, data_dir: str, run_root: str | None = None, stop_after: int | None = None,

@@ -59,3 +59,17 @@ def test_backfill_resumes_and_takes_in_new_days_and_late_frames(spark, tmp_path)
     assert {r.change for r in changes} >= {"added", "updated"}
     again = backfill.backfill_history(spark, str(data), run_root=root).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, new))
+
+
+def test_a_further_day_takes_few_jobs(spark, tmp_path):
+    context, jobs = spark.sparkContext, []
+    monitors = spark.createDataFrame([("eth0", "sensor", 1, 128, False, True)], MONITORS)
+    for days in (1, 4):
+        rows = [("eth0", day + 1, day * 86400, arp(bytes.fromhex("00000c000001"), bytes([192, 0, 2, 1]))) for day in range(days)]
+        frames, root = frames_df(spark, rows).withColumn("caplen", F.length("frame")), str(tmp_path / f"run{days}")
+        backfill.take_in(spark, frames, root)
+        context.setJobGroup(root, "history")
+        assert backfill.extend_history(spark, monitors, root).count() == 1
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(root)))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 3 * 10
