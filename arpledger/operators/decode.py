@@ -1,6 +1,6 @@
 """Validating decoder for ARP and IPv6 Neighbor Discovery frames.
 
-Every check is a built-in column expression over the frame's hex text, so a
+Every check is a built-in column expression over the frame's bytes, so a
 frame is decoded in one code-generated projection with no Python and no
 shuffle.  The first failing check of each layer gives the refusal reason:
 
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from arpledger.config import DEFAULT_SNAPLEN
 from arpledger.functions.addresses import with_ipv6_text
-from arpledger.functions.binary import hex_bytes, hex_of, ipv4_text, is_zero, mac_text, uint
+from arpledger.functions.binary import cut, has_bytes, hex_bytes, ipv4_text, is_zero, mac_text, uint
 
 ETHERTYPE_ARP = 0x0806
 ETHERTYPE_IPV6 = 0x86DD
-ICMPV6 = 58
-ND_SOLICIT = 135
-ND_ADVERT = 136
+# The next-header byte and message types, in hex.
+ICMPV6 = "3a"
+ND_SOLICIT = "87"
+ND_ADVERT = "88"
 # Neighbor Discovery options start at this byte of the frame.
 ND_OPTIONS_START = 79
 
@@ -55,17 +56,16 @@ def without_repeats(frames: DataFrame) -> DataFrame:
 
 
 def _ethernet(df: DataFrame) -> DataFrame:
-    hx, n = F.col("_hx"), F.col("caplen")
-    src = hex_bytes(hx, 7, 6)
-    ethertype = F.when(n >= 14, uint(hx, 13, 2).cast("int"))
+    frame, n = F.col("frame"), F.col("caplen")
+    ethertype = F.when(n >= 14, uint(frame, 13, 2).cast("int"))
     reason = (
         F.when(n < 14, F.lit("eth_short"))
-        .when(src.isin("000000000000", "ffffffffffff"), F.lit("eth_bad_source"))
+        .when(has_bytes(frame, 7, "000000000000", "ffffffffffff"), F.lit("eth_bad_source"))
         .when(~ethertype.isin(ETHERTYPE_ARP, ETHERTYPE_IPV6), F.lit("eth_type"))
     )
-    return df.withColumn("_hx", hex_of(F.col("frame"))).select(
+    return df.select(
         "*",
-        F.when(n >= 12, mac_text(hx, 7)).alias("eth_src"),
+        F.when(n >= 12, mac_text(frame, 7)).alias("eth_src"),
         ethertype.alias("ethertype"),
     ).withColumn("eth_reason", reason).withColumn(
         "route",
@@ -75,24 +75,24 @@ def _ethernet(df: DataFrame) -> DataFrame:
 
 
 def _arp(df: DataFrame) -> DataFrame:
-    hx, n = F.col("_hx"), F.col("caplen")
+    frame, n = F.col("frame"), F.col("caplen")
     reason = (
         F.when(n < 42, F.lit("arp_short"))
-        .when(~uint(hx, 15, 2).isin(1, 6), F.lit("arp_hw_type"))
-        .when(uint(hx, 17, 2) != 0x0800, F.lit("arp_proto_type"))
-        .when(uint(hx, 19) != 6, F.lit("arp_hw_len"))
-        .when(uint(hx, 20) != 4, F.lit("arp_proto_len"))
-        .when(~uint(hx, 21, 2).isin(1, 2), F.lit("arp_opcode"))
-        .when(hex_bytes(hx, 23, 6) != hex_bytes(hx, 7, 6), F.lit("arp_mac_mismatch"))
-        .when(is_zero(hx, 29, 4), F.lit("arp_zero_sender"))
+        .when(~has_bytes(frame, 15, "0001", "0006"), F.lit("arp_hw_type"))
+        .when(~has_bytes(frame, 17, "0800"), F.lit("arp_proto_type"))
+        .when(~has_bytes(frame, 19, "06"), F.lit("arp_hw_len"))
+        .when(~has_bytes(frame, 20, "04"), F.lit("arp_proto_len"))
+        .when(~has_bytes(frame, 21, "0001", "0002"), F.lit("arp_opcode"))
+        .when(cut(frame, 23, 6) != cut(frame, 7, 6), F.lit("arp_mac_mismatch"))
+        .when(is_zero(frame, 29, 4), F.lit("arp_zero_sender"))
     )
     is_arp = F.col("route") == "arp"
     return df.withColumn("arp_reason", F.when(is_arp, reason)).withColumn(
-        "opcode", F.when(is_arp & (n >= 22), uint(hx, 21, 2).cast("int"))
+        "opcode", F.when(is_arp & (n >= 22), uint(frame, 21, 2).cast("int"))
     )
 
 
-def _option_walk(hx: Column, n: Column) -> Column:
+def _option_walk(frame: Column, n: Column) -> Column:
     """Walk the ND options; returns struct(options, reason, claimed).
 
     From byte 79, while two or more captured bytes remain: the option length is
@@ -102,7 +102,7 @@ def _option_walk(hx: Column, n: Column) -> Column:
     (``nd_opt_mac_mismatch``).  Each step advances at least 8 bytes, so the
     number of steps is bounded by the captured length.
     """
-    src = hex_bytes(hx, 7, 6)
+    src = hex_bytes(frame, 7, 6)
     null_s = F.lit(None).cast("string")
     init = F.struct(
         F.lit(ND_OPTIONS_START).alias("p"), F.lit(False).alias("done"), F.lit(0).alias("options"),
@@ -112,10 +112,10 @@ def _option_walk(hx: Column, n: Column) -> Column:
     def step(acc, _):
         p = acc["p"]
         left = n - p + 1
-        length = uint(hx, p + 1).cast("int") * 8
-        kind = uint(hx, p).cast("int")
+        length = uint(frame, p + 1).cast("int") * 8
+        kind = uint(frame, p).cast("int")
         lladdr = kind.isin(1, 2)
-        claimed = hex_bytes(hx, p + 2, 6)
+        claimed = hex_bytes(frame, p + 2, 6)
 
         def stop(reason, claim=null_s):
             return F.struct(p.alias("p"), F.lit(True).alias("done"), acc["options"].alias("options"),
@@ -132,30 +132,34 @@ def _option_walk(hx: Column, n: Column) -> Column:
                                 null_s.alias("claimed")))
         )
 
+    # Most frames have one option, the sender's own address, and need no walk.
+    plain = (n == ND_OPTIONS_START + 7) & has_bytes(frame, ND_OPTIONS_START, "0101", "0201") & (cut(frame, ND_OPTIONS_START + 2, 6) == cut(frame, 7, 6))
+    one = F.struct(F.lit(ND_OPTIONS_START + 8).alias("p"), F.lit(True).alias("done"), F.lit(1).alias("options"),
+                   null_s.alias("reason"), null_s.alias("claimed"))
     steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((n - 78) / 8).cast("int") + 2))
-    return F.aggregate(steps, init, step)
+    return F.when(plain, one).otherwise(F.aggregate(steps, init, step))
 
 
 def _nd(df: DataFrame) -> DataFrame:
-    hx, n = F.col("_hx"), F.col("caplen")
+    frame, n = F.col("frame"), F.col("caplen")
     is_nd = F.col("route") == "nd"
-    reaches_options = is_nd & (n >= 78) & (uint(hx, 21) == ICMPV6) & uint(hx, 55).isin(ND_SOLICIT, ND_ADVERT)
-    df = df.withColumn("_walk", F.when(reaches_options, _option_walk(hx, n)))
+    reaches_options = is_nd & (n >= 78) & (has_bytes(frame, 21, ICMPV6)) & has_bytes(frame, 55, ND_SOLICIT, ND_ADVERT)
+    df = df.withColumn("_walk", F.when(reaches_options, _option_walk(frame, n)))
     reason = (
         F.when(n < 54, F.lit("ip6_short"))
-        .when(uint(hx, 21) != ICMPV6, F.lit("ip6_next_header"))
+        .when(~has_bytes(frame, 21, ICMPV6), F.lit("ip6_next_header"))
         .when(n < 62, F.lit("icmp6_short"))
-        .when(~uint(hx, 55).isin(ND_SOLICIT, ND_ADVERT), F.lit("icmp6_type"))
+        .when(~has_bytes(frame, 55, ND_SOLICIT, ND_ADVERT), F.lit("icmp6_type"))
         .when(n < 78, F.lit("nd_short"))
         .when(F.col("_walk.reason").isNotNull(), F.col("_walk.reason"))
-        .when(is_zero(hx, 23, 16), F.lit("nd_unspecified_source"))
+        .when(is_zero(frame, 23, 16), F.lit("nd_unspecified_source"))
     )
-    missing = uint(hx, 19, 2) - (n - 54)
-    reaches_type_test = is_nd & (n >= 62) & (uint(hx, 21) == ICMPV6)
+    missing = uint(frame, 19, 2) - (n - 54)
+    reaches_type_test = is_nd & (n >= 62) & (has_bytes(frame, 21, ICMPV6))
     return (
         df.withColumn("nd_reason", F.when(is_nd, reason))
         .withColumn("missing_bytes", F.when(reaches_type_test & (missing > 0), missing.cast("int")))
-        .withColumn("icmp6_type", F.when(is_nd & (n >= 55), uint(hx, 55).cast("int")))
+        .withColumn("icmp6_type", F.when(is_nd & (n >= 55), uint(frame, 55).cast("int")))
         .withColumn("nd_options", F.col("_walk.options"))
         .withColumn("nd_claimed", F.col("_walk.claimed"))
     )
@@ -167,19 +171,19 @@ def decode(frames: DataFrame) -> DataFrame:
     Adds eth_src, ethertype, eth_reason, route, arp_reason, opcode, nd_reason,
     missing_bytes, icmp6_type, nd_options, nd_claimed, reason (the first failing
     reason of any layer), iptype, ipaddr and hwaddr (for accepted frames) and
-    keeps the frame's hex text in ``_hx`` for further field access.
+    keeps the frame for further field access.
     """
     df = _nd(_arp(_ethernet(frames)))
-    hx = F.col("_hx")
+    frame = F.col("frame")
     reason = F.coalesce("eth_reason", "arp_reason", "nd_reason")
     accepted = F.col("reason").isNull() & F.col("route").isNotNull()
     df = df.withColumn("reason", reason)
-    df = with_ipv6_text(df, F.when(accepted & (F.col("route") == "nd"), hex_bytes(hx, 23, 16)), "_v6src")
+    df = with_ipv6_text(df, F.when(accepted & (F.col("route") == "nd"), hex_bytes(frame, 23, 16)), "_v6src")
     return _barrier(df.select(
         *[c for c in df.columns if c != "_v6src"],
         F.when(accepted, F.when(F.col("route") == "arp", F.lit(4)).otherwise(F.lit(6))).alias("iptype"),
-        F.when(accepted & (F.col("route") == "arp"), ipv4_text(hx, 29)).otherwise(F.col("_v6src")).alias("ipaddr"),
-        F.when(accepted, mac_text(hx, 7)).alias("hwaddr"),
+        F.when(accepted & (F.col("route") == "arp"), ipv4_text(frame, 29)).otherwise(F.col("_v6src")).alias("ipaddr"),
+        F.when(accepted, F.col("eth_src")).alias("hwaddr"),
     ))
 
 
@@ -217,25 +221,25 @@ def decode_ethernet(frames: DataFrame) -> DataFrame:
 
 def decode_arp(frames: DataFrame) -> DataFrame:
     df = keep(_barrier(_arp(_ethernet(frames))), F.col("route") == "arp")
-    hx = F.col("_hx")
+    frame = F.col("frame")
     ok = F.col("arp_reason").isNull()
     return df.select(
         "ifname", "seq", "ts", "opcode",
-        F.when(ok, ipv4_text(hx, 29)).alias("ipaddr"),
-        F.when(ok, mac_text(hx, 7)).alias("hwaddr"),
+        F.when(ok, ipv4_text(frame, 29)).alias("ipaddr"),
+        F.when(ok, F.col("eth_src")).alias("hwaddr"),
         F.col("arp_reason").alias("reason"),
     ).dropDuplicates(["ifname", "seq"])
 
 
 def decode_nd(frames: DataFrame) -> DataFrame:
     df = keep(_barrier(_nd(_ethernet(frames))), F.col("route") == "nd")
-    hx = F.col("_hx")
+    frame = F.col("frame")
     ok = F.col("nd_reason").isNull()
-    df = with_ipv6_text(df, F.when(ok, hex_bytes(hx, 23, 16)), "_v6src")
+    df = with_ipv6_text(df, F.when(ok, hex_bytes(frame, 23, 16)), "_v6src")
     return df.select(
         "ifname", "seq", "ts", "icmp6_type",
         F.col("_v6src").alias("ipaddr"),
-        F.when(ok, mac_text(hx, 7)).alias("hwaddr"),
+        F.when(ok, F.col("eth_src")).alias("hwaddr"),
         F.col("nd_reason").alias("reason"), "missing_bytes",
     ).dropDuplicates(["ifname", "seq"])
 
@@ -282,7 +286,7 @@ def rejected_with_claims(frames: DataFrame) -> DataFrame:
     """Refused frames with the MAC each spoofing refusal claimed (ARP sender or ND option)."""
     df = decode(frames)
     claimed = (
-        F.when(F.col("reason") == "arp_mac_mismatch", hex_bytes(F.col("_hx"), 23, 6))
+        F.when(F.col("reason") == "arp_mac_mismatch", hex_bytes(F.col("frame"), 23, 6))
         .when(F.col("reason") == "nd_opt_mac_mismatch", F.col("nd_claimed"))
     )
     return keep(df, F.col("reason").isNotNull()).select(
@@ -296,19 +300,19 @@ def addressed_frames(frames: DataFrame) -> DataFrame:
     ``asks`` marks ARP requests and neighbor solicitations, which ask for ``target_ip``.
     """
     df = accepted_only(decode(frames))
-    hx = F.col("_hx")
+    frame = F.col("frame")
     v6 = F.col("iptype") == 6
-    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 23, 16)), "_s6", dotted=True)
-    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 39, 16)), "_d6", dotted=True)
-    df = with_ipv6_text(df, F.when(v6, hex_bytes(hx, 63, 16)), "_t6", dotted=True)
-    asks = F.when(v6, hex_bytes(hx, 55, 1) == "87").otherwise(hex_bytes(hx, 21, 2) == "0001")
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(frame, 23, 16)), "_s6", dotted=True)
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(frame, 39, 16)), "_d6", dotted=True)
+    df = with_ipv6_text(df, F.when(v6, hex_bytes(frame, 63, 16)), "_t6", dotted=True)
+    asks = F.when(v6, has_bytes(frame, 55, ND_SOLICIT)).otherwise(has_bytes(frame, 21, "0001"))
     return df.select(
         "ifname", "seq", "ts", "iptype", asks.alias("asks"),
-        mac_text(hx, 7).alias("src_mac"),
-        mac_text(hx, 1).alias("dst_mac"),
-        F.when(v6, F.col("_s6")).otherwise(ipv4_text(hx, 29)).alias("src_ip"),
+        F.col("eth_src").alias("src_mac"),
+        mac_text(frame, 1).alias("dst_mac"),
+        F.when(v6, F.col("_s6")).otherwise(ipv4_text(frame, 29)).alias("src_ip"),
         F.col("_d6").alias("dst_ip"),
-        F.when(v6, F.col("_t6")).otherwise(ipv4_text(hx, 39)).alias("target_ip"),
+        F.when(v6, F.col("_t6")).otherwise(ipv4_text(frame, 39)).alias("target_ip"),
     ).dropDuplicates(["ifname", "seq"])
 
 

@@ -18,18 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpledger.functions.addresses import is_mac_text, with_network_bounds
-from arpledger.functions.binary import hex_bytes, hex_of, is_zero, uint
+from arpledger.functions.binary import has_bytes, hex_bytes, is_zero
 
 
 def discovery_predicate(frame, caplen):
     """True for ARP with a nonzero sender and NS/NA with a specified IPv6 source."""
-    hx = hex_of(frame)
     n = caplen
-    etype = hex_bytes(hx, 13, 2)
-    arp = (etype == "0806") & (n >= 32) & ~is_zero(hx, 29, 4)
+    arp = has_bytes(frame, 13, "0806") & (n >= 32) & ~is_zero(frame, 29, 4)
     nd = (
-        (etype == "86dd") & (n >= 55) & (uint(hx, 21) == 58) & uint(hx, 55).isin(135, 136)
-        & (n >= 38) & ~is_zero(hx, 23, 16)
+        has_bytes(frame, 13, "86dd") & (n >= 55) & has_bytes(frame, 21, "3a") & has_bytes(frame, 55, "87", "88")
+        & (n >= 38) & ~is_zero(frame, 23, 16)
     )
     return F.coalesce(arp | nd, F.lit(False))
 
@@ -97,15 +95,15 @@ def scope_filter(frames: DataFrame, rules: DataFrame) -> DataFrame:
     and it matches no exclude rule.  An IP target never matches a frame of the
     other family; a rule that targets nothing parseable matches nothing.
     """
-    hx = hex_of(F.col("frame"))
-    is_arp = hex_bytes(hx, 13, 2) == "0806"
+    frame = F.col("frame")
+    is_arp = has_bytes(frame, 13, "0806")
 
     def ip_key(end: str, arp_at: int, nd_at: int) -> Column:
-        ip = F.when(is_arp, hex_bytes(hx, arp_at, 4)).otherwise(hex_bytes(hx, nd_at, 16))
+        ip = F.when(is_arp, hex_bytes(frame, arp_at, 4)).otherwise(hex_bytes(frame, nd_at, 16))
         return F.when(F.length(ip) == 8, F.concat(F.lit(f"{end}4"), ip)).when(F.length(ip) == 32, F.concat(F.lit(f"{end}6"), ip))
 
     keys = {"_sip": ip_key("s", 29, 23), "_dip": ip_key("d", 39, 39),
-            "_smac": F.concat(F.lit("sm"), hex_bytes(hx, 7, 6)), "_dmac": F.concat(F.lit("dm"), hex_bytes(hx, 1, 6))}
+            "_smac": F.concat(F.lit("sm"), hex_bytes(frame, 7, 6)), "_dmac": F.concat(F.lit("dm"), hex_bytes(frame, 1, 6))}
     df = frames.select("*", *(c.alias(name) for name, c in keys.items())).join(scope_ranges(parse_scope_rules(rules)), "ifname", "left")
     verdict = F.lit(0)
     for name in keys:

@@ -74,3 +74,9 @@ def test_option_walk_counts_options(spark):
     rows = [("eth0", 1, 0, ND), ("eth0", 2, 1, ND + bytes.fromhex("0e01aabbccddeeff"))]
     got = {r.seq: (r.options, r.reason) for r in dec.check_nd_options(dec.cut_frames(frames_df(spark, rows))).collect()}
     assert got == {1: (1, None), 2: (2, None)}
+
+
+def test_no_frame_is_turned_into_text_as_a_whole(spark):
+    frames = frames_df(spark, [])
+    plan = dec.decode(dec.cut_frames(frames))._jdf.queryExecution().analyzed().toString()
+    assert "hex(substring(frame#" in plan and "hex(frame#" not in plan
