@@ -11,7 +11,10 @@ its recent sightings, in parts of ``PART`` sightings that each start with the bi
 them.  A sighting that follows all others costs one step.  A late one is put in its place, and
 the rules are applied again from its part on until the binding is the one that was there
 before; what that changes goes out as withdrawn and added events.  So the result does not
-depend on how frames are cut into files and batches, and a batch reads the state of its own addresses only.
+depend on how frames are cut into files and batches.
+
+The addresses of an interface are dealt over ``SLOTS`` slots.  A batch reads and writes the bindings and last
+parts of a slot in one go, and only those slots that it has addresses in.
 
 State is freed by packet time.  The stream's clock is its newest packet time less ``late_days``.
 Parts older than the clock are dropped, and with retention an address is forgotten once it has been idle
@@ -27,7 +30,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from bisect import bisect_right
-from typing import Callable
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,9 +48,14 @@ EVENT_COLUMNS = ["ifname", "seq", "ts", "iptype", "ipaddr", "kind", "hwaddr", "o
 # ``sign`` is 1 for an event, -1 for one that is withdrawn, and 0 for the binding after the batch (kind ``current``).
 OUTPUT = ("ifname string, iptype int, ipaddr string, seq bigint, us bigint, kind string, hwaddr string, old_hwaddr string, "
           "utime bigint, sign int, last bigint")
+OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT.split(", ")]
 STORED = "ifname string, iptype int, ipaddr string, hwaddr string, first_seen timestamp, utime bigint"
 # Sightings in one part of an address's state.
 PART = 1000
+# How many sightings of an address are followed at a time.
+STEP = 100 * PART
+# The addresses of an interface share this many groups of state, so that reading and writing it costs little for each address.
+SLOTS = 128
 # How many days of packet time a file may land after newer ones and still be put in its exact place.
 LATE_DAYS = 60
 
@@ -76,111 +84,165 @@ def apply_rules(binding: tuple | None, sightings: list[tuple], keep: int | None)
     return binding, events
 
 
+def split_parts(before: tuple | None, sightings: list[tuple], keep: int | None) -> Iterator[tuple[tuple[int, int], tuple]]:
+    """Cut an address's sightings into parts: the name of each (first seq, newest packet time), and what it holds."""
+    for i in range(0, len(sightings), PART):
+        held = sightings[i:i + PART]
+        yield (held[0][0], max(us for _, us, _ in held)), (before, held)
+        if i + PART < len(sightings):
+            before, _ = apply_rules(before, held, keep)
+
+
+def numbered(values: pd.Series, numbers: dict[str, int]) -> np.ndarray:
+    """A number for each value; ``numbers`` has those given before and takes up new ones."""
+    codes, distinct = pd.factorize(values)
+    return np.array([numbers.setdefault(v, len(numbers)) for v in distinct], np.int32)[codes]
+
+
 class BindingTracker(StatefulProcessor):
-    """Keeps the binding and the recent sightings of each address."""
+    """Keeps the binding and the recent sightings of each address in a slot."""
 
     def __init__(self, retention: bool):
         self.retention = retention
 
     def init(self, handle) -> None:
         self.handle = handle
-        # ``parts`` has a pair of numbers for each part: its first seq and its newest packet time.
-        self.tip = handle.getValueState("tip", "first bigint, seq bigint, hwaddr string, utime bigint, reach bigint, last bigint, days int, parts binary")
-        self.parts = handle.getMapState("parts", "start bigint", "held binary")
-
-    def _keep(self, days: int) -> int | None:
-        return days * SECONDS_PER_DAY if self.retention else None
-
-    def _load(self, start: int) -> tuple[tuple | None, list[tuple]]:
-        return pickle.loads(zlib.decompress(self.parts.getValue((start,))[0]))
-
-    def _save(self, before: tuple | None, sightings: list[tuple], days: int) -> list[tuple[int, int]]:
-        """Store sightings in parts of the usual size; their entries for the list of parts."""
-        saved = []
-        for i in range(0, len(sightings), PART):
-            held = sightings[i:i + PART]
-            self.parts.updateValue((held[0][0],), (zlib.compress(pickle.dumps((before, held)), 1),))
-            saved.append((held[0][0], max(us for _, us, _ in held)))
-            if i + PART < len(sightings):
-                before, _ = apply_rules(before, held, self._keep(days))
-        return saved
+        # ``held`` maps each address to its binding, its greatest seq, its newest packet time, the names of its
+        # parts, and what the last of them holds.  The map ``parts`` has the others.
+        self.tip = handle.getValueState("tip", "addresses int, days int, timer bigint, held binary")
+        self.parts = handle.getMapState("parts", "address string, start bigint", "held binary")
+
+    def _read(self) -> tuple[dict[str, tuple], int | None]:
+        """The addresses of the slot, and when its next timer runs."""
+        tip = self.tip.get()
+        return (pickle.loads(zlib.decompress(tip[3])), tip[2]) if tip else ({}, None)
+
+    def _write(self, held: dict[str, tuple], timer: int | None, days: int) -> None:
+        """Store the addresses, with a timer for when the first of them can be forgotten."""
+        if not held:
+            self.tip.clear()
+            return
+        if self.retention:
+            due = min(self._forget_at(binding[3], last, days) for binding, _, last, _, _ in held.values())
+            if timer is None or due < timer:
+                self.handle.registerTimer(due)
+                timer = due
+        self.tip.update((len(held), days, timer, zlib.compress(pickle.dumps(held), 1)))
+
+    def _save(self, address: str, name: tuple[int, int], part: tuple) -> None:
+        self.parts.updateValue((address, name[0]), (zlib.compress(pickle.dumps(part), 1),))
 
     def _forget_at(self, utime: int, last: int, days: int) -> int:
         """Packet time in milliseconds from which on any sighting of the address is a new one."""
         return (max(utime, last // MICROS_PER_SECOND + 1) + days * SECONDS_PER_DAY) * 1000
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        r = initialState.iloc[0]
-        first, utime, days = int(r["first"]), int(r.utime), int(r.days)
-        self.tip.update((first, -1, r.hwaddr, utime, -1, first, days, b""))
-        if self.retention:
-            self.handle.registerTimer(self._forget_at(utime, first, days))
+        held, timer = self._read()
+        for r in initialState.itertuples():
+            first = int(r.first)
+            held[r.address] = (first, -1, r.hwaddr, int(r.utime)), -1, first, [], None
+        self._write(held, timer, int(initialState.days.iloc[0]))
 
     def handleInputRows(self, key, rows, timerValues):
-        fresh = {}
+        addresses, macs, columns = {}, {}, []
         for df in rows:
             days = int(df.days.iloc[0])
-            fresh |= {seq: (seq, us, mac) for seq, us, mac in zip(df.seq.tolist(), df.us.tolist(), df.hwaddr.tolist())}
-        fresh, keep = [fresh[seq] for seq in sorted(fresh)], self._keep(days)
-        binding, reach, last, parts, known = None, -1, 0, [], self.tip.exists()
-        if known:
-            *binding, reach, last, _, packed = self.tip.get()
-            binding, parts = tuple(binding), [tuple(p) for p in np.frombuffer(packed, np.int64).reshape(-1, 2).tolist()]
-        changes = []
-        if fresh[0][0] > reach:
-            after, events = apply_rules(binding, fresh, keep)
-            changes = [(*e, 1) for e in events]
-            before, held = self._load(parts[-1][0]) if parts else (binding, [])
+            columns.append((numbered(df.address, addresses), df.seq.to_numpy(), df.us.to_numpy(), numbered(df.hwaddr, macs)))
+        # Only a step's sightings become Python objects at a time, as one address can have most of a batch.
+        address, seq, us, mac = map(np.concatenate, zip(*columns))
+        del columns
+        order = np.lexsort((seq, address))
+        order = order[np.r_[True, (np.diff(seq[order]) != 0) | (np.diff(address[order]) != 0)]]
+        ends = np.searchsorted(address[order], np.arange(len(addresses)), "right").tolist()
+        macs, keep = list(macs), days * SECONDS_PER_DAY if self.retention else None
+        held, timer = self._read()
+        found, begin = [], 0
+        for name, end in zip(addresses, ends):
+            binding, reach, last, parts, newest = held.get(name, (None, -1, 0, [], None))
+            newest, changes = newest and pickle.loads(newest), {}
+            for i in range(begin, end, STEP):
+                at = order[i:min(i + STEP, end)]
+                fresh = list(zip(seq[at].tolist(), us[at].tolist(), [macs[m] for m in mac[at].tolist()]))
+                follow = self._append if fresh[0][0] > reach else self._insert
+                binding, events, newest = follow(name, fresh, binding, parts, newest, keep)
+                for event, sign in events:
+                    changes[event] = changes.get(event, 0) + sign
+                reach, last = max(reach, fresh[-1][0]), max(last, int(us[at].max()))
+            begin = end
+            while len(parts) > 1 and parts[0][1] < timerValues.getCurrentWatermarkInMs() * 1000:
+                self.parts.removeKey((name, parts.pop(0)[0]))
+            held[name] = binding, reach, last, parts, pickle.dumps(newest)
+            iptype, ipaddr = name.split(" ", 1)
+            place = key[0], int(iptype), ipaddr
+            found += [(*place, *event, sign, last) for event, sign in changes.items() if sign]
+            found.append((*place, binding[1], binding[0], "current", binding[2], None, binding[3], 0, last))
+            if len(found) >= STEP:
+                yield pd.DataFrame(found, columns=OUTPUT_COLUMNS)
+                found = []
+        self._write(held, timer, days)
+        if found:
+            yield pd.DataFrame(found, columns=OUTPUT_COLUMNS)
+
+    def _append(self, address: str, fresh: list[tuple], binding: tuple | None, parts: list[tuple[int, int]], newest: tuple | None, keep: int | None):
+        """Add sightings that follow all others: the binding after them, their events, and the last part.  Adds to ``parts``."""
+        (before, held), events, i = newest or (binding, []), [], 0
+        while i < len(fresh):
             if len(held) >= PART:
-                parts += self._save(binding, fresh, days)
-            else:
-                parts[-1:] = self._save(before, held + fresh, days)
-            binding = after
-        else:
-            binding, changes, parts = self._insert(fresh, binding, parts, days)
-        reach, last = max(reach, fresh[-1][0]), max(last, *(us for _, us, _ in fresh))
-        while len(parts) > 1 and parts[0][1] < timerValues.getCurrentWatermarkInMs() * 1000:
-            self.parts.removeKey((parts.pop(0)[0],))
-        self.tip.update((*binding, reach, last, days, np.array(parts, np.int64).tobytes()))
-        if self.retention and not known:
-            self.handle.registerTimer(self._forget_at(binding[3], last, days))
-        current = binding[1], binding[0], "current", binding[2], None, binding[3], 0
-        yield pd.DataFrame([(*key, *row, last) for row in [*changes, current]], columns=[c.split()[0] for c in OUTPUT.split(", ")])
-
-    def _insert(self, fresh: list[tuple], binding: tuple, parts: list[tuple[int, int]], days: int):
-        """Put late sightings in their places; the binding at the end, what changes in the events, and the parts."""
+                self._save(address, parts[-1], (before, held))
+                before, held = binding, []
+            if not held:
+                parts.append(fresh[i][:2])
+            taken = fresh[i:i + PART - len(held)]
+            binding, found = apply_rules(binding, taken, keep)
+            events += [(e, 1) for e in found]
+            held += taken
+            parts[-1] = parts[-1][0], max(parts[-1][1], *(us for _, us, _ in taken))
+            i += len(taken)
+        return binding, events, (before, held)
+
+    def _insert(self, address: str, fresh: list[tuple], binding: tuple, parts: list[tuple[int, int]], newest: tuple, keep: int | None):
+        """Put late sightings in their places: the binding at the end, what changes in the events, and the last part.  Changes ``parts``."""
         places: dict[int, list[tuple]] = {}
         starts = [start for start, _ in parts]
         for sighting in fresh:
             places.setdefault(max(bisect_right(starts, sighting[0]) - 1, 0), []).append(sighting)
-        keep, changes, result, moved, current = self._keep(days), [], [], False, None
+        changes, result, moved, current, end = [], [], False, None, len(parts) - 1
         for i, part in enumerate(parts):
             if i not in places and not moved:
                 result.append(part)
                 continue
-            before, held = self._load(part[0])
+            if i == end:
+                before, held = newest
+            else:
+                before, held = pickle.loads(zlib.decompress(self.parts.getValue((address, part[0]))[0]))
+                self.parts.removeKey((address, part[0]))
             seen = {seq for seq, _, _ in held}
             merged = sorted(held + [f for f in places.get(i, ()) if f[0] not in seen])
             start = current if moved else before
             old_after, old = apply_rules(before, held, keep)
             after, new = apply_rules(start, merged, keep)
-            changes += [(*e, -1) for e in old if e not in new] + [(*e, 1) for e in new if e not in old]
-            self.parts.removeKey((part[0],))
-            result += self._save(start, merged, days)
+            was, now = set(old), set(new)
+            changes += [(e, -1) for e in old if e not in now] + [(e, 1) for e in new if e not in was]
+            pieces = list(split_parts(start, merged, keep))
+            result += [name for name, _ in pieces]
+            if i == end:
+                binding, newest = after, pieces.pop()[1]
+            for name, piece in pieces:
+                self._save(address, name, piece)
             current, moved = after, after != old_after
-            if i == len(parts) - 1:
-                binding = after
-        return binding, changes, result
+        parts[:] = result
+        return binding, changes, newest
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         if self.tip.exists():
-            *_, utime, _, last, days, _ = self.tip.get()
-            forget_at = self._forget_at(utime, last, days)
-            if forget_at <= timerValues.getCurrentWatermarkInMs():
-                self.tip.clear()
-                self.parts.clear()
-            else:
-                self.handle.registerTimer(forget_at)
+            held, _ = self._read()
+            days = self.tip.get()[1]
+            for address, (binding, _, last, parts, _) in list(held.items()):
+                if self._forget_at(binding[3], last, days) <= timerValues.getCurrentWatermarkInMs():
+                    for start, _ in parts[:-1]:
+                        self.parts.removeKey((address, start))
+                    del held[address]
+            self._write(held, None, days)
         return iter(())
 
     def close(self) -> None:
@@ -199,12 +261,14 @@ def track(sightings: DataFrame, root: str, days: DataFrame | None = None, late_d
         return df.withColumn("days", F.coalesce("days", F.lit(DEFAULT_RETENTION_DAYS)).cast("int"))
 
     # As a number the time no longer carries the watermark, so that Spark drops no late rows.
-    rows = with_days(sightings.withWatermark("ts", f"{late_days} days").select(*KEY, "seq", F.unix_micros("ts").alias("us"), "hwaddr"))
+    slot = F.pmod(F.hash("iptype", "ipaddr"), F.lit(SLOTS)).alias("slot")
+    place = ["ifname", slot, F.concat_ws(" ", "iptype", "ipaddr").alias("address")]
+    rows = with_days(sightings.withWatermark("ts", f"{late_days} days").select(*place, "seq", F.unix_micros("ts").alias("us"), "hwaddr"))
     held = None
     if path_exists(spark, f"{root}/stored"):
         best = spark.read.schema(STORED).parquet(f"{root}/stored").groupBy(*KEY).agg(F.max(F.struct("first_seen", "hwaddr", "utime")).alias("b"))
-        held = with_days(best.select(*KEY, F.unix_micros("b.first_seen").alias("first"), "b.hwaddr", "b.utime")).groupBy(*KEY)
-    return rows.groupBy(*KEY).transformWithStateInPandas(BindingTracker(days is not None), OUTPUT, "Append", "EventTime", held)
+        held = with_days(best.select(*place, F.unix_micros("b.first_seen").alias("first"), "b.hwaddr", "b.utime")).groupBy("ifname", "slot")
+    return rows.groupBy("ifname", "slot").transformWithStateInPandas(BindingTracker(days is not None), OUTPUT, "Append", "EventTime", held)
 
 
 def seed_history(history: DataFrame, root: str) -> None:

@@ -3,8 +3,10 @@
 import random
 import shutil
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +209,52 @@ def test_state_of_idle_addresses_is_freed_and_their_return_is_new(spark, tmp_pat
     assert events.where("kind = 'new'").count() == 10 * 6 + 2 + 6
 
 
+def test_many_addresses_share_their_state(spark, tmp_path):
+    noon = datetime(2024, 5, 1, 12)
+    rows = [("eth0", seq, noon + timedelta(seconds=seq), 4, f"10.0.{seq % 1000}.1", "AB"[seq // 1000]) for seq in range(2000)]
+    for part in (rows[500:], rows[:500]):
+        spark.createDataFrame(part, SIGHTING).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        follow(spark, tmp_path)
+    state = spark.read.format("statestore").option("stateVarName", "tip").load(str(tmp_path / "checkpoint"))
+    assert state.agg(F.sum("value.addresses")).first()[0] == 1000 and state.count() <= tracker.SLOTS
+    found = tracker.valid_events(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.kind, r.hwaddr, r.old_hwaddr) for r in found] == sighting_events([(ip, seq, mac, ts) for _, seq, ts, _, ip, mac in rows])
+
+
+class SlotState(dict):
+    """The state of one slot, held in memory."""
+
+    getValueState = getMapState = lambda self, name, *_: self.setdefault(name, SlotState())
+    update = lambda self, value: self.__setitem__((), value)
+    updateValue = dict.__setitem__
+    getValue = dict.__getitem__
+    removeKey = dict.__delitem__
+
+    def get(self):
+        return super().get(())
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_busy_addresses_are_followed_in_steps(monkeypatch, seed):
+    monkeypatch.setattr(tracker, "PART", 7)
+    monkeypatch.setattr(tracker, "STEP", 20)
+    rng, noon = random.Random(seed), datetime(2024, 5, 1, 12)
+    rows = [(f"10.0.0.{rng.choice([1, 1, 1, 2, 3])}", seq, rng.choice("AAAAAB"), noon + timedelta(minutes=seq * rng.choice([1, 10, 10]))) for seq in range(600)]
+    follower, state, events = tracker.BindingTracker(False), SlotState(), {}
+    follower.init(state)
+    landed = rng.sample(rows, 250)
+    for batch in (landed, [r for r in rows if r not in landed and r[1] < 400] + landed[:50], [r for r in rows if r[1] >= 400]):
+        df = pd.DataFrame([(f"4 {ip}", seq, (ts - datetime(1970, 1, 1)) // timedelta(microseconds=1), mac, 30) for ip, seq, mac, ts in rng.sample(batch, len(batch))],
+                          columns=["address", "seq", "us", "hwaddr", "days"])
+        for found in follower.handleInputRows(("eth0", 0), iter([df[:100], df[100:]]), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)):
+            for r in found[found.sign != 0].itertuples():
+                event = r.seq, r.kind, r.hwaddr, r.old_hwaddr, r.utime
+                events[event] = events.get(event, 0) + r.sign
+    assert set(events.values()) <= {0, 1}
+    assert sorted(e[:4] for e, sign in events.items() if sign) == sighting_events(rows)
+    assert all(len(tracker.pickle.loads(tracker.zlib.decompress(held))[1]) <= 7 for held, in state["parts"].values())
+
+
 def test_seen_frames_are_merged_ranges():
     rng = random.Random(3)
     ranges, seen = np.empty((0, 2), np.int64), set()
