@@ -8,7 +8,12 @@ Retention sweeps end runs whose ``u`` fell out of the interface's retention.
 
 Scale design
 ------------
-* Ordering is a window partitioned by key **and a time bucket**
+* One sort puts the sightings of each address in order, and one pass over them keeps
+  those that begin a run or move its last-update time (``run_heartbeats``): a few a day for
+  each address.  Everything downstream works on these.
+* An address with more than ``BUSY`` sightings is not left to one task: the steps below
+  find the same rows for it in time buckets.
+* Their ordering is a window partitioned by key **and a time bucket**
   (``bucket_seconds``), so a hot address (a gateway holding a third of all
   rows) is split across many tasks.  The few values that cross a bucket
   boundary (previous MAC, previous second, the latest change) come from a
@@ -17,7 +22,7 @@ Scale design
   and are dropped there, which saves a separate deduplication shuffle.
 * After ordering, only the first sighting of each second of each run is
   needed (changes, heartbeats and retention candidates are all among them),
-  so everything downstream works on at most one row per key-second.
+  so the throttle works on at most one row per key-second.
 * The throttle recurrence (each heartbeat depends on the previous one) takes at most
   one sighting per 8-hour block.  The blocks are sorted in parallel, and one search
   in each finds the next heartbeat (``throttled``).
@@ -39,11 +44,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from arpledger.config import (DEFAULT_BUCKET_SECONDS, DEFAULT_RETENTION_DAYS, MICROS_PER_SECOND,
                               REFRESH_SECONDS, SECONDS_PER_DAY, SWEEP_SECONDS)
 from arpledger.functions.timeutil import epoch_seconds
+from arpledger.operators.skew import heavy_keys
 
 KEY = ["ifname", "iptype", "ipaddr"]
 NONE = "(none)"
 # Smallest retention allowed; bounds which gaps can end a run by retention.
 MIN_RETENTION_DAYS = 1
+# Sightings of one address that one task follows; those of a busier one are cut into time buckets.
+BUSY = 1_000_000
 _BIG = 2147483647
 
 
@@ -109,6 +117,16 @@ def _order_key() -> Column:
     return F.struct(F.col("_ord"), F.col("ts"), F.col("seq"))
 
 
+def _with_seeds(obs: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Sightings with ``_ord`` 1, and the stored state that precedes them with ``_ord`` 0."""
+    rows = obs.select(*KEY, "seq", "ts", "hwaddr", F.lit(1).alias("_ord"))
+    if seeds is None:
+        return rows
+    return rows.unionByName(seeds.select(
+        *KEY, F.lit(None).cast("long").alias("seq"),
+        F.timestamp_micros(F.col("u") * F.lit(MICROS_PER_SECOND)).alias("ts"), "hwaddr", F.lit(0).alias("_ord")))
+
+
 def ordered(obs: DataFrame, seeds: DataFrame | None = None,
             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Order each key's sightings and mark changes, runs and first sightings per second.
@@ -121,12 +139,7 @@ def ordered(obs: DataFrame, seeds: DataFrame | None = None,
     ``prev_s``, ``change``, ``run_start`` (struct of the run's first row),
     ``first_in_second`` and ``_ord`` (0 for a seed row, 1 for a sighting).
     """
-    base = obs.select(*KEY, "seq", "ts", "hwaddr", F.lit(1).alias("_ord"))
-    if seeds is not None:
-        base = base.unionByName(seeds.select(
-            *KEY, F.lit(None).cast("long").alias("seq"),
-            F.timestamp_micros(F.col("u") * F.lit(MICROS_PER_SECOND)).alias("ts"),
-            "hwaddr", F.lit(0).alias("_ord")))
+    base = _with_seeds(obs, seeds)
     s = epoch_seconds(F.col("ts"))
     base = base.withColumn("s", s).withColumn(
         "_b", F.when(F.col("_ord") == 0, F.lit(-1).cast("long")).otherwise(F.floor(s / bucket_seconds).cast("long")))
@@ -170,27 +183,89 @@ def ordered(obs: DataFrame, seeds: DataFrame | None = None,
     ).withColumn("first_in_second", F.col("change") | F.col("prev_s").isNull() | (F.col("prev_s") != F.col("s")))
 
 
+def _follow(batches):
+    """The run beginnings and heartbeats in Arrow batches of sightings sorted by address and time."""
+    # A run's rows lie within this many seconds, so that runs can be laid end to end on one time line.
+    span = 1 << 40
+    last = run = kept = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last is not None:
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        same = np.ones(max(batch.num_rows - 1, 0), bool)
+        for name in KEY:
+            column = batch.column(name)
+            same &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        seqs = batch.column("seq")
+        copies = same & pc.fill_null(pc.equal(seqs[1:], seqs[:-1]), False).to_numpy(zero_copy_only=False)
+        if copies.any():
+            batch, same = batch.filter(pa.array(np.r_[True, ~copies])), same[~copies]
+        macs, s = batch.column("hwaddr"), batch.column("s").to_numpy()
+        begins = np.r_[last is None, ~same | pc.not_equal(macs[1:], macs[:-1]).to_numpy(zero_copy_only=False)]
+        line = np.maximum.accumulate(np.cumsum(begins) * span + s)
+        # From each row, the next one to keep: the first that is late enough, or the next run's first.
+        steps = np.searchsorted(line, line + REFRESH_SECONDS).tolist()
+        at = 0 if last is None else max(1, int(np.searchsorted(line, kept + REFRESH_SECONDS)))
+        places = []
+        while at < len(steps):
+            places.append(at)
+            at = steps[at]
+        found = np.array(places, np.int64)
+        before = np.r_[-1 if kept is None else kept, s[found]][:-1]
+        # Each row's run, as a place among the rows that begin one; -1 is the run of the batch before.
+        starts = np.flatnonzero(begins)
+        runs = batch.select(["_ord", "ts", "seq"]).take(pa.array(starts))
+        if run is not None:
+            runs = pa.Table.from_batches([run, runs]).combine_chunks().to_batches()[0]
+        number = np.cumsum(begins) - (run is None)
+        run = runs.slice(runs.num_rows - 1)
+        change, previous = begins[found], pa.array(found - 1, mask=np.r_[True, ~same][found])
+        rows = batch.take(pa.array(found))
+        opened = runs.take(pa.array(number[found]))
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, macs.take(previous), batch.column("s").take(previous), pa.array(change),
+             *opened.columns, pa.array(before, mask=change)],
+            [*rows.schema.names, "prev_hw", "prev_s", "change", "run_ord", "run_ts", "run_seq", "u_prev"])
+        last, kept = batch.slice(batch.num_rows - 1), int(s[found[-1]]) if len(found) else kept
+
+
+def run_heartbeats(obs: DataFrame, seeds: DataFrame | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Sightings that begin a run of one MAC or move its last-update time (see :func:`ordered` for the input).
+
+    Has the columns of :func:`ordered` and ``u_prev``, the run's last-update time before (null where it
+    begins).  A sighting that comes 8 hours or more after the one before it is always among them.
+    """
+    busy = heavy_keys(obs, KEY, BUSY).select(KEY).checkpoint()  # a bounded number of addresses
+    if busy.isEmpty():
+        return _light_heartbeats(obs, seeds)
+    parts = [(obs.join(F.broadcast(busy), KEY, how), None if seeds is None else seeds.join(F.broadcast(busy), KEY, how)) for how in ("left_anti", "left_semi")]
+    seconds = ordered(*parts[1], bucket_seconds=bucket_seconds).where("first_in_second").drop("first_in_second")
+    return _light_heartbeats(*parts[0]).unionByName(throttled(seconds, [*KEY, "run_start"], REFRESH_SECONDS))
+
+
+def _light_heartbeats(obs: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """:func:`run_heartbeats` of addresses that one task each can follow."""
+    rows = _with_seeds(obs, seeds).withColumn("s", epoch_seconds(F.col("ts")))
+    rows = rows.repartition(*KEY).sortWithinPartitions(*KEY, "_ord", "ts", "seq")
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema])
+    found = rows.mapInArrow(_follow, schema.add("prev_hw", "string").add("prev_s", "long").add("change", "boolean")
+                            .add("run_ord", "integer").add("run_ts", "timestamp").add("run_seq", "long").add("u_prev", "long"))
+    start = F.struct(F.col("run_ord").alias("_ord"), F.col("run_ts").alias("ts"), F.col("run_seq").alias("seq"))
+    return found.withColumn("run_start", start).drop("run_ord", "run_ts", "run_seq")
+
+
 def detect_changes(obs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """A row for every first sighting of an address and every MAC change (no retention)."""
-    o = ordered(obs, bucket_seconds=bucket_seconds)
-    return o.where("change").select(
+    return run_heartbeats(obs, bucket_seconds=bucket_seconds).where("change").select(
         "ifname", "seq", "ts", "iptype", "ipaddr", F.col("hwaddr").alias("new_hwaddr"),
         F.coalesce(F.col("prev_hw"), F.lit(NONE)).alias("old_hwaddr"))
 
 
-def run_heartbeats(seconds: DataFrame) -> DataFrame:
-    """Sightings that move the last-update time of their MAC run, from its first-in-second rows.
-
-    Adds ``u_prev``, the run's last-update time before.  A run's first sighting is always one, and
-    so is each that comes 8 hours or more after the sighting before it.
-    """
-    return throttled(seconds.drop("first_in_second"), [*KEY, "run_start"], REFRESH_SECONDS)
-
-
 def heartbeats(obs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sightings that move a binding's last-update time under the 8-hour throttle."""
-    o = ordered(obs, bucket_seconds=bucket_seconds).where("first_in_second")
-    return run_heartbeats(o).select("ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr", F.col("s").alias("utime"))
+    return run_heartbeats(obs, bucket_seconds=bucket_seconds).select(
+        "ifname", "seq", "ts", "iptype", "ipaddr", "hwaddr", F.col("s").alias("utime"))
 
 
 def sweep_schedule(triggers: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -280,9 +355,8 @@ def history_runs(obs: DataFrame, monitors: DataFrame | None = None, sweeps: Data
     sighting's MAC, or ``(none)`` for a first sighting or a retention break),
     break_kind, _ord and survives (null when ``expiry`` is None).
     """
-    o = ordered(obs, seeds, bucket_seconds=bucket_seconds)
     # All rows that can start or end a run are among the heartbeats: a few a day for each address.
-    beats = run_heartbeats(o.where("first_in_second")).checkpoint()
+    beats = run_heartbeats(obs, seeds, bucket_seconds).checkpoint()
     final = beats.groupBy(*KEY, "run_start").agg(F.max("s").alias("final_u"))
 
     breaks = beats.where("change").select(

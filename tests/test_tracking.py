@@ -1,5 +1,8 @@
 """Tracking on hand-written timelines: changes, the 8-hour throttle and retention sweeps."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from arpledger.operators import tracking as trk
@@ -123,3 +126,40 @@ def test_throttle_of_unbroken_runs_equals_the_sequential_rule(spark):
     before = {(r.g, r.s): r.u_prev for r in found}
     assert all(before[g, s] == prev for g, seconds in kept.items() for prev, s in zip([None, *seconds], seconds))
     assert all(r.note in (f"row {r.s}", "seed") for r in found)
+
+
+def sequential_beats(rows, seeds):
+    """Sightings that begin a run or come 8 hours after its last update: (address, seq, previous MAC and second, last update before)."""
+    kept, state = [], {ip: (mac, u, mac, u) for ip, mac, u in seeds}
+    for ip, t, seq, mac in sorted({(ip, t, seq, mac) for seq, t, mac, ip in rows}):
+        run, u, prev, prev_s = state.get(ip, (None, None, None, None))
+        begins, s = run != mac, int(t)
+        if begins or s >= u + 28800:
+            kept.append((ip, seq, prev, prev_s, None if begins else u))
+            u = s
+        state[ip] = mac, u, mac, s
+    return kept
+
+
+@pytest.mark.parametrize("busy", [1_000_000, 150, 0])
+def test_busy_addresses_are_followed_like_all_others(spark, monkeypatch, busy):
+    monkeypatch.setattr(trk, "BUSY", busy)
+    rnd, rows, t = random.Random(5), [], 0
+    for seq in range(1, 600):
+        t += rnd.choice([0, 0.25, 0.5, 5, 600, 3600, 30000, 90000])
+        rows.append((seq, t, rnd.choice([A, A, A, A, B]), rnd.choice(["10.0.0.1", "10.0.0.1", "10.0.0.2", "10.0.0.3"])))
+    rows += rnd.sample(rows, 60)  # repeated deliveries
+    seeds = [("10.0.0.1", A, 50000), ("10.0.0.2", B, -50000), ("10.0.0.9", A, 0)]
+    obs = spark.createDataFrame([("eth0", seq, ts(int(t), round(t % 1 * 1e6)), 4, ip, mac) for seq, t, mac, ip in rows],
+                                "ifname string, seq bigint, ts timestamp, iptype int, ipaddr string, hwaddr string")
+    seeded = spark.createDataFrame([("eth0", 4, ip, mac, 1704067200 + u) for ip, mac, u in seeds], "ifname string, iptype int, ipaddr string, hwaddr string, u bigint")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        for given in ([], seeds):
+            found = trk.run_heartbeats(obs, seeded if given else None).collect()
+            at = lambda s: None if s is None else s - 1704067200
+            assert sorted((r.ipaddr, r.seq, r.prev_hw, at(r.prev_s), at(r.u_prev)) for r in found if r._ord) == sorted(sequential_beats(rows, given))
+            assert sum(r._ord == 0 for r in found) == len(given)
+            assert all(r.change == (r.run_start == (r._ord, r.ts, r.seq)) for r in found)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
