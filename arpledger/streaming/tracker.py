@@ -14,7 +14,8 @@ before; what that changes goes out as withdrawn and added events.  So the result
 depend on how frames are cut into files and batches.
 
 The addresses of an interface are dealt over ``SLOTS`` slots.  A batch reads and writes the bindings and last
-parts of a slot in one go, and only those slots that it has addresses in.
+parts of a slot in one go, and only those slots that it has addresses in.  Sightings travel there packed
+(``pack_sightings``), since Spark hands rows to keyed state one by one, which costs more than following them.
 
 State is freed by packet time.  The stream's clock is its newest packet time less ``late_days``.
 Parts older than the clock are dropped, and with retention an address is forgotten once it has been idle
@@ -30,10 +31,11 @@ from __future__ import annotations
 import pickle
 import zlib
 from bisect import bisect_right
-from typing import Callable, Iterator
+from typing import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -56,6 +58,8 @@ PART = 1000
 STEP = 100 * PART
 # The addresses of an interface share this many groups of state, so that reading and writing it costs little for each address.
 SLOTS = 128
+# How many sightings a task packs at a time.
+PACKED = 1 << 18
 # How many days of packet time a file may land after newer ones and still be put in its exact place.
 LATE_DAYS = 60
 
@@ -93,12 +97,51 @@ def split_parts(before: tuple | None, sightings: list[tuple], keep: int | None)
             before, _ = apply_rules(before, held, keep)
 
 
-def numbered(values: pd.Series, numbers: dict[str, int]) -> np.ndarray:
-    """A number for each value; ``numbers`` has those given before and takes up new ones."""
-    codes, distinct = pd.factorize(values)
+def numbered(codes: np.ndarray, distinct: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
+    """A number for each value, given by its place in ``distinct``; ``numbers`` has those given before and takes up new ones."""
     return np.array([numbers.setdefault(v, len(numbers)) for v in distinct], np.int32)[codes]
 
 
+def pack_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack sightings (ifname, slot, address, seq, us, hwaddr) into one row for each slot and ``PACKED`` sightings or so.
+
+    ``sightings`` has what :meth:`BindingTracker.sightings` gives.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= PACKED:
+            yield _pack(held)
+            held, size = [], 0
+    if size:
+        yield _pack(held)
+
+
+def _pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    ifname, address, hwaddr = (rows.column(c).dictionary_encode("encode") for c in ("ifname", "address", "hwaddr"))
+    # One number for slot and address sorts much faster than two keys.
+    both = (ifname.indices.to_numpy().astype(np.int64) * SLOTS + rows.column("slot").to_numpy()) * len(address.dictionary) + address.indices.to_numpy()
+    order = np.argsort(both)
+    slot, name = np.divmod(both[order], len(address.dictionary))
+    seq, us, mac = (column.to_numpy()[order] for column in (rows.column("seq"), rows.column("us"), hwaddr.indices))
+    begins = np.r_[True, np.diff(slot) != 0]
+    first = begins | np.r_[True, np.diff(name) != 0]
+    number = np.cumsum(first) - 1
+    names, macs = (a.dictionary.to_numpy(zero_copy_only=False) for a in (address, hwaddr))
+    names = names[name[first]]
+    starts = np.flatnonzero(begins)
+    packed = []
+    for i, end in zip(starts.tolist(), [*starts[1:].tolist(), len(slot)]):
+        used, place = np.unique(mac[i:end], return_inverse=True)
+        packed.append(pickle.dumps((((number[i:end] - number[i]).astype(np.int32), names[number[i]:number[end - 1] + 1].tolist()),
+                                    seq[i:end], us[i:end], (place.astype(np.int32), macs[used].tolist()))))
+    at = pa.array(order[starts])
+    return pa.RecordBatch.from_arrays([rows.column("ifname").take(at), rows.column("slot").take(at), pa.array(packed, pa.binary())],
+                                      ["ifname", "slot", "sightings"])
+
+
 class BindingTracker(StatefulProcessor):
     """Keeps the binding and the recent sightings of each address in a slot."""
 
@@ -143,14 +186,19 @@ class BindingTracker(StatefulProcessor):
             held[r.address] = (first, -1, r.hwaddr, int(r.utime)), -1, first, [], None
         self._write(held, timer, int(initialState.days.iloc[0]))
 
+    def sightings(self, df: pd.DataFrame) -> Iterator[tuple]:
+        """Addresses, seqs, times and MACs of the sightings in ``df``; addresses and MACs as places and distinct values."""
+        yield pd.factorize(df.address), df.seq.to_numpy(), df.us.to_numpy(), pd.factorize(df.hwaddr)
+
     def handleInputRows(self, key, rows, timerValues):
-        addresses, macs, columns = {}, {}, []
+        addresses, macs, columns = {}, {}, [[], [], [], []]
         for df in rows:
             days = int(df.days.iloc[0])
-            columns.append((numbered(df.address, addresses), df.seq.to_numpy(), df.us.to_numpy(), numbered(df.hwaddr, macs)))
+            for address, seq, us, mac in self.sightings(df):
+                for column, values in zip(columns, (numbered(*address, addresses), seq, us, numbered(*mac, macs))):
+                    column.append(values)
         # Only a step's sightings become Python objects at a time, as one address can have most of a batch.
-        address, seq, us, mac = map(np.concatenate, zip(*columns))
-        del columns
+        address, seq, us, mac = (np.concatenate(columns.pop(0)) for _ in range(4))
         order = np.lexsort((seq, address))
         order = order[np.r_[True, (np.diff(seq[order]) != 0) | (np.diff(address[order]) != 0)]]
         ends = np.searchsorted(address[order], np.arange(len(addresses)), "right").tolist()
@@ -249,6 +297,13 @@ class BindingTracker(StatefulProcessor):
         pass
 
 
+class PackedTracker(BindingTracker):
+    """Takes the sightings as :func:`pack_sightings` packs them."""
+
+    def sightings(self, df: pd.DataFrame) -> Iterator[tuple]:
+        return map(pickle.loads, df.sightings)
+
+
 def track(sightings: DataFrame, root: str, days: DataFrame | None = None, late_days: int = LATE_DAYS) -> DataFrame:
     """Changes in the events of a stream of sightings (ifname, seq, ts, iptype, ipaddr, hwaddr), in the form of ``OUTPUT``.
 
@@ -263,12 +318,13 @@ def track(sightings: DataFrame, root: str, days: DataFrame | None = None, late_d
     # As a number the time no longer carries the watermark, so that Spark drops no late rows.
     slot = F.pmod(F.hash("iptype", "ipaddr"), F.lit(SLOTS)).alias("slot")
     place = ["ifname", slot, F.concat_ws(" ", "iptype", "ipaddr").alias("address")]
-    rows = with_days(sightings.withWatermark("ts", f"{late_days} days").select(*place, "seq", F.unix_micros("ts").alias("us"), "hwaddr"))
+    rows = sightings.withWatermark("ts", f"{late_days} days").select(*place, "seq", F.unix_micros("ts").alias("us"), "hwaddr")
+    rows = with_days(rows.mapInArrow(pack_sightings, "ifname string, slot int, sightings binary"))
     held = None
     if path_exists(spark, f"{root}/stored"):
         best = spark.read.schema(STORED).parquet(f"{root}/stored").groupBy(*KEY).agg(F.max(F.struct("first_seen", "hwaddr", "utime")).alias("b"))
         held = with_days(best.select(*place, F.unix_micros("b.first_seen").alias("first"), "b.hwaddr", "b.utime")).groupBy("ifname", "slot")
-    return rows.groupBy("ifname", "slot").transformWithStateInPandas(BindingTracker(days is not None), OUTPUT, "Append", "EventTime", held)
+    return rows.groupBy("ifname", "slot").transformWithStateInPandas(PackedTracker(days is not None), OUTPUT, "Append", "EventTime", held)
 
 
 def seed_history(history: DataFrame, root: str) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the frames land."""
 
+import pickle
 import random
 import shutil
 from datetime import datetime, timedelta
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +236,21 @@ class SlotState(dict):
         return super().get(())
 
 
+def test_sightings_reach_the_state_packed(monkeypatch):
+    monkeypatch.setattr(tracker, "PACKED", 4000)
+    sightings = [(f"vlan{i % 2}", i % 3, f"4 10.0.{i % 2}.{i % 3}", i, i * 7, f"02:00:00:00:00:0{i % 5}") for i in range(6000)]
+    columns = ["ifname", "slot", "address", "seq", "us", "hwaddr"]
+    table = pa.table(dict(zip(columns, map(list, zip(*sightings))))).cast(pa.schema(
+        [("ifname", pa.string()), ("slot", pa.int32()), ("address", pa.string()), ("seq", pa.int64()), ("us", pa.int64()), ("hwaddr", pa.string())]))
+    rows = [r for batch in tracker.pack_sightings(table.to_batches(1000)) for r in batch.to_pylist()]
+    assert len(rows) == 2 * 6
+    found = []
+    for r in rows:
+        (name, names), seq, us, (mac, macs) = pickle.loads(r["sightings"])
+        found += [(r["ifname"], r["slot"], names[n], int(s), int(t), macs[m]) for n, s, t, m in zip(name, seq, us, mac)]
+    assert sorted(found) == sorted(sightings)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_busy_addresses_are_followed_in_steps(monkeypatch, seed):
     monkeypatch.setattr(tracker, "PART", 7)
